@@ -34,3 +34,14 @@ def fresh_namespace(spark: SparkSession, base: str) -> tuple[str, str]:
     folder = run_folder(spark, namespace)
     create_namespace(spark, namespace, f"{folder}/{namespace}.db")
     return namespace, folder
+
+
+def preview(rows: DataFrame, label: str, n: int = 10) -> list:
+    """Print up to ``n`` rows to standard error (a bounded ``limit``, never the whole frame)."""
+    import sys
+
+    shown = rows.limit(n).collect()
+    print(f"-- {label}: {len(shown)} row(s)", file=sys.stderr)
+    for row in shown:
+        print(f"   {tuple(row)}", file=sys.stderr)
+    return shown
