@@ -204,16 +204,19 @@ def upsert(
     )
     if not unique:
         prepared = latest_per_key(prepared, table.key, [VERSION]).select(*table.columns, VERSION)
+    # The rows' own session runs the insert: inside foreachBatch that is the stream's
+    # session, which is the one that can see the temporary view (the catalog is shared).
+    session = prepared.sparkSession
     view = f"eventkeel_upsert_{uuid.uuid4().hex}"
     prepared.createOrReplaceTempView(view)
     columns = ", ".join(_q(c) for c in table.columns)
     try:
-        spark.sql(
+        session.sql(
             f"INSERT OVERWRITE TABLE {table.log} PARTITION ({WRITE} = {write}) "
             f"SELECT {columns}, {VERSION} FROM {view}"
         )
     finally:
-        spark.catalog.dropTempView(view)
+        session.catalog.dropTempView(view)
     if write > last:
         writes, last = writes + 1, write
     _set_properties(spark, table, {PROP_LAST_WRITE: str(last), PROP_WRITES: str(writes)})
