@@ -15,6 +15,7 @@ from eventkeel.functions.uuids import time_uuid_ticks
 from eventkeel.operators import keyed
 from eventkeel.operators.ordering import position_within_groups
 from eventkeel.plans.common import fresh_namespace, load
+from eventkeel.plans.messages import DECODED_CTE
 from eventkeel.sources.lines import read_line_stream
 from eventkeel.sources.topic import TOPIC_COLUMNS, read_topic_stream
 from eventkeel.streaming import events as stream_events
@@ -164,3 +165,37 @@ def stream_running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                               f"{folder}/checkpoint")
     return keyed.read_keyed(spark, totals)
 
+
+
+_EVENT_BATCH = "to_timestamp((epoch_ms(timestamp) // 10000) * 10)"
+_LINE_BATCH = "to_timestamp((epoch_ms(received_at) // 5000) * 5)"
+EVENT_BATCH_COUNTS_ORACLE_SQL = f"""WITH {DECODED_CTE}
+SELECT {_EVENT_BATCH} AS batch_start, customer_id || '-' || coalesce(event_type, 'BUY') AS name_and_type,
+       count(*) AS number
+FROM accepted GROUP BY 1, 2"""
+LAST_BATCH_COUNTS_ORACLE_SQL = f"""
+SELECT name_and_type, number FROM (
+  SELECT *, row_number() OVER (PARTITION BY name_and_type ORDER BY batch_start DESC) AS rn
+  FROM ({EVENT_BATCH_COUNTS_ORACLE_SQL}))
+WHERE rn = 1"""
+RUNNING_EVENT_COUNTS_ORACLE_SQL = f"""WITH {DECODED_CTE}
+SELECT customer_id || '-' || coalesce(event_type, 'BUY') AS name_and_type, count(*) AS total FROM accepted GROUP BY 1"""
+LINE_WORDS_CTE = f"""
+batched AS (SELECT {_LINE_BATCH} AS batch_start, value FROM text_lines),
+line_words AS (
+  SELECT batch_start, w AS word
+  FROM (SELECT batch_start, unnest(regexp_split_to_array(value, '[ \\t\\n\\x0B\\f\\r]+')) AS w FROM batched)
+  WHERE w <> '')
+"""
+STREAM_WORD_COUNT_ORACLE_SQL = f"""WITH {LINE_WORDS_CTE},
+counts AS (SELECT batch_start, word, count(*) AS number FROM line_words GROUP BY 1, 2)
+SELECT word, number FROM (
+  SELECT *, row_number() OVER (PARTITION BY word ORDER BY batch_start DESC) AS rn FROM counts)
+WHERE rn = 1"""
+RUNNING_WORD_COUNTS_ORACLE_SQL = f"WITH {LINE_WORDS_CTE} SELECT word, count(*) AS total FROM line_words GROUP BY word"
+FAN_OUT_ORACLE_SQL = f"""WITH {LINE_WORDS_CTE}
+SELECT l.batch_start, l.lines_archived, coalesce(d.distinct_words, 0) AS distinct_words,
+       least(coalesce(d.distinct_words, 0), 10)::INTEGER AS preview_rows
+FROM (SELECT batch_start, count(*) AS lines_archived FROM batched GROUP BY 1) l
+LEFT JOIN (SELECT batch_start, count(DISTINCT word) AS distinct_words FROM line_words GROUP BY 1) d
+USING (batch_start)"""
