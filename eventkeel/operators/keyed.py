@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 VERSION = "_version"
 WRITE = "_write"
@@ -250,7 +250,7 @@ def insert_values(spark: SparkSession, table: KeyedTable, values: list[tuple]) -
     Meant for a handful of literal rows (seed data); tables go through :func:`upsert`.
     """
     schema = spark.table(table.log).select(*table.columns).schema
-    frame = spark.createDataFrame([tuple(v) + (i,) for i, v in enumerate(values)], schema.add("_statement", "bigint"))
+    frame = spark.createDataFrame([tuple(v) + (i,) for i, v in enumerate(values)], schema.add("_statement", LongType()))
     return upsert(spark, table, frame, version=[F.col("_statement")])
 
 
