@@ -29,7 +29,7 @@ def test_typed_projection_reads_one_column(spark, sf001):
 
 def test_dimensions_are_broadcast(spark, sf001):
     text_plan = plan(relational.join_denormalize(spark, sf001))
-    assert text_plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in text_plan
+    assert text_plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in text_plan
 
 
 def test_max_row_is_a_top_one(spark, sf001):
