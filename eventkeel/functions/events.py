@@ -37,17 +37,8 @@ def _true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def decode_events(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Add the seven event fields and ``reject_reason`` (null for an accepted message).
-
-    A message is accepted when its value, without surrounding white space, is a JSON object
-    whose ``customer_id`` is a string and whose ``staff_id``, ``store_type``, ``group`` and
-    ``content`` are present as strings or nulls; a ``time`` that is present and not null
-    must be version-1 UUID text. Unknown keys are ignored. Reasons, first that applies:
-    ``malformed`` (empty, not JSON, not an object), ``missing_field``, ``bad_time``.
-    Fields are returned as given: ``time`` lower-cased, absent fields null, no defaults.
-    """
-    doc = F.try_parse_json(strip_whitespace(_col(value)))
+def _decode_document(doc: Column) -> Column:
+    """The event fields and reject reason of one parsed document, as a struct."""
 
     def kind(name: str) -> Column:
         return F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant"))
@@ -67,9 +58,28 @@ def decode_events(messages: DataFrame, value: str = "value") -> DataFrame:
         .when(~(has_customer & has_required), F.lit(MISSING_FIELD))
         .when(~time_ok, F.lit(BAD_TIME))
     )
-    fields = [text(name).alias(name) for name in EVENT_FIELDS if name != "time"]
-    fields.insert(EVENT_FIELDS.index("time"), F.lower(text("time")).alias("time"))
-    return messages.select("*", *fields, reason.alias("reject_reason"))
+    fields = [(F.lower(text(name)) if name == "time" else text(name)).alias(name) for name in EVENT_FIELDS]
+    return F.struct(*fields, reason.alias("reject_reason"))
+
+
+def decode_events(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Add the seven event fields and ``reject_reason`` (null for an accepted message).
+
+    A message is accepted when its value, without surrounding white space, is a JSON object
+    whose ``customer_id`` is a string and whose ``staff_id``, ``store_type``, ``group`` and
+    ``content`` are present as strings or nulls; a ``time`` that is present and not null
+    must be version-1 UUID text. Unknown keys are ignored. Reasons, first that applies:
+    ``malformed`` (empty, not JSON, not an object), ``missing_field``, ``bad_time``.
+    Fields are returned as given: ``time`` lower-cased, absent fields null, no defaults.
+
+    The parsed document is bound once through a lambda (``transform`` over a one-element
+    array), so every field reads the same parse, even where the optimizer copies the
+    expression into a filter, whose generated code does not share common subexpressions.
+    """
+    doc = F.try_parse_json(strip_whitespace(_col(value)))
+    event = F.transform(F.array(doc), _decode_document)[0]
+    decoded = messages.select("*", event.alias("_event"))
+    return decoded.select(*[F.col(c) for c in messages.columns], "_event.*")
 
 
 def accepted_events(decoded: DataFrame) -> DataFrame:

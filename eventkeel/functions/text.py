@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 # carriage return. No-break and em spaces are not white space and stay inside tokens.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
 TRAILING_WHITESPACE = r"[ \t\n\x0B\f\r]+$"
-SURROUNDING_WHITESPACE = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
 
 
 def _col(c: str | Column) -> Column:
@@ -35,6 +34,9 @@ def words(line: str | Column) -> Column:
     return F.filter(F.split(_col(line), WHITESPACE_RUN), lambda t: t != "")
 
 
+WHITESPACE_CHARS = " \t\n\x0b\f\r"
+
+
 def strip_whitespace(text: str | Column) -> Column:
-    """Cut surrounding white space (Spark's ``trim`` only cuts spaces)."""
-    return F.regexp_replace(_col(text), SURROUNDING_WHITESPACE, "")
+    """Cut surrounding white space (plain ``trim`` only cuts spaces; no regex is needed)."""
+    return F.trim(_col(text), F.lit(WHITESPACE_CHARS))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeel.operators import aggregates, keyed, ordering
+from eventkeel.operators.partitioning import spread
 from eventkeel.plans.common import fresh_namespace, load, preview
 from eventkeel.session import run_folder
 from eventkeel.sources.text import read_lines, write_lines
@@ -33,7 +34,7 @@ TEXT_SCAN_ORACLE_SQL = "SELECT value FROM text_lines"
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "text_lines")
+    return spread(load(spark, data_dir, "text_lines"))
 
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:

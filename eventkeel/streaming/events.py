@@ -23,6 +23,7 @@ from eventkeel.functions import events as ev
 from eventkeel.operators import keyed
 from eventkeel.operators.joins import broadcast_if_small
 from eventkeel.operators.keyed import micros
+from eventkeel.operators.partitioning import spread
 from eventkeel.plans.common import preview
 from eventkeel.streaming.runner import arrival_interval, run_batches
 
@@ -80,7 +81,7 @@ def ingest_batch(
 ) -> None:
     """Write one micro-batch of topic messages to every ingest table present in ``tables``."""
     outputs = set(tables.tables)
-    decoded = ev.decode_events(batch).withColumn("batch_start", arrival_interval("timestamp", interval_seconds))
+    decoded = ev.decode_events(spread(batch)).withColumn("batch_start", arrival_interval("timestamp", interval_seconds))
     decoded = ev.with_event_defaults(decoded, F.current_timestamp(), "partition", "offset").persist()
     try:
         accepted = decoded.where(F.col("reject_reason").isNull())
@@ -158,7 +159,7 @@ def running_event_totals(
     """
     totals = keyed.create_keyed_table(spark, namespace, "event_totals", "name_and_type string, total bigint",
                                       ["name_and_type"])
-    accepted = ev.accepted_events(ev.decode_events(messages))
+    accepted = ev.accepted_events(ev.decode_events(spread(messages)))
     keys = accepted.select(
         ev.composite_key("customer_id", F.coalesce("event_type", F.lit(ev.DEFAULT_EVENT_TYPE))).alias("name_and_type")
     )

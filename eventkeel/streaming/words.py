@@ -19,6 +19,7 @@ from eventkeel.functions.text import words
 from eventkeel.functions.uuids import row_time_uuid
 from eventkeel.operators import keyed
 from eventkeel.operators.keyed import micros
+from eventkeel.operators.partitioning import spread
 from eventkeel.plans.common import preview
 from eventkeel.streaming.runner import arrival_interval, run_batches
 
@@ -61,7 +62,7 @@ def word_batch(
 ) -> None:
     """Write one micro-batch of lines to every word table present in ``tables``."""
     outputs = set(tables.tables)
-    lines = batch.select("value", arrival_interval("received_at", interval_seconds).alias("batch_start")).persist()
+    lines = spread(batch).select("value", arrival_interval("received_at", interval_seconds).alias("batch_start")).persist()
     try:
         if "archive" in outputs:
             archived = lines.select(
