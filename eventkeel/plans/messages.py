@@ -41,6 +41,10 @@ JSON_DECODE_ORACLE_SQL = f"""WITH {DECODED_CTE}
 SELECT "partition", "offset", customer_id, staff_id, store_type, "group", content, time, event_type FROM accepted"""
 REJECTS_ORACLE_SQL = f"""WITH {DECODED_CTE}
 SELECT "partition", "offset", value, reason FROM decoded WHERE reason IS NOT NULL"""
+REJECT_COUNTS_ORACLE_SQL = f"""WITH {DECODED_CTE}
+SELECT reason, count(*) AS messages,
+       count(*) / (SELECT count(*) FROM event_messages)::DOUBLE AS share
+FROM decoded WHERE reason IS NOT NULL GROUP BY reason"""
 COMPOSITE_KEY_ORACLE_SQL = f"""WITH {DECODED_CTE}
 SELECT "partition", "offset", customer_id || '-' || coalesce(event_type, 'BUY') AS name_and_type FROM accepted"""
 STATIC_GROUP_ORACLE_SQL = f"""WITH {DECODED_CTE}
@@ -75,6 +79,22 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def message_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per reason and their share of all messages: the topic's data quality.
+
+    One aggregation pass; the total rides along as a second aggregate, so no value goes
+    through the driver.
+    """
+    decoded_messages = decoded(spark, data_dir)
+    per_reason = ev.rejected_messages(decoded_messages).groupBy(F.col("reject_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+    total = decoded_messages.agg(F.count(F.lit(1)).alias("_all"))
+    return per_reason.crossJoin(F.broadcast(total)).select(
+        "reason", "messages", (F.col("messages") / F.col("_all")).alias("share")
+    )
+
+
 def defaulted_events(frame: DataFrame) -> DataFrame:
     """Accepted events with defaults; a defaulted time embeds the processing time and the
     message's partition and offset, so it is distinct from every other time."""

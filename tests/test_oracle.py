@@ -29,6 +29,7 @@ BATCH_CASES = {
     "join_denormalize": (relational.join_denormalize, relational.DENORMALIZE_ORACLE_SQL),
     "json_decode": (messages.json_decode, messages.JSON_DECODE_ORACLE_SQL),
     "message_rejects": (messages.message_rejects, messages.REJECTS_ORACLE_SQL),
+    "message_reject_counts": (messages.message_reject_counts, messages.REJECT_COUNTS_ORACLE_SQL),
     "migration_unmatched_rows": (relational.migration_unmatched_rows, relational.UNMATCHED_ORACLE_SQL),
     "project_remap": (relational.project_remap, relational.REMAP_ORACLE_SQL),
     "project_typed": (weather.project_typed, weather.TYPED_ORACLE_SQL),
