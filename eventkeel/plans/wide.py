@@ -13,7 +13,7 @@ from eventkeel.operators.ordering import position_within_groups
 from eventkeel.plans.common import WIDE_COLUMNS, WIDE_SCHEMA, fresh_namespace, load, log
 from eventkeel.sources.topic import publish_to_topic, read_topic
 
-# The reference store-activity query: event counts per store and type, nulls as groups.
+# The store-activity query: event counts per store and type, nulls as their own groups.
 STORE_ACTIVITY_SQL = "SELECT store_name, event_type, count(store_name) FROM customer_events GROUP BY store_name, event_type"
 
 STORE_ACTIVITY_ORACLE_SQL = """
@@ -156,7 +156,7 @@ def register_table(spark: SparkSession, namespace: str, name: str, location: str
 
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reference SQL text over ``customer_events`` in the default namespace."""
+    """The store-activity SQL text over ``customer_events`` in the default namespace."""
     from eventkeel.sources.tables import table_path
 
     namespace, _ = fresh_namespace(spark, "test")

@@ -27,7 +27,7 @@ from eventkeel.operators.partitioning import spread
 from eventkeel.plans.common import preview
 from eventkeel.streaming.runner import arrival_interval, run_batches
 
-# The reference stream cuts batches every 10 seconds of arrival time.
+# Event streams are cut into batches of 10 seconds of arrival time.
 EVENT_INTERVAL_SECONDS = 10
 PREVIEW_ROWS = 10
 

@@ -23,7 +23,7 @@ from eventkeel.operators.partitioning import spread
 from eventkeel.plans.common import preview
 from eventkeel.streaming.runner import arrival_interval, run_batches
 
-# The reference line stream cuts batches every 5 seconds of arrival time.
+# Line streams are cut into batches of 5 seconds of arrival time.
 LINE_INTERVAL_SECONDS = 5
 PREVIEW_ROWS = 10
 ALL_OUTPUTS = frozenset({"archive", "counts", "batch_stats"})

@@ -22,7 +22,7 @@ from eventkeel.operators.aggregates import summary_stats
 JAVA_WS = re.compile(r"[ \t\n\x0b\f\r]+")
 
 
-def java_split_reference(line: str) -> list[str]:
+def java_split_brute_force(line: str) -> list[str]:
     """Java's String.split("\\s+"): trailing empty strings removed, "" gives [""]."""
     if line == "":
         return [""]
@@ -57,8 +57,8 @@ def test_java_split_fixed_cases(spark):
 def test_java_split_matches_brute_force(spark, lines):
     got = split_all(spark, lines)
     for i, line in enumerate(lines):
-        assert got[i][0] == java_split_reference(line), repr(line)
-        assert got[i][1] == [t for t in java_split_reference(line) if t], repr(line)
+        assert got[i][0] == java_split_brute_force(line), repr(line)
+        assert got[i][1] == [t for t in java_split_brute_force(line) if t], repr(line)
 
 
 def test_time_uuid_round_trip(spark):
