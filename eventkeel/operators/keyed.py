@@ -217,10 +217,12 @@ def upsert(
         )
     finally:
         session.catalog.dropTempView(view)
+    before = writes
     if write > last:
         writes, last = writes + 1, write
     _set_properties(spark, table, {PROP_LAST_WRITE: str(last), PROP_WRITES: str(writes)})
-    _refresh_view(spark, table, writes)
+    if (before <= 1) != (writes <= 1):
+        _refresh_view(spark, table, writes)
     return write
 
 
