@@ -110,6 +110,8 @@ def owners(offsets: np.ndarray) -> np.ndarray:
 
 def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
     """Position of the leftmost smallest value in each window of ``width`` values."""
+    if len(values) < width:
+        return np.zeros(0, np.int64)
     best, span = np.arange(len(values)), 1
     while span < width:  # windows of twice the width from two that overlap
         step = min(span, width - span)

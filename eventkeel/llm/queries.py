@@ -11,6 +11,8 @@ from eventkeel.llm.bpe import round_trip
 from eventkeel.llm.exact_dedup import exact_groups
 from eventkeel.llm.mixing import mix_sources
 from eventkeel.llm.near_dedup import near_groups
+from eventkeel.llm.passage_dedup import remove_repeated_passages
+from eventkeel.llm.suffix_dedup import remove_repeated_strings
 from eventkeel.llm.toxicity import score_toxicity, train_toxicity
 from eventkeel.llm.url_filter import judge_urls
 from eventkeel.llm.vector_search import nearest_vectors
@@ -41,6 +43,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 
+def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of 35 words that occur elsewhere, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), 35).withColumnRenamed("id", "doc_id").drop("kept_text")
+
+
+def strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat 50-byte strings of earlier documents, and a digest of the rest."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents"), 50).withColumnRenamed("id", "doc_id").drop("kept")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's tokens and of the text decoded from them."""
     return round_trip(read_table(spark, data_dir, "documents"), tokenizer_file()).withColumnRenamed("id", "doc_id")

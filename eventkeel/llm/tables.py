@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventkeel.session import run_folder
 
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 27
 WORD = r"[^\x20\x09-\x0D]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -33,7 +33,7 @@ def bit_filter(spots: DataFrame) -> np.ndarray:
     """A bit array with the bits set whose numbers, below FILTER_BITS, stand in the only column.
 
     It says quickly, and sometimes wrongly, that a value may be among many others. Its size is
-    fixed: 8 MB travel to the driver and to each task however many values there are. With more
+    fixed: 16 MB travel to the driver and to each task however many values there are. With more
     values it lets more rows pass, and only saves less work.
     """
     spot = F.col(spots.columns[0])
