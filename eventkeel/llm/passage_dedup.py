@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from eventkeel.llm.codes import gather, stretch_codes, word_codes, words
-from eventkeel.llm.repeats import Contexts, Windows, apply_marks, covered, window_bits
+from eventkeel.llm.repeats import Contexts, Windows, apply_marks, window_bits
 
 ANCHOR_WORDS = 8
 
@@ -50,9 +50,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
         raise ValueError(f"window must be from {ANCHOR_WORDS} to {ANCHOR_WORDS + 61} words")
     windows = Windows(window, ANCHOR_WORDS, np.uint32, read_words, lambda block: factor_windows(block, window))
 
-    def finish(data: np.ndarray, offsets: np.ndarray, marks: pa.Array) -> list[pa.Array]:
+    def finish(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> list[pa.Array]:
         starts, ends, among = words(data, offsets)
-        gone, padded = covered(marks, among, window), np.append(data, np.uint8(0x20))
+        padded = np.append(data, np.uint8(0x20))
         removed = np.diff(np.append(0, np.cumsum(gone))[among])
         texts = []
         for a, b in zip(among[:-1], among[1:]):

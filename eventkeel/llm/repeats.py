@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from eventkeel.llm.codes import gather, runs, sliding_minima, stretch_codes, tex
 from eventkeel.llm.tables import FILTER_BITS, bit_filter, may_hold, shuffle_partitions
 
 COMPARED_ITEMS = 2_000_000
+PLACE_BITS = 40
+UNPACKED_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ def anchors(items: np.ndarray, among: np.ndarray, size: int, gram: int) -> tuple
 
 
 def repeated_anchors(texts: DataFrame, windows: Windows) -> np.ndarray:
-    """A filter that holds the anchors found more than once in ``texts`` (columns ``id``, ``row``, ``text``)."""
+    """A filter that holds the anchors found more than once in ``texts`` (columns ``id``, ``tag``, ``text``)."""
     shards = 1 << max(8, (4 * shuffle_partitions(texts)).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +105,10 @@ def _spot(codes: np.ndarray) -> np.ndarray:
 
 
 def marked_windows(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Windows to mark, per text: ``id``, ``row`` and ``marks``, an array of first windows and bit masks."""
+    """Windows to mark, per text id: ``marks``, an array of places and bit masks.
+
+    A place is the number of the first window, with the text's tag from bit PLACE_BITS on.
+    """
     texts = texts.where("id is not null")
     wanted = texts.sparkSession.sparkContext.broadcast(repeated_anchors(texts, windows))
 
@@ -133,10 +139,10 @@ def marked_windows(texts: DataFrame, windows: Windows) -> DataFrame:
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, rows = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             for _, _, keys, _, _, start, text in contexts(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[text]), pa.array(rows[text]), pa.array(start, pa.int32())],
-                                                 ["context", "id", "row", "start"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[text]), pa.array(tags[text] << PLACE_BITS | start)],
+                                                 ["context", "id", "place"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare blocks of contexts; a block ends where the anchor changes."""
@@ -153,15 +159,14 @@ def marked_windows(texts: DataFrame, windows: Windows) -> DataFrame:
         if held:
             yield from _compared(pa.Table.from_batches(held).combine_chunks().to_batches(), windows)
 
-    schema = "id bigint, row bigint, text string"
-    source = texts.select(*[part.split()[0] for part in schema.split(", ")])
+    source = texts.select("id", "tag", "text")
     met = source.mapInArrow(references, "anchor bigint, context bigint, first_id bigint, seen bigint, items binary")
     answers = met.repartition("anchor").sortWithinPartitions("anchor", "context").mapInArrow(
         answer, "context bigint, first_id bigint, first_marks bigint, other_marks bigint")
-    found = source.mapInArrow(places, "context bigint, id bigint, row bigint, start int").join(answers, "context")
+    found = source.mapInArrow(places, "context bigint, id bigint, place bigint").join(answers, "context")
     marks = F.when(F.col("id") == F.col("first_id"), F.col("first_marks")).otherwise(F.col("other_marks"))
-    found = found.select("id", "row", F.struct("start", marks.alias("bits")).alias("mark")).where("mark.bits != 0")
-    return found.groupBy("id", "row").agg(F.collect_list("mark").alias("marks"))  # as many as the text has anchors
+    found = found.select("id", F.struct("place", marks.alias("bits")).alias("mark")).where("mark.bits != 0")
+    return found.groupBy("id").agg(F.collect_list("mark").alias("marks"))  # as many as the text has anchors
 
 
 def _compared(blocks: pa.RecordBatch | list[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
@@ -188,31 +193,50 @@ def window_bits(flags: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(np.where(flags, np.int64(1) << spot, 0), begins)
 
 
-def covered(marks: pa.Array, among: np.ndarray, size: int) -> np.ndarray:
+def covered(marks: pa.Array, tags: np.ndarray, among: np.ndarray, size: int) -> np.ndarray:
     """Which items lie under a marked window, from each text's ``marks``."""
     edges = np.zeros(among[-1] + 1, np.int64)
-    counts = np.diff(np.asarray(marks.offsets)) if len(marks) else np.zeros(0, np.int64)
-    flat = marks.flatten()
-    start = flat.field("start").to_numpy().astype(np.int64) + np.repeat(among[:-1], counts)
-    bits = flat.field("bits").to_numpy()
+    counts, flat = np.diff(np.asarray(marks.offsets)), marks.flatten()
+    place, bits = flat.field("place").to_numpy(), flat.field("bits").to_numpy()
+    own = place >> PLACE_BITS == np.repeat(tags, counts)  # rows that repeat an id also get each other's marks
+    start = ((place & ((1 << PLACE_BITS) - 1)) + np.repeat(among[:-1], counts))[own]
     for bit in range(63):
-        at = start[(bits >> bit) & 1 == 1] + bit
+        at = start[(bits[own] >> bit) & 1 == 1] + bit
         np.add.at(edges, at, 1)
         np.add.at(edges, at + size, -1)
     return np.cumsum(edges)[:-1] > 0
 
 
 def apply_marks(docs: DataFrame, windows: Windows, schema: str, finish: Callable, id_col: str, text_col: str) -> DataFrame:
-    """Bring each text together with its marks; ``finish`` turns a slice of texts into the columns after ``id``."""
+    """Bring each text together with its marks.
+
+    ``finish`` gets a slice of texts and which of their items are marked, and returns the
+    columns after ``id``. Texts are compressed on their way to the marks.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text).alias("row"), text.alias("text"))
-    both = texts.join(marked_windows(texts, windows), ["id", "row"], "left").select("id", "text", F.coalesce(
-        "marks", F.array().cast("array<struct<start:int,bits:bigint>>")).alias("marks"))
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.pmod(F.xxhash64(text), F.lit(1 << 16)).alias("tag"), text.alias("text"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        squeeze = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            packed = [squeeze(t) for t in batch.column(2).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(packed, pa.binary())], ["id", "tag", "packed"])
+
+    packed = texts.mapInArrow(pack, "id bigint, tag bigint, packed binary")
+    both = packed.join(marked_windows(texts, windows), "id", "left").select("id", "tag", "packed", F.coalesce(
+        "marks", F.array().cast("array<struct<place:bigint,bits:bigint>>")).alias("marks"))
     names = [part.split()[0] for part in schema.split(", ")]
 
     def done(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        restore = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            for first, last, data, offsets in text_slices(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], *finish(data, offsets, batch.column(2)[first:last])], names)
+            tags = batch.column(1).to_numpy()
+            for start in range(0, len(batch), UNPACKED_ROWS):
+                part = batch[start: start + UNPACKED_ROWS]
+                full = pa.array([restore(t) for t in part.column(2).to_pylist()], pa.large_binary()).cast(pa.large_string())
+                for first, last, data, offsets in text_slices(full):
+                    among = windows.read(data, offsets)[1]
+                    gone = covered(part.column(3)[first:last], tags[start + first: start + last], among, windows.size)
+                    yield pa.RecordBatch.from_arrays([part.column(0)[first:last], *finish(data, offsets, gone)], names)
 
     return both.mapInArrow(done, schema)

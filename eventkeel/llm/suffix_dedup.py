@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from eventkeel.llm.codes import gather
-from eventkeel.llm.repeats import Contexts, Windows, apply_marks, covered, window_bits
+from eventkeel.llm.repeats import Contexts, Windows, apply_marks, window_bits
 
-ANCHOR_BYTES = 10
+ANCHOR_BYTES = 16
 
 
 def read_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,8 +129,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "do
         raise ValueError(f"length must be from {ANCHOR_BYTES} to {ANCHOR_BYTES + 61} bytes")
     windows = Windows(length, ANCHOR_BYTES, np.uint8, read_bytes, lambda block: compare_suffixes(block, length))
 
-    def finish(data: np.ndarray, offsets: np.ndarray, marks: pa.Array) -> list[pa.Array]:
-        gone = covered(marks, offsets, length)
+    def finish(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> list[pa.Array]:
         edge = gone & ~np.append(False, gone[:-1])[: len(gone)]
         edge[offsets[:-1][offsets[:-1] < len(data)]] |= gone[offsets[:-1][offsets[:-1] < len(data)]]
         removed, spans = (np.diff(np.append(0, np.cumsum(x))[offsets]) for x in (gone, edge))
