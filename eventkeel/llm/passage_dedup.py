@@ -26,14 +26,12 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return (word_codes(data, starts, ends, False) >> np.uint64(32)).astype(np.uint32), among
 
 
-def factor_windows(block: Contexts, size: int) -> tuple[np.ndarray, np.ndarray]:
+def factor_windows(block: Contexts, size: int) -> np.ndarray:
     """Mark the windows of each context that lie in a factor found elsewhere in the block."""
     starts = gather(np.arange(len(block.items)), block.starts, block.counts)
     codes = stretch_codes(block.items.astype(np.uint64) + np.uint64(1), starts, starts + size)
-    _, index = np.unique(codes, return_inverse=True)
-    places = np.bincount(index, np.repeat(block.seen, block.counts))
-    marks = window_bits(places[index] > 1, block.counts)
-    return marks, marks
+    _, index, places = np.unique(codes, return_inverse=True, return_counts=True)
+    return window_bits(places[index] > 1, block.counts)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     """
     if not 0 <= window - ANCHOR_WORDS < 62:
         raise ValueError(f"window must be from {ANCHOR_WORDS} to {ANCHOR_WORDS + 61} words")
-    windows = Windows(window, ANCHOR_WORDS, np.uint32, read_words, lambda block: factor_windows(block, window))
+    windows = Windows(window, ANCHOR_WORDS, np.uint32, read_words, lambda block: factor_windows(block, window), "n > 1")
 
     def finish(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> list[pa.Array]:
         starts, ends, among = words(data, offsets)

@@ -2,12 +2,17 @@
 
 A window is a fixed number of consecutive items: words or bytes. Every window has an anchor,
 the short gram inside it with the smallest code; equal windows have equal anchors in the same
-place, and neighbouring windows mostly share theirs. So
+place, and neighbouring windows mostly share theirs. The context of an anchor is all that lies
+under its windows. So
 
-1. only anchors are counted over all texts, and those that repeat go into a filter of fixed size;
-2. each repeated anchor brings its context, the items under all its windows, to one task, where
-   contexts with that anchor are compared. Equal contexts are combined before they travel;
-3. the answers go back to the texts by a join on the context's code.
+1. texts that copy a whole other text are told by their digest, and only the first of each takes part;
+2. anchors are counted over all texts, and those that repeat go into a filter of fixed size;
+3. for each repeated anchor, its context's code is counted: a context seen twice repeats as a whole;
+4. the first text with each context sends the context itself, and those with one anchor are
+   compared window by window;
+5. the answers go back to the texts by a join on the context's code.
+
+The filters only save work. They never drop what is needed, and may let more pass.
 """
 
 from __future__ import annotations
@@ -22,10 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventkeel.llm.codes import gather, runs, sliding_minima, stretch_codes, text_slices
-from eventkeel.llm.tables import FILTER_BITS, bit_filter, may_hold, shuffle_partitions
+from eventkeel.llm.tables import FILTER_BITS, bit_filter, may_hold, shuffle_partitions, stored
 
 COMPARED_ITEMS = 2_000_000
-PLACE_BITS = 40
+COUNT_BIT, TAG_BIT, ALL = 40, 46, -1
 UNPACKED_ROWS = 1_000
 
 
@@ -33,14 +38,13 @@ UNPACKED_ROWS = 1_000
 class Contexts:
     """Different contexts laid end to end in ``items``; each has ``counts`` windows from ``starts`` on.
 
-    ``first_id`` is the smallest id among the texts that have the context, ``seen`` how often it occurs.
+    ``first_id`` is the smallest id among the texts that have the context.
     """
 
     items: np.ndarray
     starts: np.ndarray
     counts: np.ndarray
     first_id: np.ndarray
-    seen: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -48,15 +52,18 @@ class Windows:
     """What a window is: ``size`` items, anchors of ``gram`` items, and how to read and compare them.
 
     ``read`` turns a slice of texts into one number per item and each text's offset among them.
-    ``compare`` returns two bit masks for each context, in which bit i stands for its window i:
-    the windows to mark in the text with the smallest id, and those to mark in all others.
+    ``compare`` returns for each context a bit mask, in which bit i stands for its window i: the
+    windows to mark in the first text with that context. ``repeated`` says in SQL whether a
+    context, or a whole text, that is in ``n`` places, first in text ``first_id``, is to be
+    marked altogether in text ``id``.
     """
 
     size: int
     gram: int
     item: type
     read: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
-    compare: Callable[[Contexts], tuple[np.ndarray, np.ndarray]]
+    compare: Callable[[Contexts], np.ndarray]
+    repeated: str
 
 
 def anchors(items: np.ndarray, among: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -107,49 +114,51 @@ def _spot(codes: np.ndarray) -> np.ndarray:
 def marked_windows(texts: DataFrame, windows: Windows) -> DataFrame:
     """Windows to mark, per text id: ``marks``, an array of places and bit masks.
 
-    A place is the number of the first window, with the text's tag from bit PLACE_BITS on.
+    A place holds the number of the first window, the number of windows from bit COUNT_BIT on
+    and the text's tag from bit TAG_BIT on. The mask ALL marks all these windows.
     """
-    texts = texts.where("id is not null")
-    wanted = texts.sparkSession.sparkContext.broadcast(repeated_anchors(texts, windows))
+    share = texts.sparkSession.sparkContext.broadcast
+    repeats = share(repeated_anchors(texts, windows))
 
     def contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for first, last, data, offsets in text_slices(batch.column(2)):
+        ids = batch.column(0).to_numpy()
+        for first, _, data, offsets in text_slices(batch.column(2)):
             items, among = windows.read(data, offsets)
-            codes, place, starts, counts = anchors(items, among, windows.size, windows.gram)
-            keep = may_hold(wanted.value, _spot(codes))
-            codes, place, starts, counts = codes[keep], place[keep], starts[keep], counts[keep]
+            codes, _, starts, counts = anchors(items, among, windows.size, windows.gram)
+            keep = may_hold(repeats.value, _spot(codes))
+            codes, starts, counts = codes[keep], starts[keep], counts[keep]
             keys = stretch_codes(items.astype(np.uint64) + np.uint64(1), starts, starts + counts + windows.size - 1)
             text = np.searchsorted(among, starts, "right") - 1
-            yield items, codes, keys, starts, counts, starts - among[text], first + text
+            yield items, codes, keys.view(np.int64), starts, counts, starts - among[text], ids[first + text], first + text
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tags = batch.column(1).to_numpy()
+            for _, _, keys, _, counts, start, ids, text in contexts(batch):
+                place = tags[text] << TAG_BIT | counts << COUNT_BIT | start
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(place)], ["context", "id", "place"])
+
+    found = texts.mapInArrow(places, "context bigint, id bigint, place bigint")
+    known = stored(found.groupBy("context").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")), "contexts")
+    firsts = share(bit_filter(known.select(F.col("context").bitwiseXOR(F.col("first_id")).bitwiseAND(FILTER_BITS - 1))))
 
     def references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for items, codes, keys, starts, counts, _, text in contexts(batch):
-                order = np.lexsort((ids[text], keys))
-                new = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])[: len(keys)])
-                seen, one = np.diff(np.append(new, len(keys))), order[new]
+            for items, codes, keys, starts, counts, _, ids, _ in contexts(batch):
+                one = np.flatnonzero(may_hold(firsts.value, (keys ^ ids) & (FILTER_BITS - 1)))
                 sizes = counts[one] + windows.size - 1
                 flat = gather(items, starts[one], sizes).astype(windows.item).view(np.uint8)
-                ends = np.append(0, np.cumsum(sizes * np.dtype(windows.item).itemsize))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes[one].view(np.int64)), pa.array(keys[one].view(np.int64)), pa.array(ids[text[one]]), pa.array(seen, pa.int64()),
-                     pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(flat)])],
-                    ["anchor", "context", "first_id", "seen", "items"])
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for _, _, keys, _, _, start, text in contexts(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ids[text]), pa.array(tags[text] << PLACE_BITS | start)],
-                                                 ["context", "id", "place"])
+                ends = np.append(0, np.cumsum(sizes * np.dtype(windows.item).itemsize)).astype(np.int32)
+                content = pa.Array.from_buffers(pa.binary(), len(one), [None, pa.py_buffer(ends), pa.py_buffer(flat)])
+                yield pa.RecordBatch.from_arrays([pa.array(codes[one].view(np.int64)), pa.array(keys[one]), pa.array(ids[one]), content],
+                                                 ["anchor", "context", "id", "items"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compare blocks of contexts; a block ends where the anchor changes."""
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
-            if sum(b.column(4).nbytes for b in held) >= COMPARED_ITEMS * np.dtype(windows.item).itemsize:
+            if sum(b.column(3).nbytes for b in held) >= COMPARED_ITEMS * np.dtype(windows.item).itemsize:
                 block = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
                 codes = block.column(0).to_numpy()
                 cut = int(np.searchsorted(codes, codes[-1]))
@@ -159,31 +168,26 @@ def marked_windows(texts: DataFrame, windows: Windows) -> DataFrame:
         if held:
             yield from _compared(pa.Table.from_batches(held).combine_chunks().to_batches(), windows)
 
-    source = texts.select("id", "tag", "text")
-    met = source.mapInArrow(references, "anchor bigint, context bigint, first_id bigint, seen bigint, items binary")
-    answers = met.repartition("anchor").sortWithinPartitions("anchor", "context").mapInArrow(
-        answer, "context bigint, first_id bigint, first_marks bigint, other_marks bigint")
-    found = source.mapInArrow(places, "context bigint, id bigint, place bigint").join(answers, "context")
-    marks = F.when(F.col("id") == F.col("first_id"), F.col("first_marks")).otherwise(F.col("other_marks"))
-    found = found.select("id", F.struct("place", marks.alias("bits")).alias("mark")).where("mark.bits != 0")
-    return found.groupBy("id").agg(F.collect_list("mark").alias("marks"))  # as many as the text has anchors
+    met = texts.mapInArrow(references, "anchor bigint, context bigint, id bigint, items binary")
+    answers = met.repartition("anchor").sortWithinPartitions("anchor", "context").mapInArrow(answer, "context bigint, bits bigint")
+    verdicts = known.join(answers, "context", "left").where("n > 1 or bits != 0")
+    bits = F.when(F.expr(windows.repeated), F.lit(ALL)).otherwise(F.coalesce("bits", F.lit(0)))
+    marks = found.join(verdicts, "context").select("id", F.struct("place", bits.alias("bits")).alias("mark")).where("mark.bits != 0")
+    return marks.groupBy("id").agg(F.collect_list("mark").alias("marks"))  # as many as the text has anchors
 
 
 def _compared(blocks: pa.RecordBatch | list[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
     for block in [blocks] if isinstance(blocks, pa.RecordBatch) else blocks:
-        keys, ids, seen = (block.column(c).to_numpy() for c in (1, 2, 3))
+        keys, ids = block.column(1).to_numpy(), block.column(2).to_numpy()
         new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
         if not len(new):
             continue
-        data, size = block.column(4).take(pa.array(new)), np.dtype(windows.item).itemsize
+        data, size = block.column(3).take(pa.array(new)), np.dtype(windows.item).itemsize
         ends = np.frombuffer(data.buffers()[1], np.int32)[data.offset: data.offset + len(new) + 1].astype(np.int64)
         items = np.frombuffer(data.buffers()[2], np.uint8)[ends[0]: ends[-1]].view(windows.item)
         starts = (ends - ends[0]) // size
-        first = np.minimum.reduceat(ids, new)
-        own, others = windows.compare(Contexts(items, starts[:-1], np.diff(starts) - windows.size + 1, first, np.add.reduceat(seen, new)))
-        some = (own != 0) | (others != 0)
-        yield pa.RecordBatch.from_arrays([pa.array(x[some]) for x in (keys[new], first, own.astype(np.int64), others.astype(np.int64))],
-                                         ["context", "first_id", "first_marks", "other_marks"])
+        bits = windows.compare(Contexts(items, starts[:-1], np.diff(starts) - windows.size + 1, np.minimum.reduceat(ids, new)))
+        yield pa.RecordBatch.from_arrays([pa.array(keys[new][bits != 0]), pa.array(bits[bits != 0])], ["context", "bits"])
 
 
 def window_bits(flags: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -198,10 +202,14 @@ def covered(marks: pa.Array, tags: np.ndarray, among: np.ndarray, size: int) ->
     edges = np.zeros(among[-1] + 1, np.int64)
     counts, flat = np.diff(np.asarray(marks.offsets)), marks.flatten()
     place, bits = flat.field("place").to_numpy(), flat.field("bits").to_numpy()
-    own = place >> PLACE_BITS == np.repeat(tags, counts)  # rows that repeat an id also get each other's marks
-    start = ((place & ((1 << PLACE_BITS) - 1)) + np.repeat(among[:-1], counts))[own]
+    own = place >> TAG_BIT == np.repeat(tags, counts)  # rows that repeat an id also get each other's marks
+    start = ((place & ((1 << COUNT_BIT) - 1)) + np.repeat(among[:-1], counts))[own]
+    last, bits = start + ((place[own] >> COUNT_BIT) & 63) - 1, bits[own]
+    np.add.at(edges, start[bits == ALL], 1)
+    np.add.at(edges, last[bits == ALL] + size, -1)
+    start, bits = start[bits != ALL], bits[bits != ALL]
     for bit in range(63):
-        at = start[(bits[own] >> bit) & 1 == 1] + bit
+        at = start[(bits >> bit) & 1 == 1] + bit
         np.add.at(edges, at, 1)
         np.add.at(edges, at + size, -1)
     return np.cumsum(edges)[:-1] > 0
@@ -214,7 +222,20 @@ def apply_marks(docs: DataFrame, windows: Windows, schema: str, finish: Callable
     columns after ``id``. Texts are compressed on their way to the marks.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    digest = [F.xxhash64("text").alias("d1"), F.xxhash64("text", F.lit(1)).alias("d2")]
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.pmod(F.xxhash64(text), F.lit(1 << 16)).alias("tag"), text.alias("text"))
+    named = texts.where("id is not null").select("id", "tag", *digest)
+    groups = stored(named.groupBy("d1", "d2").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")), "equal-texts")
+    first = lambda id_col: F.pmod(F.xxhash64("d1", id_col), F.lit(FILTER_BITS))
+    firsts = docs.sparkSession.sparkContext.broadcast(bit_filter(groups.select(first("first_id"))))
+
+    def leave_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(firsts.value, batch.column(3).to_numpy()))).select(["id", "tag", "text"])
+
+    originals = texts.where("id is not null").select("*", digest[0]).select("id", "tag", "text", first("id").alias("spot")).mapInArrow(
+        leave_copies, "id bigint, tag bigint, text string")
+    copies = named.join(groups.where("n > 1"), ["d1", "d2"]).where(windows.repeated).select("id", "tag", F.lit(True).alias("whole")).distinct()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor().compress
@@ -223,8 +244,9 @@ def apply_marks(docs: DataFrame, windows: Windows, schema: str, finish: Callable
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(packed, pa.binary())], ["id", "tag", "packed"])
 
     packed = texts.mapInArrow(pack, "id bigint, tag bigint, packed binary")
-    both = packed.join(marked_windows(texts, windows), "id", "left").select("id", "tag", "packed", F.coalesce(
-        "marks", F.array().cast("array<struct<place:bigint,bits:bigint>>")).alias("marks"))
+    none = F.array().cast("array<struct<place:bigint,bits:bigint>>")
+    both = packed.join(marked_windows(originals, windows), "id", "left").join(copies, ["id", "tag"], "left").select(
+        "id", "tag", "packed", F.coalesce("marks", none).alias("marks"), F.coalesce("whole", F.lit(False)).alias("whole"))
     names = [part.split()[0] for part in schema.split(", ")]
 
     def done(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -237,6 +259,8 @@ def apply_marks(docs: DataFrame, windows: Windows, schema: str, finish: Callable
                 for first, last, data, offsets in text_slices(full):
                     among = windows.read(data, offsets)[1]
                     gone = covered(part.column(3)[first:last], tags[start + first: start + last], among, windows.size)
+                    counts = np.diff(among)
+                    gone |= np.repeat(part.column(4)[first:last].to_numpy(zero_copy_only=False) & (counts >= windows.size), counts)
                     yield pa.RecordBatch.from_arrays([part.column(0)[first:last], *finish(data, offsets, gone)], names)
 
     return both.mapInArrow(done, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from eventkeel.llm.codes import gather
 from eventkeel.llm.repeats import Contexts, Windows, apply_marks, window_bits
 
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 20
 
 
 def read_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,12 +94,8 @@ def common_prefix_reaches(order: np.ndarray, words: np.ndarray, depth: int) -> n
     return same
 
 
-def compare_suffixes(block: Contexts, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mark each context's windows that a text with a smaller id has as well.
-
-    Of the texts with equal contexts, all but the first have every window from it. The first
-    one's windows are looked for in the other contexts.
-    """
+def compare_suffixes(block: Contexts, size: int) -> np.ndarray:
+    """Mark each context's windows that a text with a smaller id than its first text has in another context."""
     order, words = suffix_array(block.items, size)
     window = np.full(len(block.items), -1)
     starts = gather(np.arange(len(block.items)), block.starts, block.counts)
@@ -112,7 +108,7 @@ def compare_suffixes(block: Contexts, size: int) -> tuple[np.ndarray, np.ndarray
     np.minimum.at(first, string, own[window])
     earlier = np.zeros(len(starts), bool)
     earlier[window] = first[string] < own[window]
-    return window_bits(earlier, block.counts), (np.int64(1) << block.counts) - 1
+    return window_bits(earlier, block.counts)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,7 +123,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 50, id_col: str = "do
     """
     if not 0 <= length - ANCHOR_BYTES < 62:
         raise ValueError(f"length must be from {ANCHOR_BYTES} to {ANCHOR_BYTES + 61} bytes")
-    windows = Windows(length, ANCHOR_BYTES, np.uint8, read_bytes, lambda block: compare_suffixes(block, length))
+    windows = Windows(length, ANCHOR_BYTES, np.uint8, read_bytes, lambda block: compare_suffixes(block, length), "id > first_id")
 
     def finish(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> list[pa.Array]:
         edge = gone & ~np.append(False, gone[:-1])[: len(gone)]
