@@ -66,6 +66,9 @@ class Windows:
     repeated: str
 
 
+Originals = Callable[[pa.RecordBatch], pa.RecordBatch]  # leaves out texts that copy a whole earlier one
+
+
 def anchors(items: np.ndarray, among: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, ...]:
     """Code and place of each anchor, with its first window and the number of its windows."""
     starts = runs(among, size)
@@ -76,14 +79,14 @@ def anchors(items: np.ndarray, among: np.ndarray, size: int, gram: int) -> tuple
     return codes[place[new]], place[new], starts[new], np.diff(np.append(new, len(place)))
 
 
-def repeated_anchors(texts: DataFrame, windows: Windows) -> np.ndarray:
-    """A filter that holds the anchors found more than once in ``texts`` (columns ``id``, ``tag``, ``text``)."""
+def repeated_anchors(texts: DataFrame, windows: Windows, originals: Originals) -> np.ndarray:
+    """A filter that holds the anchors found more than once in ``texts`` ."""
     shards = 1 << max(8, (4 * shuffle_partitions(texts)).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros(0, np.uint64)]
-            for _, _, data, offsets in text_slices(batch.column(0)):
+            for _, _, data, offsets in text_slices(originals(batch).column(2)):
                 found.append(anchors(*windows.read(data, offsets), windows.size, windows.gram)[0])
             codes, seen = np.unique(np.concatenate(found), return_counts=True)
             codes = np.repeat(codes, np.minimum(seen, 2))
@@ -103,7 +106,7 @@ def repeated_anchors(texts: DataFrame, windows: Windows) -> np.ndarray:
         twice = np.unique(_spot((codes[1:][codes[1:] == codes[:-1]] & np.uint64(0xFFFFFFFF)) << np.uint64(32)))
         yield pa.RecordBatch.from_arrays([pa.array(twice)], ["spot"])
 
-    counted = texts.select("text").mapInArrow(count, "shard int, codes binary").repartition("shard")
+    counted = texts.mapInArrow(count, "shard int, codes binary").repartition("shard")
     return bit_filter(counted.mapInArrow(repeated, "spot bigint"))
 
 
@@ -111,17 +114,18 @@ def _spot(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(64 - FILTER_BITS.bit_length() + 1)).astype(np.int64)
 
 
-def marked_windows(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Windows to mark, per text id: ``marks``, an array of places and bit masks.
+def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) -> DataFrame:
+    """Windows to mark in ``texts`` (columns ``id``, ``tag``, ``text`` and ``spot``), per text id: ``marks``, an array of places and bit masks.
 
     A place holds the number of the first window, the number of windows from bit COUNT_BIT on
     and the text's tag from bit TAG_BIT on. The mask ALL marks all these windows.
     """
     share = texts.sparkSession.sparkContext.broadcast
-    repeats = share(repeated_anchors(texts, windows))
+    repeats = share(repeated_anchors(texts, windows, originals))
 
     def contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
-        ids = batch.column(0).to_numpy()
+        batch = originals(batch)
+        ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for first, _, data, offsets in text_slices(batch.column(2)):
             items, among = windows.read(data, offsets)
             codes, _, starts, counts = anchors(items, among, windows.size, windows.gram)
@@ -129,13 +133,12 @@ def marked_windows(texts: DataFrame, windows: Windows) -> DataFrame:
             codes, starts, counts = codes[keep], starts[keep], counts[keep]
             keys = stretch_codes(items.astype(np.uint64) + np.uint64(1), starts, starts + counts + windows.size - 1)
             text = np.searchsorted(among, starts, "right") - 1
-            yield items, codes, keys.view(np.int64), starts, counts, starts - among[text], ids[first + text], first + text
+            yield items, codes, keys.view(np.int64), starts, counts, starts - among[text], ids[first + text], tags[first + text]
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tags = batch.column(1).to_numpy()
-            for _, _, keys, _, counts, start, ids, text in contexts(batch):
-                place = tags[text] << TAG_BIT | counts << COUNT_BIT | start
+            for _, _, keys, _, counts, start, ids, tags in contexts(batch):
+                place = tags << TAG_BIT | counts << COUNT_BIT | start
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(place)], ["context", "id", "place"])
 
     found = texts.mapInArrow(places, "context bigint, id bigint, place bigint")
@@ -229,12 +232,10 @@ def apply_marks(docs: DataFrame, windows: Windows, schema: str, finish: Callable
     first = lambda id_col: F.pmod(F.xxhash64("d1", id_col), F.lit(FILTER_BITS))
     firsts = docs.sparkSession.sparkContext.broadcast(bit_filter(groups.select(first("first_id"))))
 
-    def leave_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(firsts.value, batch.column(3).to_numpy()))).select(["id", "tag", "text"])
+    def originals(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.filter(pa.array(may_hold(firsts.value, batch.column(3).to_numpy())))
 
-    originals = texts.where("id is not null").select("*", digest[0]).select("id", "tag", "text", first("id").alias("spot")).mapInArrow(
-        leave_copies, "id bigint, tag bigint, text string")
+    once = texts.where("id is not null").select("*", digest[0]).select("id", "tag", "text", first("id").alias("spot"))
     copies = named.join(groups.where("n > 1"), ["d1", "d2"]).where(windows.repeated).select("id", "tag", F.lit(True).alias("whole")).distinct()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +246,7 @@ def apply_marks(docs: DataFrame, windows: Windows, schema: str, finish: Callable
 
     packed = texts.mapInArrow(pack, "id bigint, tag bigint, packed binary")
     none = F.array().cast("array<struct<place:bigint,bits:bigint>>")
-    both = packed.join(marked_windows(originals, windows), "id", "left").join(copies, ["id", "tag"], "left").select(
+    both = packed.join(marked_windows(once, windows, originals), "id", "left").join(copies, ["id", "tag"], "left").select(
         "id", "tag", "packed", F.coalesce("marks", none).alias("marks"), F.coalesce("whole", F.lit(False)).alias("whole"))
     names = [part.split()[0] for part in schema.split(", ")]
 
