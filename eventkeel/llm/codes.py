@@ -108,17 +108,20 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """Position of the leftmost smallest value in each window of ``width`` values."""
-    if len(values) < width:
+def sliding_minima(codes: np.ndarray, width: int) -> np.ndarray:
+    """Position of the smallest code in each window of ``width`` codes, the leftmost if several are.
+
+    Codes are compared by their upper 36 bits, so that code and position fit one number.
+    """
+    if len(codes) < width:
         return np.zeros(0, np.int64)
-    best, span = np.arange(len(values)), 1
-    while span < width:  # windows of twice the width from two that overlap
+    place = np.uint64((1 << 28) - 1)
+    best, span = codes & ~place | np.arange(len(codes), dtype=np.uint64), 1
+    while span < width:  # windows of up to twice the width from two that overlap
         step = min(span, width - span)
-        left, right = best[: len(best) - step], best[step:]
-        best = np.where(values[right] < values[left], right, left)
+        best = np.minimum(best[: len(best) - step], best[step:])
         span += step
-    return best
+    return (best & place).astype(np.int64)
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

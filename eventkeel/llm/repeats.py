@@ -8,8 +8,8 @@ under its windows. So
 1. texts that copy a whole other text are told by their digest, and only the first of each takes part;
 2. anchors are counted over all texts, and those that repeat go into a filter of fixed size;
 3. for each repeated anchor, its context's code is counted: a context seen twice repeats as a whole;
-4. the first text with each context sends the context itself, and those with one anchor are
-   compared window by window;
+4. the first text with each context sends the context itself, if what lies next to the anchor
+   repeats as well, and contexts with one anchor are compared window by window;
 5. the answers go back to the texts by a join on the context's code.
 
 The filters only save work. They never drop what is needed, and may let more pass.
@@ -79,16 +79,13 @@ def anchors(items: np.ndarray, among: np.ndarray, size: int, gram: int) -> tuple
     return codes[place[new]], place[new], starts[new], np.diff(np.append(new, len(place)))
 
 
-def repeated_anchors(texts: DataFrame, windows: Windows, originals: Originals) -> np.ndarray:
-    """A filter that holds the anchors found more than once in ``texts`` ."""
+def repeated_codes(texts: DataFrame, codes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """A filter that holds the codes found more than once in ``texts``; ``codes_of`` takes them from a batch."""
     shards = 1 << max(8, (4 * shuffle_partitions(texts)).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for _, _, data, offsets in text_slices(originals(batch).column(2)):
-                found.append(anchors(*windows.read(data, offsets), windows.size, windows.gram)[0])
-            codes, seen = np.unique(np.concatenate(found), return_counts=True)
+            codes, seen = np.unique(np.concatenate([np.zeros(0, np.uint64), *codes_of(batch)]), return_counts=True)
             codes = np.repeat(codes, np.minimum(seen, 2))
             shard = (codes & np.uint64(shards - 1)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
@@ -114,6 +111,17 @@ def _spot(codes: np.ndarray) -> np.ndarray:
     return (codes >> np.uint64(64 - FILTER_BITS.bit_length() + 1)).astype(np.int64)
 
 
+def wider(items: np.ndarray, spots: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of each anchor with more items on its left, and on its right.
+
+    A window has at least half of its other items on one side of the anchor. If neither wider
+    gram repeats, none of the anchor's windows does.
+    """
+    half, numbers = (windows.size - windows.gram) // 2, items.astype(np.uint64) + np.uint64(1)
+    return (stretch_codes(numbers, np.maximum(spots - half, 0), spots + windows.gram),
+            stretch_codes(numbers, spots, np.minimum(spots + windows.gram + half, len(items))))
+
+
 def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) -> DataFrame:
     """Windows to mark in ``texts`` (columns ``id``, ``tag``, ``text`` and ``spot``), per text id: ``marks``, an array of places and bit masks.
 
@@ -121,23 +129,28 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
     and the text's tag from bit TAG_BIT on. The mask ALL marks all these windows.
     """
     share = texts.sparkSession.sparkContext.broadcast
-    repeats = share(repeated_anchors(texts, windows, originals))
+
+    def anchor_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, _, data, offsets in text_slices(originals(batch).column(2)):
+            yield anchors(*windows.read(data, offsets), windows.size, windows.gram)[0]
+
+    repeats = share(repeated_codes(texts, anchor_codes))
 
     def contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
         batch = originals(batch)
         ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for first, _, data, offsets in text_slices(batch.column(2)):
             items, among = windows.read(data, offsets)
-            codes, _, starts, counts = anchors(items, among, windows.size, windows.gram)
+            codes, spots, starts, counts = anchors(items, among, windows.size, windows.gram)
             keep = may_hold(repeats.value, _spot(codes))
-            codes, starts, counts = codes[keep], starts[keep], counts[keep]
+            codes, spots, starts, counts = codes[keep], spots[keep], starts[keep], counts[keep]
             keys = stretch_codes(items.astype(np.uint64) + np.uint64(1), starts, starts + counts + windows.size - 1)
             text = np.searchsorted(among, starts, "right") - 1
-            yield items, codes, keys.view(np.int64), starts, counts, starts - among[text], ids[first + text], tags[first + text]
+            yield items, codes, spots, keys.view(np.int64), starts, counts, starts - among[text], ids[first + text], tags[first + text]
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, keys, _, counts, start, ids, tags in contexts(batch):
+            for _, _, _, keys, _, counts, start, ids, tags in contexts(batch):
                 place = tags << TAG_BIT | counts << COUNT_BIT | start
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(place)], ["context", "id", "place"])
 
@@ -145,10 +158,21 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
     known = stored(found.groupBy("context").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")), "contexts")
     firsts = share(bit_filter(known.select(F.col("context").bitwiseXOR(F.col("first_id")).bitwiseAND(FILTER_BITS - 1))))
 
+    def first_contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for items, codes, spots, keys, starts, counts, _, ids, _ in contexts(batch):
+            one = np.flatnonzero(may_hold(firsts.value, (keys ^ ids) & (FILTER_BITS - 1)))
+            yield items, codes, keys, starts, counts, ids, one, wider(items, spots[one], windows)
+
+    def wider_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for *_, wide in first_contexts(batch):
+            yield from wide
+
+    comparable = share(repeated_codes(texts, wider_codes))
+
     def references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for items, codes, keys, starts, counts, _, ids, _ in contexts(batch):
-                one = np.flatnonzero(may_hold(firsts.value, (keys ^ ids) & (FILTER_BITS - 1)))
+            for items, codes, keys, starts, counts, ids, one, (left, right) in first_contexts(batch):
+                one = one[may_hold(comparable.value, _spot(left)) | may_hold(comparable.value, _spot(right))]
                 sizes = counts[one] + windows.size - 1
                 flat = gather(items, starts[one], sizes).astype(windows.item).view(np.uint8)
                 ends = np.append(0, np.cumsum(sizes * np.dtype(windows.item).itemsize)).astype(np.int32)
