@@ -6,10 +6,11 @@ place, and neighbouring windows mostly share theirs. The context of an anchor is
 under its windows. So
 
 1. texts that copy a whole other text are told by their digest, and only the first of each takes part;
-2. anchors are counted over all texts, and those that repeat go into a filter of fixed size;
-3. for each repeated anchor, its context's code is counted: a context seen twice repeats as a whole;
-4. the first text with each context sends the context itself, if what lies next to the anchor
-   repeats as well, and contexts with one anchor are compared window by window;
+2. anchors are counted over all texts, then the repeated ones again with what lies next to them;
+   those that still repeat are known from filters of fixed size;
+3. for each such anchor, its context's code is counted: a context seen twice repeats as a whole;
+4. the first text with each context sends the context itself, and those with one anchor are
+   compared window by window;
 5. the answers go back to the texts by a join on the context's code.
 
 The filters only save work. They never drop what is needed, and may let more pass.
@@ -136,21 +137,34 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
 
     repeats = share(repeated_codes(texts, anchor_codes))
 
-    def contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
+    def repeating(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Items of each slice and its repeated anchors, with the codes of their surroundings."""
         batch = originals(batch)
-        ids, tags = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         for first, _, data, offsets in text_slices(batch.column(2)):
             items, among = windows.read(data, offsets)
-            codes, spots, starts, counts = anchors(items, among, windows.size, windows.gram)
-            keep = may_hold(repeats.value, _spot(codes))
-            codes, spots, starts, counts = codes[keep], spots[keep], starts[keep], counts[keep]
+            found = anchors(items, among, windows.size, windows.gram)
+            keep = may_hold(repeats.value, _spot(found[0]))
+            codes, spots, starts, counts = (x[keep] for x in found)
+            yield batch, first, items, among, codes, starts, counts, wider(items, spots, windows)
+
+    def wider_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for *_, wide in repeating(batch):
+            yield from wide
+
+    comparable = share(repeated_codes(texts, wider_codes))
+
+    def contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for rows, first, items, among, codes, starts, counts, (left, right) in repeating(batch):
+            keep = may_hold(comparable.value, _spot(left)) | may_hold(comparable.value, _spot(right))
+            codes, starts, counts = codes[keep], starts[keep], counts[keep]
             keys = stretch_codes(items.astype(np.uint64) + np.uint64(1), starts, starts + counts + windows.size - 1)
             text = np.searchsorted(among, starts, "right") - 1
-            yield items, codes, spots, keys.view(np.int64), starts, counts, starts - among[text], ids[first + text], tags[first + text]
+            ids, tags = (rows.column(c).to_numpy()[first + text] for c in (0, 1))
+            yield items, codes, keys.view(np.int64), starts, counts, starts - among[text], ids, tags
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, _, keys, _, counts, start, ids, tags in contexts(batch):
+            for _, _, keys, _, counts, start, ids, tags in contexts(batch):
                 place = tags << TAG_BIT | counts << COUNT_BIT | start
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(place)], ["context", "id", "place"])
 
@@ -158,21 +172,10 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
     known = stored(found.groupBy("context").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")), "contexts")
     firsts = share(bit_filter(known.select(F.col("context").bitwiseXOR(F.col("first_id")).bitwiseAND(FILTER_BITS - 1))))
 
-    def first_contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for items, codes, spots, keys, starts, counts, _, ids, _ in contexts(batch):
-            one = np.flatnonzero(may_hold(firsts.value, (keys ^ ids) & (FILTER_BITS - 1)))
-            yield items, codes, keys, starts, counts, ids, one, wider(items, spots[one], windows)
-
-    def wider_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for *_, wide in first_contexts(batch):
-            yield from wide
-
-    comparable = share(repeated_codes(texts, wider_codes))
-
     def references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for items, codes, keys, starts, counts, ids, one, (left, right) in first_contexts(batch):
-                one = one[may_hold(comparable.value, _spot(left)) | may_hold(comparable.value, _spot(right))]
+            for items, codes, keys, starts, counts, _, ids, _ in contexts(batch):
+                one = np.flatnonzero(may_hold(firsts.value, (keys ^ ids) & (FILTER_BITS - 1)))
                 sizes = counts[one] + windows.size - 1
                 flat = gather(items, starts[one], sizes).astype(windows.item).view(np.uint8)
                 ends = np.append(0, np.cumsum(sizes * np.dtype(windows.item).itemsize)).astype(np.int32)
