@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # White space as Java's \s defines it: space, tab, line feed, vertical tab, form feed and
 # carriage return. No-break and em spaces are not white space and stay inside tokens.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
-TRAILING_WHITESPACE = r"[ \t\n\x0B\f\r]+$"
+TRAILING_WHITESPACE = r"[ \t\n\x0B\f\r]+\z"
 
 
 def _col(c: str | Column) -> Column:

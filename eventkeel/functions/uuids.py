@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # 100-ns ticks between the UUID epoch (1582-10-15 00:00 UTC) and the Unix epoch.
 GREGORIAN_OFFSET_TICKS = 122192928000000000
 
-TIME_UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+TIME_UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -30,7 +30,6 @@ WRITE = "_write"
 PROP_PARTITION_KEY = "eventkeel.partition_key"
 PROP_CLUSTERING = "eventkeel.clustering"
 PROP_LAST_WRITE = "eventkeel.last_write"
-PROP_WRITES = "eventkeel.writes"
 
 
 @dataclass(frozen=True)
@@ -99,7 +98,6 @@ def create_keyed_table(
         PROP_PARTITION_KEY: ",".join(partition_key),
         PROP_CLUSTERING: ",".join(clustering),
         PROP_LAST_WRITE: "0",
-        PROP_WRITES: "0",
     }
     prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
     table = KeyedTable(namespace, name, tuple(partition_key), tuple(clustering), tuple(names))
@@ -108,7 +106,7 @@ def create_keyed_table(
         f"USING parquet PARTITIONED BY ({WRITE}) TBLPROPERTIES ({prop_sql})"
     )
     table = keyed_table(spark, namespace, name)
-    spark.sql(f"CREATE VIEW IF NOT EXISTS {table.qualified} AS {_view_sql(table, 0)}")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {table.qualified} AS {_view_sql(table)}")
     return table
 
 
@@ -132,10 +130,7 @@ def _set_properties(spark: SparkSession, table: KeyedTable, props: dict[str, str
     spark.sql(f"ALTER TABLE {table.log} SET TBLPROPERTIES ({prop_sql})")
 
 
-def _view_sql(table: KeyedTable, writes: int) -> str:
-    columns = ", ".join(_q(c) for c in table.columns)
-    if writes <= 1:
-        return f"SELECT {columns} FROM {table.log}"
+def _view_sql(table: KeyedTable) -> str:
     keys = ", ".join(_q(c) for c in table.key)
     packed = ", ".join([VERSION, WRITE] + [_q(c) for c in table.values])
     picked = ", ".join(_q(c) if c in table.key else f"_r.{_q(c)} AS {_q(c)}" for c in table.columns)
@@ -145,10 +140,6 @@ def _view_sql(table: KeyedTable, writes: int) -> str:
     )
 
 
-def _refresh_view(spark: SparkSession, table: KeyedTable, writes: int) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {table.qualified} AS {_view_sql(table, writes)}")
-
-
 def micros(column: str | Column) -> Column:
     """A timestamp as epoch microseconds, for use in a version."""
     return F.unix_micros(F.col(column) if isinstance(column, str) else column)
@@ -181,11 +172,12 @@ def upsert(
     version: list[Column] | None = None,
     write_id: int | None = None,
     unique: bool = False,
+    within: Column | None = None,
 ) -> int:
     """Merge ``rows`` into ``table`` by primary key, binding columns by name.
 
     ``version`` orders the writes of one key (bigint expressions, compared left to right);
-    without it, later writes win. ``write_id`` names the write: a stream passes one derived
+    without it, later writes win, and ``within`` orders the rows of this write. ``write_id`` names the write: a stream passes one derived
     from its batch id, so a retried batch replaces itself. ``unique=True`` skips the per-write
     de-duplication when the caller guarantees one row per key. A null key column fails the
     write. Returns the write id.
@@ -195,9 +187,9 @@ def upsert(
         raise ValueError(f"rows lack columns {missing} of {table.qualified}")
     props = _properties(spark, table)
     last = int(props.get(PROP_LAST_WRITE, "0"))
-    writes = int(props.get(PROP_WRITES, "0"))
     write = last + 1 if write_id is None else int(write_id)
-    stamp = F.array(*[v.cast("bigint") for v in version]) if version else F.array(F.lit(write).cast("bigint"))
+    order = version or [F.lit(write), *([] if within is None else [within])]
+    stamp = F.array(*[v.cast("bigint") for v in order])
     prepared = rows.select(
         *[_checked_key(c) if c in table.key else F.col(c) for c in table.columns],
         stamp.alias(VERSION),
@@ -217,12 +209,7 @@ def upsert(
         )
     finally:
         session.catalog.dropTempView(view)
-    before = writes
-    if write > last:
-        writes, last = writes + 1, write
-    _set_properties(spark, table, {PROP_LAST_WRITE: str(last), PROP_WRITES: str(writes)})
-    if (before <= 1) != (writes <= 1):
-        _refresh_view(spark, table, writes)
+    _set_properties(spark, table, {PROP_LAST_WRITE: str(max(last, write))})
     return write
 
 
@@ -253,22 +240,17 @@ def insert_values(spark: SparkSession, table: KeyedTable, values: list[tuple]) -
     """
     schema = spark.table(table.log).select(*table.columns).schema
     frame = spark.createDataFrame([tuple(v) + (i,) for i, v in enumerate(values)], schema.add("_statement", LongType()))
-    return upsert(spark, table, frame, version=[F.col("_statement")])
+    return upsert(spark, table, frame, within=F.col("_statement"))
 
 
 def truncate(spark: SparkSession, table: KeyedTable) -> None:
     """Empty the table (``TRUNCATE TABLE``); later writes keep rising write ids."""
     spark.sql(f"TRUNCATE TABLE {table.log}")
-    _set_properties(spark, table, {PROP_WRITES: "0"})
-    _refresh_view(spark, table, 0)
 
 
 def read_keyed(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """The latest row per primary key, in table column order."""
-    writes = int(_properties(spark, table).get(PROP_WRITES, "0"))
     log = spark.table(table.log)
-    if writes <= 1:
-        return log.select(*table.columns)
     return latest_per_key(log.select(*table.columns, VERSION, WRITE), table.key, [VERSION, WRITE]).select(
         *table.columns
     )

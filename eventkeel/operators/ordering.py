@@ -9,6 +9,9 @@ from a small table of counts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -53,6 +56,8 @@ def position_within_groups(
     offsets = per_task.select(
         "_task", *groups, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     ).checkpoint(eager=True)
-    joined = tagged.join(broadcast_if_small(offsets), on=["_task", *groups], how="inner")
+    offsets = offsets.select("_first", "_offset", *[F.col(c).alias(f"_key_{c}") for c in ("_task", *groups)])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in ("_task", *groups)])
+    joined = tagged.join(broadcast_if_small(offsets), same)
     position = (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).cast("bigint")
     return joined.select(*df.columns, position.alias(name))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventkeel.functions import events as ev
 from eventkeel.functions.text import java_split, words
 from eventkeel.functions.uuids import (
+    TIME_UUID_PATTERN,
     is_time_uuid, md5_uuid, random_uuid, time_uuid, time_uuid_instant, time_uuid_ticks,
 )
 from eventkeel.operators.aggregates import summary_stats
@@ -148,3 +149,14 @@ def test_summary_stats_golden(spark):
     assert row["stdev"] == pytest.approx(2.0, rel=1e-12)
     empty = summary_stats(df.where("t > 100"), "t").first()
     assert (empty["n"], empty["mean"], empty["stdev"], empty["max"], empty["min"]) == (0, None, None, None, None)
+
+
+def test_line_separators_do_not_end_a_line(spark):
+    line = spark.createDataFrame([("a \u2028",)], "line string")
+    assert line.select(java_split("line")).first()[0] == ["a", "\u2028"]
+
+
+def test_time_uuid_pattern_covers_the_whole_text(spark):
+    good = "c7aaba40-15f4-11f1-8000-000000000000"
+    texts = spark.createDataFrame([(good,), (good + "\n",)], "text string")
+    assert [r[0] for r in texts.select(F.col("text").rlike(TIME_UUID_PATTERN)).collect()] == [True, False]

@@ -102,38 +102,32 @@ def test_upsert_by_position_uses_table_order(spark):
     assert rows_of(spark, table) == [("a", 1), ("b", 2)]
 
 
-def store_event(store, location, event_type, staff, minute):
+def seed_events(spark):
+    """Made-up events: one pair of store and type twice, one type in two stores, and one event without a store."""
     import datetime as dt
 
-    return ("chbatey", dt.datetime(2026, 1, 1, 12, minute), f"00000000-0000-4000-8000-{minute:012d}", event_type,
-            store, "US", location, staff, "Awesome Marketer")
-
-
-def seed_events(spark):
-    rows = [
-        store_event("ChrisBatey.com", "WEB", "BUY_MOVIE", "Charlie", 1),
-        store_event("ChrisBatey.com", "WEB", "WATCH_MOVIE", "Charlie", 2),
-        store_event("ChrisBatey.com", "WEB", "LOGOUT", "Ted", 3),
-        store_event("SportsApp", "APP", "LOGIN", "Charlie", 4),
-        store_event("SportsApp", "APP", "WATCH_STREAM", "Charlie", 5),
-        store_event("SportsApp", "APP", "WATCH_MOVIE", "Charlie", 6),
-        store_event("SportsApp", "APP", "WATCH_MOVIE", "Charlie", 7),
-        store_event("SportsApp", "APP", "LOGOUT", "Ted", 8),
-        store_event(None, "APP", "LOGIN", "Ted", 9),
-    ]
+    kinds = [("Lamp Shop", "BUY"), ("Lamp Shop", "BUY"), ("Tea Room", "BUY"), (None, "LOGIN")]
+    rows = [("customer-1", dt.datetime(2026, 1, 1, 12, i), f"00000000-0000-4000-8000-{i:012d}", kind, store, "SHOP", "UK",
+             f"clerk-{i % 2}", "Clerk") for i, (store, kind) in enumerate(kinds)]
     return spark.createDataFrame(rows, wide.WIDE_SCHEMA)
 
 
-def test_store_activity_sql_golden(spark):
+def test_store_activity_counts_events_per_store_and_type(spark):
     namespace, _ = fresh_namespace(spark, "test")
     table, _ = wide.create_event_tables(spark, namespace)
     keyed.upsert(spark, table, seed_events(spark))
     result = wide.run_sql_in_namespace(spark, namespace, wide.STORE_ACTIVITY_SQL).collect()
-    counts = {(r[0], r[1]): r[2] for r in result}
-    assert counts[("SportsApp", "WATCH_MOVIE")] == 2
-    assert counts[("ChrisBatey.com", "LOGOUT")] == 1
-    assert counts[(None, "LOGIN")] == 0
-    assert len(counts) == 8
+    assert {(r[0], r[1]): r[2] for r in result} == {("Lamp Shop", "BUY"): 2, ("Tea Room", "BUY"): 1, (None, "LOGIN"): 0}
+
+
+def test_later_inserts_win_and_reads_never_repeat_a_key(spark):
+    table = kv_table(spark)
+    keyed.insert_values(spark, table, [("a", 1), ("b", 2), ("c", 3)])
+    read = keyed.read_keyed(spark, table)
+    keyed.insert_values(spark, table, [("c", 99)])
+    assert rows_of(spark, table) == [("a", 1), ("b", 2), ("c", 99)]
+    spark.catalog.refreshTable(table.log)
+    assert read.count() == 3
 
 
 def test_rekey_rejects_null_staff_and_merges(spark):
@@ -146,7 +140,7 @@ def test_rekey_rejects_null_staff_and_merges(spark):
     assert result.rejects.count() == 1
     assert result.merged_rows(spark) == 1
     stored = keyed.read_keyed(spark, result.table)
-    assert stored.count() == 9
+    assert stored.count() == 4
     assert keyed.table_keys(spark, result.table)["partition_key"] == ["staff_name"]
 
 
