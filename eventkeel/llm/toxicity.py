@@ -107,7 +107,8 @@ def linear_classifier(present: np.ndarray, chance: np.ndarray, steps: int = 800,
     An error on a toxic text costs more, by the root of how much rarer these are.
     """
     scale = np.append(1 / np.sqrt(present.mean(0) + 1 / len(present)), 1).astype(np.float32)
-    rows = np.column_stack([present, np.ones(len(present))]).astype(np.float32) * scale
+    rows = np.ones((len(present), len(scale)), np.float32)
+    np.multiply(present, scale[:-1], out=rows[:, :-1])
     ray = np.ones(rows.shape[1], np.float32)
     for _ in range(20):  # the largest curvature bounds the step
         ray = rows.T @ (rows @ ray) / len(rows)
@@ -127,24 +128,35 @@ def linear_classifier(present: np.ndarray, chance: np.ndarray, steps: int = 800,
     return weights[:-1], float(weights[-1])
 
 
+def _places(codes: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Places in sorted ``codes`` of those that ``own`` holds."""
+    if not len(codes):
+        return np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
+    return place[codes[place] == own]
+
+
 def fit_model(terms: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
     """Learn from the distinct term codes and the labels of some texts; without both labels all scores are 0."""
     toxic, clean = int((labels == 1).sum()), int((labels == 0).sum())
     if not toxic or not clean:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    flat, row = np.concatenate(terms), np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-    codes, place = np.unique(flat, return_inverse=True)
-    marked = np.bincount(place, labels[row] == 1, len(codes))
-    others = np.bincount(place, labels[row] == 0, len(codes))
+    # Only terms of at least two toxic texts can be chosen, so the others are never counted.
+    codes, marked = np.unique(np.concatenate([t for t, label in zip(terms, labels) if label == 1]), return_counts=True)
+    codes, marked, others = codes[marked >= 2], marked[marked >= 2], np.zeros((marked >= 2).sum(), np.int64)
+    for own, label in zip(terms, labels):
+        if label == 0:
+            others[_places(codes, own)] += 1
     excess = np.log((marked + 0.5) / (toxic + 1)) - np.log((others + 0.5) / (clean + 1))
-    merit = np.where((marked >= 2) & (excess > 1), marked * excess, 0)
+    merit = np.where(excess > 1, marked * excess, 0)
     best = np.argsort(-merit, kind="stable")[:MOST_TERMS]
     best = best[merit[best] > 0]
     column = np.full(len(codes), -1)
     column[best] = np.arange(len(best))
     present = np.zeros((len(terms), len(best)), bool)
-    used = column[place] >= 0
-    present[row[used], column[place[used]]] = True
+    for line, own in zip(present, terms):
+        found = column[_places(codes, own)]
+        line[found[found >= 0]] = True
     chance = label_model(present[:, :MOST_VOTERS], labels)
     weights, bias = linear_classifier(present, chance)
     order = np.argsort(codes[best])
