@@ -76,3 +76,10 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document enter a mix of sources weighted 1, 2, 3 in turn."""
     return mix_sources(read_table(spark, data_dir, "documents"), (1, 2, 3), 3).withColumnRenamed("id", "doc_id")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page, learned from the documents' languages."""
+    from eventkeel.llm.language_id import identify_languages
+
+    return identify_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents")).withColumnRenamed("id", "page_id")
