@@ -256,6 +256,11 @@ def read_keyed(spark: SparkSession, table: KeyedTable) -> DataFrame:
     )
 
 
+def read_distinct(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """All rows of a table whose writes never repeat a key, as a plain scan without merging."""
+    return spark.table(table.log).select(*table.columns)
+
+
 def table_keys(spark: SparkSession, table: KeyedTable) -> dict[str, list[str]]:
     """The key columns recorded for a table."""
     props = _properties(spark, table)

@@ -1,8 +1,7 @@
 """Stream jobs over the stored topic (``event_messages``) and line table (``text_lines``).
 
-The stored tables are replayed as file streams (``stage_stream_files``): a few files, each
-holding whole arrival intervals in arrival order, read one file per micro-batch. Every job
-runs until the replay is exhausted and returns what it stored. Live sources (Kafka, a
+The stored tables are replayed as file streams (``stage_stream_files``) in order of arrival,
+a slice of the table per micro-batch. Every job runs until the replay is exhausted and returns what it stored. Live sources (Kafka, a
 socket) plug into the same stream functions in :mod:`eventkeel.streaming`.
 """
 
@@ -22,8 +21,8 @@ from eventkeel.streaming import events as stream_events
 from eventkeel.streaming import words as stream_words
 from eventkeel.streaming.replay import stage_stream_files
 
-# Files a replayed table is split into; each becomes one micro-batch.
-REPLAY_FILES = 4
+# Micro-batches in which a stored table is replayed; results do not depend on it.
+REPLAY_SLICES = 4
 TIMELINE_CUSTOMER = "velkaro"
 
 MICRO_BATCH_ORACLE_SQL = """
@@ -41,16 +40,14 @@ LINE_SOURCE_ORACLE_SQL = "SELECT value, received_at FROM text_lines"
 
 def _replayed_topic(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     path = f"{folder}/topic"
-    stage_stream_files(load(spark, data_dir, "event_messages").select(*TOPIC_COLUMNS), path, "timestamp",
-                       stream_events.EVENT_INTERVAL_SECONDS, REPLAY_FILES, order=["partition", "offset"])
-    return read_topic_stream(spark, path, max_files_per_trigger=1)
+    messages = load(spark, data_dir, "event_messages").select(*TOPIC_COLUMNS)
+    return read_topic_stream(spark, path, max_files_per_trigger=stage_stream_files(messages, path, "timestamp", REPLAY_SLICES))
 
 
 def _replayed_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     path = f"{folder}/lines"
-    stage_stream_files(load(spark, data_dir, "text_lines").select("value", "received_at"), path, "received_at",
-                       stream_words.LINE_INTERVAL_SECONDS, REPLAY_FILES)
-    return read_line_stream(spark, path, max_files_per_trigger=1)
+    lines = load(spark, data_dir, "text_lines").select("value", "received_at")
+    return read_line_stream(spark, path, max_files_per_trigger=stage_stream_files(lines, path, "received_at", REPLAY_SLICES))
 
 
 def ingest(spark: SparkSession, data_dir: str, outputs: frozenset[str]) -> stream_events.IngestTables:
@@ -88,28 +85,28 @@ def stream_line_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per 10-second arrival batch, processed batch by batch."""
-    tables = ingest(spark, data_dir, frozenset({"batch_stats"}))
-    return keyed.read_keyed(spark, tables["batch_stats"]).select("batch_start", "messages")
+    tables = ingest(spark, data_dir, frozenset({"sizes"}))
+    return stream_events.batch_sizes(spark, tables)
 
 
 def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: its size and how many rows its preview printed (at most ten)."""
-    tables = ingest(spark, data_dir, frozenset({"batch_stats"}))
-    return keyed.read_keyed(spark, tables["batch_stats"]).select(
-        "batch_start", F.col("messages").alias("batch_rows"), "preview_rows"
-    )
+    tables = ingest(spark, data_dir, frozenset({"sizes"}))
+    shown = F.least("messages", F.lit(stream_events.PREVIEW_ROWS)).cast("int")
+    return stream_events.batch_sizes(spark, tables).select(
+        "batch_start", F.col("messages").alias("batch_rows"), shown.alias("preview_rows"))
 
 
 def stream_batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages per batch and ``customer-event_type`` key; nothing carries over."""
-    tables = ingest(spark, data_dir, frozenset({"batch_counts"}))
-    return keyed.read_keyed(spark, tables["batch_counts"])
+    tables = ingest(spark, data_dir, frozenset({"counts"}))
+    return stream_events.event_counts(spark, tables)
 
 
 def stream_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's count from the last batch containing it."""
     tables = ingest(spark, data_dir, frozenset({"counts"}))
-    return keyed.read_keyed(spark, tables["counts"])
+    return stream_events.last_event_counts(spark, tables)
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +123,8 @@ def job_stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_event_timeline(spark: SparkSession, data_dir: str, customer: str = TIMELINE_CUSTOMER) -> DataFrame:
     """One customer's ingested events, oldest embedded time first (then by UUID text)."""
-    tables = ingest(spark, data_dir, frozenset({"events", "groups"}))
-    events = stream_events.read_events_with_static_group(spark, tables).where(F.col("customer_id") == F.lit(customer))
+    tables = ingest(spark, data_dir, frozenset({"events"}))
+    events = keyed.read_keyed(spark, tables["events"]).where(F.col("customer_id") == F.lit(customer))
     ranked = position_within_groups(spark, events, [], [time_uuid_ticks("time"), F.col("time")])
     return ranked.select("position", "time", "event_type", "content")
 
@@ -143,19 +140,19 @@ def stream_running_event_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every streamed line archived under a fresh time UUID."""
     tables = count_words(spark, data_dir, frozenset({"archive"}))
-    return keyed.read_keyed(spark, tables["archive"])
+    return keyed.read_distinct(spark, tables["archive"])
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive, word counts and preview fed from one stream; per-batch figures."""
     tables = count_words(spark, data_dir, stream_words.ALL_OUTPUTS)
-    return keyed.read_keyed(spark, tables["batch_stats"])
+    return stream_words.interval_figures(spark, tables)
 
 
 def job_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's count from the last 5-second batch that contained it."""
     tables = count_words(spark, data_dir, stream_words.ALL_OUTPUTS)
-    return keyed.read_keyed(spark, tables["counts"])
+    return stream_words.last_word_counts(spark, tables)
 
 
 def stream_running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ Per micro-batch (decoded once, then persisted):
 * ``customer_events`` keyed (customer_id; time): accepted events with defaults, versioned
   by arrival ``(timestamp, partition, offset)`` so the last message of a key wins whole.
 * ``customer_groups`` keyed (customer_id): the static ``group`` column, last write wins.
-* ``customer_events_by_type`` keyed (name_and_type): the count from the last arrival
-  interval holding the key; earlier intervals do not add up.
-* ``batch_counts`` keyed (batch_start, name_and_type) and ``batch_stats`` keyed
-  (batch_start): per-interval counts, message totals and preview sizes.
+* ``batch_count_parts`` and ``batch_size_parts``: this micro-batch's share of each arrival
+  interval's events per ``customer-event_type`` and of its messages. ``event_counts``,
+  ``last_event_counts`` and ``batch_sizes`` add them up.
 * ``rejects`` keyed (topic, partition, offset): undecodable messages with their reason.
 """
 
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 
 from eventkeel.functions import events as ev
 from eventkeel.operators import keyed
-from eventkeel.operators.joins import broadcast_if_small
 from eventkeel.operators.keyed import micros
 from eventkeel.operators.partitioning import spread
 from eventkeel.plans.common import preview
+from eventkeel.streaming.intervals import interval_totals, last_totals
 from eventkeel.streaming.runner import arrival_interval, run_batches
 
 # Event streams are cut into batches of 10 seconds of arrival time.
@@ -36,7 +35,7 @@ EVENT_SCHEMA = (
     "event_type string"
 )
 EVENT_COLUMNS = ("customer_id", "time", "staff_id", "store_type", "group", "content", "event_type")
-ALL_OUTPUTS = frozenset({"events", "groups", "counts", "batch_counts", "batch_stats", "rejects"})
+ALL_OUTPUTS = frozenset({"events", "groups", "counts", "sizes", "rejects"})
 
 
 @dataclass
@@ -53,10 +52,10 @@ def create_ingest_tables(spark: SparkSession, namespace: str, outputs: frozenset
     specs = {
         "events": ("customer_events", EVENT_SCHEMA, ["customer_id"], ["time"]),
         "groups": ("customer_groups", "customer_id string, group string", ["customer_id"], []),
-        "counts": ("customer_events_by_type", "name_and_type string, number bigint", ["name_and_type"], []),
-        "batch_counts": ("batch_counts", "batch_start timestamp, name_and_type string, number bigint",
-                         ["batch_start", "name_and_type"], []),
-        "batch_stats": ("batch_stats", "batch_start timestamp, messages bigint, preview_rows int", ["batch_start"], []),
+        "counts": ("batch_count_parts", "batch_start timestamp, name_and_type string, write_id bigint, number bigint",
+                   ["batch_start", "name_and_type", "write_id"], []),
+        "sizes": ("batch_size_parts", "batch_start timestamp, write_id bigint, messages bigint",
+                  ["batch_start", "write_id"], []),
         "rejects": ("rejects", "topic string, partition int, offset bigint, value string, reason string",
                     ["topic", "partition", "offset"], []),
     }
@@ -94,23 +93,14 @@ def ingest_batch(
             keyed.upsert(spark, tables["events"], accepted, version=arrival_version(), write_id=write_id)
         if "groups" in outputs:
             keyed.upsert(spark, tables["groups"], accepted, version=arrival_version(), write_id=write_id)
-        if outputs & {"counts", "batch_counts"}:
-            counts = (
-                accepted.groupBy("batch_start", ev.composite_key("customer_id", "event_type").alias("name_and_type"))
-                .agg(F.count(F.lit(1)).alias("number"))
-            )
-            interval_version = [micros("batch_start")]
-            if "batch_counts" in outputs:
-                keyed.upsert(spark, tables["batch_counts"], counts, version=interval_version, write_id=write_id,
-                             unique=True)
-            if "counts" in outputs:
-                keyed.upsert(spark, tables["counts"], counts, version=interval_version, write_id=write_id)
-        if "batch_stats" in outputs:
-            stats = decoded.groupBy("batch_start").agg(F.count(F.lit(1)).alias("messages")).withColumn(
-                "preview_rows", F.least(F.col("messages"), F.lit(PREVIEW_ROWS)).cast("int")
-            )
-            keyed.upsert(spark, tables["batch_stats"], stats, version=[micros("batch_start")], write_id=write_id,
-                         unique=True)
+        part = F.lit(write_id).cast("bigint").alias("write_id")
+        if "counts" in outputs:
+            key = ev.composite_key("customer_id", "event_type").alias("name_and_type")
+            counts = accepted.groupBy("batch_start", key, part).agg(F.count(F.lit(1)).alias("number"))
+            keyed.upsert(spark, tables["counts"], counts, write_id=write_id, unique=True)
+        if "sizes" in outputs:
+            sizes = decoded.groupBy("batch_start", part).agg(F.count(F.lit(1)).alias("messages"))
+            keyed.upsert(spark, tables["sizes"], sizes, write_id=write_id, unique=True)
         if show_preview:
             preview(accepted.select(*EVENT_COLUMNS), f"events of batch {write_id}", PREVIEW_ROWS)
     finally:
@@ -138,14 +128,29 @@ def ingest_stream(
     return tables
 
 
+def event_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Accepted events per arrival interval and ``customer-event_type``."""
+    return interval_totals(keyed.read_distinct(spark, tables["counts"]), "number", "name_and_type")
+
+
+def last_event_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Each ``customer-event_type``'s count in the last interval holding it; earlier ones do not add up."""
+    return last_totals(keyed.read_distinct(spark, tables["counts"]), "number", "name_and_type")
+
+
+def batch_sizes(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Messages per arrival interval, rejected ones included."""
+    return interval_totals(keyed.read_distinct(spark, tables["sizes"]), "messages")
+
+
 def read_events_with_static_group(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The customer event table as its readers see it: each row shows its customer's static group.
 
-    The group table has one row per customer; it is broadcast when small, otherwise joined
-    by a shuffle in which adaptive execution splits the hot customer's partition.
+    The group table has one row per customer. Spark broadcasts it if its size allows, and
+    otherwise splits a hot customer's partition of the shuffle.
     """
     events = keyed.read_keyed(spark, tables["events"]).drop("group")
-    groups = broadcast_if_small(keyed.read_keyed(spark, tables["groups"]))
+    groups = keyed.read_keyed(spark, tables["groups"])
     return events.join(groups, "customer_id", "left").select(*EVENT_COLUMNS)
 
 

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventkeel.streaming.runner import arrival_interval
 
+def stage_stream_files(rows: DataFrame, path: str, arrival: str, slices: int) -> int:
+    """Write ``rows`` as files that a file stream replays in order of arrival.
 
-def stage_stream_files(
-    rows: DataFrame, path: str, arrival: str, interval_seconds: int, files: int, order: list[str] | None = None
-) -> None:
-    """Write ``rows`` as about ``files`` Parquet files that a file stream replays.
-
-    Range-partitioning on the arrival interval keeps every interval inside one file, so a
-    micro-batch reading whole files always sees whole intervals; rows inside a file are in
-    arrival order. One write, no driver-side data.
+    The rows are cut into ``slices`` of about equal size by arrival time and written one slice
+    after another, each by as many tasks as the scan has, so later arrivals are in newer files.
+    Returns the number of files that make up about one slice.
     """
-    interval = arrival_interval(arrival, interval_seconds)
-    keys = [F.col(arrival)] + [F.col(c) for c in (order or [])]
-    staged = rows.withColumn("_interval", interval).repartitionByRange(files, "_interval")
-    staged.sortWithinPartitions("_interval", *keys).drop("_interval").write.mode("append").parquet(path)
+    time = F.unix_micros(arrival)
+    cuts = rows.agg(F.percentile_approx(time, [i / slices for i in range(1, slices)])).first()[0] or []
+    place = sum((F.coalesce((time > cut).cast("int"), F.lit(0)) for cut in cuts), F.lit(0))
+    for i in range(len(cuts) + 1):
+        rows.where(place == i).write.mode("append").parquet(path)
+    return -(-len(rows.sparkSession.read.schema(rows.schema).parquet(path).inputFiles()) // slices) or 1

@@ -3,9 +3,8 @@
 Per micro-batch (lines read once, then persisted):
 
 * ``network_word_count_raw`` keyed (time): every line under a fresh version-1 time UUID.
-* ``network_word_count`` keyed (word): the count from the last arrival interval holding
-  the word; counts of earlier intervals do not add up.
-* ``batch_stats`` keyed (batch_start): lines archived, distinct words and preview size.
+* ``word_count_parts`` and ``line_count_parts``: this micro-batch's share of each arrival
+  interval's word counts and lines. ``last_word_counts`` and ``interval_figures`` add them up.
 """
 
 from __future__ import annotations
@@ -18,15 +17,15 @@ from pyspark.sql import functions as F
 from eventkeel.functions.text import words
 from eventkeel.functions.uuids import row_time_uuid
 from eventkeel.operators import keyed
-from eventkeel.operators.keyed import micros
 from eventkeel.operators.partitioning import spread
 from eventkeel.plans.common import preview
+from eventkeel.streaming.intervals import interval_totals, last_totals
 from eventkeel.streaming.runner import arrival_interval, run_batches
 
 # Line streams are cut into batches of 5 seconds of arrival time.
 LINE_INTERVAL_SECONDS = 5
 PREVIEW_ROWS = 10
-ALL_OUTPUTS = frozenset({"archive", "counts", "batch_stats"})
+ALL_OUTPUTS = frozenset({"archive", "counts", "lines"})
 
 
 @dataclass
@@ -41,9 +40,10 @@ class WordTables:
 def create_word_tables(spark: SparkSession, namespace: str, outputs: frozenset[str] = ALL_OUTPUTS) -> WordTables:
     specs = {
         "archive": ("network_word_count_raw", "time string, raw string", ["time"]),
-        "counts": ("network_word_count", "word string, number bigint", ["word"]),
-        "batch_stats": ("batch_stats", "batch_start timestamp, lines_archived bigint, distinct_words bigint, "
-                                       "preview_rows int", ["batch_start"]),
+        "counts": ("word_count_parts", "batch_start timestamp, word string, write_id bigint, number bigint",
+                   ["batch_start", "word", "write_id"]),
+        "lines": ("line_count_parts", "batch_start timestamp, write_id bigint, lines_archived bigint",
+                  ["batch_start", "write_id"]),
     }
     tables = WordTables(namespace)
     for output in outputs:
@@ -69,26 +69,16 @@ def word_batch(
                 row_time_uuid(F.current_timestamp(), F.lit(write_id)).alias("time"), F.col("value").alias("raw")
             )
             keyed.upsert(spark, tables["archive"], archived, write_id=write_id, unique=True)
-        if outputs & {"counts", "batch_stats"} or show_preview:
-            counts = (
-                lines.select("batch_start", F.explode(words("value")).alias("word"))
-                .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("number"))
-                .persist()
-            )
+        part = F.lit(write_id).cast("bigint").alias("write_id")
+        if "lines" in outputs:
+            sizes = lines.groupBy("batch_start", part).agg(F.count(F.lit(1)).alias("lines_archived"))
+            keyed.upsert(spark, tables["lines"], sizes, write_id=write_id, unique=True)
+        if "counts" in outputs or show_preview:
+            split = lines.select("batch_start", F.explode(words("value")).alias("word"))
+            counts = split.groupBy("batch_start", "word", part).agg(F.count(F.lit(1)).alias("number")).persist()
             try:
                 if "counts" in outputs:
-                    keyed.upsert(spark, tables["counts"], counts, version=[micros("batch_start")], write_id=write_id)
-                if "batch_stats" in outputs:
-                    distinct = counts.groupBy("batch_start").agg(F.count(F.lit(1)).alias("distinct_words"))
-                    stats = (
-                        lines.groupBy("batch_start").agg(F.count(F.lit(1)).alias("lines_archived"))
-                        .join(distinct, "batch_start", "left")
-                        .select("batch_start", "lines_archived",
-                                F.coalesce("distinct_words", F.lit(0)).alias("distinct_words"))
-                        .withColumn("preview_rows", F.least("distinct_words", F.lit(PREVIEW_ROWS)).cast("int"))
-                    )
-                    keyed.upsert(spark, tables["batch_stats"], stats, version=[micros("batch_start")],
-                                 write_id=write_id, unique=True)
+                    keyed.upsert(spark, tables["counts"], counts, write_id=write_id, unique=True)
                 if show_preview:
                     preview(counts.select("word", "number"), f"word counts of batch {write_id}", PREVIEW_ROWS)
             finally:
@@ -97,6 +87,22 @@ def word_batch(
         lines.unpersist()
 
 
+def last_word_counts(spark: SparkSession, tables: WordTables) -> DataFrame:
+    """Each word's count in the last interval holding it; earlier ones do not add up."""
+    return last_totals(keyed.read_distinct(spark, tables["counts"]), "number", "word")
+
+
+def interval_figures(spark: SparkSession, tables: WordTables) -> DataFrame:
+    """Per arrival interval: lines archived, distinct words and preview size."""
+    words_seen = interval_totals(keyed.read_distinct(spark, tables["counts"]), "number", "word")
+    distinct = words_seen.groupBy("batch_start").agg(F.count(F.lit(1)).alias("distinct_words"))
+    lines = interval_totals(keyed.read_distinct(spark, tables["lines"]), "lines_archived")
+    found = F.coalesce("distinct_words", F.lit(0))
+    return lines.join(distinct, "batch_start", "left").select(
+        "batch_start", "lines_archived", found.alias("distinct_words"),
+        F.least(found, F.lit(PREVIEW_ROWS)).cast("int").alias("preview_rows"))
+
+
 def word_count_stream(
     spark: SparkSession,
     lines: DataFrame,

@@ -15,6 +15,7 @@ from eventkeel.sources.lines import read_line_stream
 from eventkeel.sources.topic import TOPIC_COLUMNS, TOPIC_SCHEMA, read_topic_stream
 from eventkeel.streaming import events as stream_events
 from eventkeel.streaming import words as stream_words
+from eventkeel.streaming.replay import stage_stream_files
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -33,15 +34,38 @@ def test_word_counts_keep_last_batch_and_survive_restart(spark):
     write_lines(spark, source, ["a c", "a c"], seconds=10)
     tables = stream_words.word_count_stream(spark, read_line_stream(spark, source, 1), namespace, checkpoint,
                                             show_preview=False)
-    counts = {r["word"]: r["number"] for r in keyed.read_keyed(spark, tables["counts"]).collect()}
+    counts = {r["word"]: r["number"] for r in stream_words.last_word_counts(spark, tables).collect()}
     assert counts == {"a": 2, "b": 1, "c": 2}
     archive = keyed.read_keyed(spark, tables["archive"]).collect()
     assert sorted(r["raw"] for r in archive) == ["", "a a b", "a c", "a c"]
     assert all(uuid.UUID(r["time"]).version == 1 for r in archive) and len({r["time"] for r in archive}) == 4
-    stats = sorted(tuple(r)[1:] for r in keyed.read_keyed(spark, tables["batch_stats"]).collect())
+    stats = sorted(tuple(r)[1:] for r in stream_words.interval_figures(spark, tables).collect())
     assert stats == [(2, 2, 2), (2, 2, 2)]
 
 
+def test_an_interval_split_over_micro_batches_is_counted_whole(spark):
+    namespace, folder = fresh_namespace(spark, "test")
+    source = f"{folder}/lines"
+    write_lines(spark, source, ["a a b"], seconds=0)
+    write_lines(spark, source, ["a c a"], seconds=1)
+    tables = stream_words.word_count_stream(spark, read_line_stream(spark, source, 1), namespace, f"{folder}/checkpoint",
+                                            show_preview=False)
+    assert {tuple(r) for r in stream_words.last_word_counts(spark, tables).collect()} == {("a", 4), ("b", 1), ("c", 1)}
+    assert [tuple(r)[1:] for r in stream_words.interval_figures(spark, tables).collect()] == [(2, 3, 3)]
+
+
+def test_replayed_files_arrive_in_time_order(spark):
+    _, folder = fresh_namespace(spark, "test")
+    rows = spark.range(1000).selectExpr("id", "timestamp_seconds((id * 7919) % 1000) AS at").repartition(3)
+    files = stage_stream_files(rows.unionByName(spark.sql("SELECT -1L AS id, CAST(NULL AS TIMESTAMP) AS at")), f"{folder}/rows", "at", 4)
+    staged = spark.read.parquet(f"{folder}/rows").groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("id").alias("n")).where("n > 0").collect()
+    assert sum(r["n"] for r in staged) == 1001 and files >= 3
+    for a in staged:
+        for b in staged:
+            assert a["file_modification_time"] >= b["file_modification_time"] or a["first"] is None or a["first"] <= b["last"]
+
+
 def test_running_word_totals_carry_over_restarts(spark):
     namespace, folder = fresh_namespace(spark, "test")
     source, checkpoint = f"{folder}/lines", f"{folder}/checkpoint"
@@ -76,15 +100,15 @@ def test_event_ingest_counts_and_static_group(spark):
     publish(spark, topic, [event("joe", "BUY", group="VIP"), "{bad"], seconds=20, first_offset=4)
     tables = stream_events.ingest_stream(spark, read_topic_stream(spark, topic, max_files_per_trigger=1), namespace,
                                          checkpoint, show_preview=False)
-    counts = {r["name_and_type"]: r["number"] for r in keyed.read_keyed(spark, tables["counts"]).collect()}
+    counts = {r["name_and_type"]: r["number"] for r in stream_events.last_event_counts(spark, tables).collect()}
     assert counts == {"joe-BUY": 1, "joe-SELL": 1, "chris-BUY": 1}
     events = stream_events.read_events_with_static_group(spark, tables).collect()
     assert len(events) == 5
     assert {r["group"] for r in events if r["customer_id"] == "joe"} == {"VIP"}
     rejects = keyed.read_keyed(spark, tables["rejects"]).collect()
     assert [(r["value"], r["reason"]) for r in rejects] == [("{bad", "malformed")]
-    batches = sorted((r["messages"], r["preview_rows"]) for r in keyed.read_keyed(spark, tables["batch_stats"]).collect())
-    assert batches == [(2, 2), (4, 4)]
+    batches = sorted(r["messages"] for r in stream_events.batch_sizes(spark, tables).collect())
+    assert batches == [2, 4]
     again = stream_events.ingest_stream(spark, read_topic_stream(spark, topic, max_files_per_trigger=1), namespace,
                                         checkpoint, show_preview=False)
     assert keyed.read_keyed(spark, again["events"]).count() == 5
