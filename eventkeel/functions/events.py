@@ -1,6 +1,6 @@
 """Customer events carried as JSON message values: decode, validate, default, key and encode.
 
-Decoding parses each value once into Spark's VARIANT type, which keeps JSON types, so a
+Decoding parses the event's fields into Spark's VARIANT type, which keeps JSON types, so a
 missing key, an explicit ``null`` and a wrongly typed value can be told apart without a
 Python UDF. A message that cannot become an event is not dropped silently: it gets a
 ``reject_reason`` and goes to a quarantine output.
@@ -21,6 +21,11 @@ REQUIRED_FIELDS = ("staff_id", "store_type", "group", "content")
 # The event type an event gets when it names none.
 DEFAULT_EVENT_TYPE = "BUY"
 
+# How a message is parsed: strict JSON, each field with its own type, and the text itself if it is broken.
+_BROKEN = "_broken"
+_FIELD_TYPES = ", ".join(f"`{name}` variant" for name in EVENT_FIELDS) + f", {_BROKEN} string"
+_JSON_RULES = {"columnNameOfCorruptRecord": _BROKEN, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Reject reasons, in the order they are tested.
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
@@ -37,16 +42,27 @@ def _true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def _is_one_object(text: Column) -> Column:
+    """Whether a text that begins with a JSON object holds nothing after it.
+
+    As the only item of an array it must make the array's length 1, and 2 before another item. A
+    text that closes the array itself has the same length in both.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return _true(text.startswith("{") & (alone == 1) & (followed == 2))
+
+
 def _decode_document(doc: Column) -> Column:
     """The event fields and reject reason of one parsed document, as a struct."""
 
     def kind(name: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get(doc, f"$.{name}", "variant"))
+        return F.schema_of_variant(doc["fields"][name])
 
     def text(name: str) -> Column:
-        return F.try_variant_get(doc, f"$.{name}", "string")
+        return F.try_variant_get(doc["fields"][name], "$", "string")
 
-    is_object = _true(F.substring(F.schema_of_variant(doc), 1, 6) == "OBJECT")
+    is_object = doc["whole"] & doc["fields"][_BROKEN].isNull()
     has_customer = _true(kind("customer_id") == "STRING")
     has_required = F.lit(True)
     for name in REQUIRED_FIELDS:
@@ -68,16 +84,20 @@ def decode_events(messages: DataFrame, value: str = "value") -> DataFrame:
     A message is accepted when its value, without surrounding white space, is a JSON object
     whose ``customer_id`` is a string and whose ``staff_id``, ``store_type``, ``group`` and
     ``content`` are present as strings or nulls; a ``time`` that is present and not null
-    must be version-1 UUID text. Unknown keys are ignored. Reasons, first that applies:
-    ``malformed`` (empty, not JSON, not an object), ``missing_field``, ``bad_time``.
+    must be version-1 UUID text. Unknown keys are ignored, and of a repeated key the last value
+    counts. Reasons, first that applies:
+    ``malformed`` (empty, not JSON, not one object alone), ``missing_field``, ``bad_time``.
     Fields are returned as given: ``time`` lower-cased, absent fields null, no defaults.
 
     The parsed document is bound once through a lambda (``transform`` over a one-element
     array), so every field reads the same parse, even where the optimizer copies the
     expression into a filter, whose generated code does not share common subexpressions.
     """
-    doc = F.try_parse_json(strip_whitespace(_col(value)))
-    event = F.transform(F.array(doc), _decode_document)[0]
+    def parse(text: Column) -> Column:
+        return F.struct(F.from_json(text, _FIELD_TYPES, _JSON_RULES).alias("fields"), _is_one_object(text).alias("whole"))
+
+    doc = F.transform(F.array(strip_whitespace(_col(value))), parse)
+    event = F.transform(doc, _decode_document)[0]
     decoded = messages.select("*", event.alias("_event"))
     return decoded.select(*[F.col(c) for c in messages.columns], "_event.*")
 

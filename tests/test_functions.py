@@ -160,3 +160,32 @@ def test_time_uuid_pattern_covers_the_whole_text(spark):
     good = "c7aaba40-15f4-11f1-8000-000000000000"
     texts = spark.createDataFrame([(good,), (good + "\n",)], "text string")
     assert [r[0] for r in texts.select(F.col("text").rlike(TIME_UUID_PATTERN)).collect()] == [True, False]
+
+
+def test_text_after_the_object_is_malformed_and_repeated_keys_are_not(spark):
+    """Made-up messages around one valid event."""
+    good = '{"customer_id": "c", "staff_id": null, "store_type": "WEB", "group": "g", "content": "x"'
+    cases = {
+        good + "}": None,
+        " \n" + good + "}\t": None,
+        good + ', "other": 1, "other": {"a": [2]}}': None,
+        good + ', "content": "y"}': None,
+        good + ', "other": "}{]["}': None,
+        good + "} " + good + "}": "malformed",
+        good + "}," + good + "}": "malformed",
+        good + "}]": "malformed",
+        good + "}] {}": "malformed",
+        good + "},0] {}": "malformed",
+        good + "} x": "malformed",
+        "[" + good + "}]": "malformed",
+        good + ", 'other': 1}": "malformed",
+        good + ', "other": NaN}': "malformed",
+        good + ', "other": }': "malformed",
+        good: "malformed",
+        "{}": "missing_field",
+        "null": "malformed",
+    }
+    frame = spark.createDataFrame([(value,) for value in cases], "value string")
+    got = {r["value"]: (r["reject_reason"], r["content"]) for r in ev.decode_events(frame).collect()}
+    assert {value: reason for value, (reason, _) in got.items()} == cases
+    assert got[good + ', "content": "y"}'][1] == "y"
