@@ -1,33 +1,20 @@
-"""Joins with a size-checked broadcast of small sides."""
+"""Joins of events to their store and staff tables; Spark broadcasts a side whose size allows it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows (``limit`` stops the scan early). A larger
-    side is left to the planner, which sort-merge joins it with adaptive skew splitting.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def join_denormalize(events: DataFrame, store: DataFrame, staff: DataFrame) -> DataFrame:
     """Inner-join each relational event to its store and staff member into one wide row.
 
     Joins are exact and case-sensitive: ``store = store_name`` and ``staff = name``. An
-    event with a null or unmatched store or staff member drops out. Dimensions are
-    broadcast when small, so the skewed store column never drives a shuffle.
+    event with a null or unmatched store or staff member drops out. Dimensions
+    that fit ``spark.sql.autoBroadcastJoinThreshold`` are broadcast; larger ones are shuffled,
+    with hot stores split at run time.
     """
-    stores = broadcast_if_small(store.select("store_name", "location", "store_type"))
-    people = broadcast_if_small(staff.select("name", "job_title"))
+    stores = store.select("store_name", "location", "store_type")
+    people = staff.select("name", "job_title")
     joined = events.join(stores, events["store"] == stores["store_name"], "inner").join(
         people, events["staff"] == people["name"], "inner"
     )
@@ -43,8 +30,8 @@ UNMATCHED_REASONS = ("null_customer", "null_time", "null_store", "unknown_store"
 
 def unmatched_rows(events: DataFrame, store: DataFrame, staff: DataFrame) -> DataFrame:
     """The events the migration leaves out, each with the first reason that applies."""
-    stores = broadcast_if_small(store.select(F.col("store_name").alias("_store"), F.lit(True).alias("_has_store")))
-    people = broadcast_if_small(staff.select(F.col("name").alias("_staff"), F.lit(True).alias("_has_staff")))
+    stores = store.select(F.col("store_name").alias("_store"), F.lit(True).alias("_has_store"))
+    people = staff.select(F.col("name").alias("_staff"), F.lit(True).alias("_has_staff"))
     flagged = events.join(stores, events["store"] == stores["_store"], "left").join(
         people, events["staff"] == people["_staff"], "left"
     )

@@ -18,6 +18,8 @@ holding a single write needs no aggregation and is read as a plain scan.
 
 from __future__ import annotations
 
+import random
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -165,6 +167,11 @@ def latest_per_key(rows: DataFrame, key: list[str] | tuple[str, ...], order: lis
     return rows.groupBy(*key).agg(packed).select(*picked)
 
 
+def new_write_id(last: int) -> int:
+    """An id above ``last`` that rises with time and that jobs writing at once do not share."""
+    return max(last, time.time_ns()) + random.randint(1, 1_000_000)
+
+
 def upsert(
     spark: SparkSession,
     table: KeyedTable,
@@ -187,7 +194,7 @@ def upsert(
         raise ValueError(f"rows lack columns {missing} of {table.qualified}")
     props = _properties(spark, table)
     last = int(props.get(PROP_LAST_WRITE, "0"))
-    write = last + 1 if write_id is None else int(write_id)
+    write = new_write_id(last) if write_id is None else int(write_id)
     order = version or [F.lit(write), *([] if within is None else [within])]
     stamp = F.array(*[v.cast("bigint") for v in order])
     prepared = rows.select(

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from eventkeel.operators.joins import broadcast_if_small
 from eventkeel.session import shared_dir
 
 
@@ -58,6 +57,6 @@ def position_within_groups(
     ).checkpoint(eager=True)
     offsets = offsets.select("_first", "_offset", *[F.col(c).alias(f"_key_{c}") for c in ("_task", *groups)])
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in ("_task", *groups)])
-    joined = tagged.join(broadcast_if_small(offsets), same)
+    joined = tagged.join(offsets, same)
     position = (F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)).cast("bigint")
     return joined.select(*df.columns, position.alias(name))

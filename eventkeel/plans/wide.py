@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,20 +91,19 @@ def table_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class RekeyResult:
+    """The staff-keyed table, the table of rejected rows, and how many rows were rejected or merged."""
+
     table: keyed.KeyedTable
     rejects: DataFrame
-    input_rows: DataFrame
-
-    def merged_rows(self, spark: SparkSession) -> int:
-        """Input rows that merged with another on the new key."""
-        return self.input_rows.count() - keyed.read_keyed(spark, self.table).count()
+    rejected_rows: int
+    merged_rows: int
 
 
 def rekey(spark: SparkSession, events: DataFrame, namespace: str) -> RekeyResult:
     """Copy customer-keyed events into ``customer_events_by_staff`` keyed (staff_name; time, id).
 
     The target is created if absent and emptied first. A row with a null staff member cannot
-    be keyed, so it is returned as a reject rather than written. Rows sharing the new key
+    be keyed, so it goes to the table ``customer_events_without_staff``. Rows sharing the new key
     merge into one of them, whole; key times are cut to milliseconds before comparing.
     """
     _, by_staff = create_event_tables(spark, namespace)
@@ -111,7 +111,11 @@ def rekey(spark: SparkSession, events: DataFrame, namespace: str) -> RekeyResult
     rows = events.select(*WIDE_COLUMNS).withColumn("time", F.date_trunc("millisecond", "time").cast("timestamp"))
     keyable = filters.filter_is_null(rows, "staff_name", keep_null=False)
     keyed.upsert(spark, by_staff, keyable)
-    return RekeyResult(by_staff, filters.filter_is_null(rows, "staff_name"), keyable)
+    rejects = f"`{namespace}`.customer_events_without_staff"
+    filters.filter_is_null(rows, "staff_name").write.mode("overwrite").saveAsTable(rejects)
+    found = rows.agg(F.count("staff_name").alias("keyable"), F.count_if(F.col("staff_name").isNull()).alias("rejected")).first()
+    merged = found["keyable"] - keyed.read_distinct(spark, by_staff).count()
+    return RekeyResult(by_staff, spark.table(rejects), found["rejected"], merged)
 
 
 REKEY_COLUMNS = ("staff_name", "time", "id", "customer_id", "event_type", "store_name", "store_type",
@@ -119,11 +123,10 @@ REKEY_COLUMNS = ("staff_name", "time", "id", "customer_id", "event_type", "store
 
 
 def job_rekey_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-key the wide table by staff member; log rejects and merges; return the target table."""
+    """Re-key the wide table by staff member; print how many rows were rejected or merged."""
     namespace, _ = fresh_namespace(spark, "test")
     result = rekey(spark, wide_events(spark, data_dir), namespace)
-    log.info("rekey: %d rejects (null staff_name), %d rows merged on the new key",
-             result.rejects.count(), result.merged_rows(spark))
+    print(f"{result.rejected_rows} rows without staff, {result.merged_rows} rows merged on the new key", file=sys.stderr)
     return keyed.read_keyed(spark, result.table).select(*REKEY_COLUMNS)
 
 

@@ -28,7 +28,7 @@ def stream_write_base(spark: SparkSession, checkpoint: str) -> int:
     try:
         return int(spark.read.json(path).first()["base"])
     except AnalysisException:
-        base = time.time_ns() // 1000
+        base = time.time_ns()
         spark.createDataFrame([(base,)], "base bigint").coalesce(1).write.mode("errorifexists").json(path)
         return base
 

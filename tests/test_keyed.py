@@ -137,8 +137,8 @@ def test_rekey_rejects_null_staff_and_merges(spark):
     duplicate = first.withColumn("customer_id", F.lit("someone-else"))
     no_staff = first.withColumn("staff_name", F.lit(None).cast("string")).withColumn("id", F.lit("x"))
     result = wide.rekey(spark, events.unionByName(duplicate).unionByName(no_staff), namespace)
-    assert result.rejects.count() == 1
-    assert result.merged_rows(spark) == 1
+    assert result.rejects.count() == result.rejected_rows == 1
+    assert result.merged_rows == 1
     stored = keyed.read_keyed(spark, result.table)
     assert stored.count() == 4
     assert keyed.table_keys(spark, result.table)["partition_key"] == ["staff_name"]
