@@ -109,6 +109,12 @@ def stream_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_events.last_event_counts(spark, tables)
 
 
+def stream_rejects_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per arrival batch and reason, to watch the ingest's data quality over time."""
+    tables = ingest(spark, data_dir, frozenset({"reject_counts"}))
+    return stream_events.reject_counts(spark, tables)
+
+
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded events upserted batch by batch by (customer_id, time); last arrival wins whole."""
     tables = ingest(spark, data_dir, frozenset({"events"}))
@@ -170,6 +176,8 @@ EVENT_BATCH_COUNTS_ORACLE_SQL = f"""WITH {DECODED_CTE}
 SELECT {_EVENT_BATCH} AS batch_start, customer_id || '-' || coalesce(event_type, 'BUY') AS name_and_type,
        count(*) AS number
 FROM accepted GROUP BY 1, 2"""
+BATCH_REJECTS_ORACLE_SQL = f"""WITH {DECODED_CTE}
+SELECT {_EVENT_BATCH} AS batch_start, reason, count(*) AS rejects FROM decoded WHERE reason IS NOT NULL GROUP BY 1, 2"""
 LAST_BATCH_COUNTS_ORACLE_SQL = f"""
 SELECT name_and_type, number FROM (
   SELECT *, row_number() OVER (PARTITION BY name_and_type ORDER BY batch_start DESC) AS rn

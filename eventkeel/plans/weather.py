@@ -17,6 +17,7 @@ STATS_SQL = "count(temperature) AS n, avg(temperature) AS mean, stddev_pop(tempe
 SUMMARY_ORACLE_SQL = f"SELECT {STATS_SQL} FROM raw_weather_data"
 BY_STATION_ORACLE_SQL = f"SELECT wsid, {STATS_SQL} FROM raw_weather_data GROUP BY wsid"
 MONTHLY_ORACLE_SQL = f"SELECT wsid, year, month, {STATS_SQL} FROM raw_weather_data GROUP BY wsid, year, month"
+DAILY_ORACLE_SQL = f"SELECT wsid, year, month, day, {STATS_SQL} FROM raw_weather_data GROUP BY wsid, year, month, day"
 TYPED_ORACLE_SQL = "SELECT CAST(temperature AS DOUBLE) AS temperature FROM raw_weather_data"
 BUSIEST_STATION_SQL = "(SELECT wsid FROM raw_weather_data GROUP BY wsid ORDER BY count(*) DESC, wsid LIMIT 1)"
 STATION_ROWS_ORACLE_SQL = f"SELECT * FROM raw_weather_data WHERE wsid = {BUSIEST_STATION_SQL}"
@@ -86,6 +87,11 @@ def station_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.summary_stats(weather(spark, data_dir), "temperature", ["wsid", "year", "month"])
 
 
+def station_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature statistics per station and calendar day."""
+    return aggregates.summary_stats(weather(spark, data_dir), "temperature", ["wsid", "year", "month", "day"])
+
+
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile per station (values present in the data)."""
     return aggregates.approx_quantiles(weather(spark, data_dir), "temperature", ["wsid"], {"p50": 0.5, "p95": 0.95})

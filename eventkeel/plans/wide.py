@@ -29,11 +29,12 @@ REKEY_ORACLE_SQL = """
 SELECT staff_name, time, id, customer_id, event_type, store_name, store_type, store_location, staff_title
 FROM (SELECT *, row_number() OVER (
           PARTITION BY staff_name, time, id
-          ORDER BY customer_id DESC NULLS LAST, event_type DESC NULLS LAST, store_name DESC NULLS LAST,
-                   store_type DESC NULLS LAST, store_location DESC NULLS LAST, staff_title DESC NULLS LAST) AS rn
+          ORDER BY customer_id NULLS FIRST, event_type NULLS FIRST, store_name NULLS FIRST,
+                   store_type NULLS FIRST, store_location NULLS FIRST, staff_title NULLS FIRST) AS rn
       FROM events_by_customer WHERE staff_name IS NOT NULL)
 WHERE rn = 1
 """
+STAFF_ACTIVITY_ORACLE_SQL = f"SELECT staff_name, store_name, count(*) AS events FROM ({REKEY_ORACLE_SQL}) GROUP BY ALL"
 CLUSTERING_ORDER_ORACLE_SQL = """
 SELECT staff_name,
        row_number() OVER (PARTITION BY staff_name ORDER BY time, lower(id), id) AS position,
@@ -104,13 +105,14 @@ def rekey(spark: SparkSession, events: DataFrame, namespace: str) -> RekeyResult
 
     The target is created if absent and emptied first. A row with a null staff member cannot
     be keyed, so it goes to the table ``customer_events_without_staff``. Rows sharing the new key
-    merge into one of them, whole; key times are cut to milliseconds before comparing.
+    merge into the one with the smallest customer, whole; key times are cut to milliseconds before comparing.
     """
     _, by_staff = create_event_tables(spark, namespace)
     keyed.truncate(spark, by_staff)
     rows = events.select(*WIDE_COLUMNS).withColumn("time", F.date_trunc("millisecond", "time").cast("timestamp"))
     keyable = filters.filter_is_null(rows, "staff_name", keep_null=False)
-    keyed.upsert(spark, by_staff, keyable)
+    first = F.min(F.struct(*[c for c in REKEY_COLUMNS if c not in by_staff.key])).alias("first")
+    keyed.upsert(spark, by_staff, keyable.groupBy(*by_staff.key).agg(first).select(*by_staff.key, "first.*"), unique=True)
     rejects = f"`{namespace}`.customer_events_without_staff"
     filters.filter_is_null(rows, "staff_name").write.mode("overwrite").saveAsTable(rejects)
     found = rows.agg(F.count("staff_name").alias("keyable"), F.count_if(F.col("staff_name").isNull()).alias("rejected")).first()
@@ -130,6 +132,14 @@ def job_rekey_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.read_keyed(spark, result.table).select(*REKEY_COLUMNS)
 
 
+def staff_activity_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per staff member and store, read from the staff-keyed table; a null store is a group of its own."""
+    namespace, _ = fresh_namespace(spark, "test")
+    by_staff = rekey(spark, wide_events(spark, data_dir), namespace).table
+    stored = keyed.read_distinct(spark, by_staff)
+    return stored.groupBy("staff_name", "store_name").agg(F.count(F.lit(1)).alias("events"))
+
+
 def clustering_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staff member's stored rows in clustering order: position by time, then id."""
     rows = filters.filter_is_null(wide_events(spark, data_dir), "staff_name", keep_null=False)

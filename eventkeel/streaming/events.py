@@ -5,9 +5,9 @@ Per micro-batch (decoded once, then persisted):
 * ``customer_events`` keyed (customer_id; time): accepted events with defaults, versioned
   by arrival ``(timestamp, partition, offset)`` so the last message of a key wins whole.
 * ``customer_groups`` keyed (customer_id): the static ``group`` column, last write wins.
-* ``batch_count_parts`` and ``batch_size_parts``: this micro-batch's share of each arrival
-  interval's events per ``customer-event_type`` and of its messages. ``event_counts``,
-  ``last_event_counts`` and ``batch_sizes`` add them up.
+* ``batch_count_parts``, ``batch_size_parts`` and ``reject_count_parts``: this micro-batch's share of each arrival
+  interval's events per ``customer-event_type``, of its messages and of its rejects per reason.
+  ``event_counts``, ``last_event_counts``, ``batch_sizes`` and ``reject_counts`` add them up.
 * ``rejects`` keyed (topic, partition, offset): undecodable messages with their reason.
 """
 
@@ -35,7 +35,7 @@ EVENT_SCHEMA = (
     "event_type string"
 )
 EVENT_COLUMNS = ("customer_id", "time", "staff_id", "store_type", "group", "content", "event_type")
-ALL_OUTPUTS = frozenset({"events", "groups", "counts", "sizes", "rejects"})
+ALL_OUTPUTS = frozenset({"events", "groups", "counts", "sizes", "rejects", "reject_counts"})
 
 
 @dataclass
@@ -56,6 +56,8 @@ def create_ingest_tables(spark: SparkSession, namespace: str, outputs: frozenset
                    ["batch_start", "name_and_type", "write_id"], []),
         "sizes": ("batch_size_parts", "batch_start timestamp, write_id bigint, messages bigint",
                   ["batch_start", "write_id"], []),
+        "reject_counts": ("reject_count_parts", "batch_start timestamp, reason string, write_id bigint, rejects bigint",
+                          ["batch_start", "reason", "write_id"], []),
         "rejects": ("rejects", "topic string, partition int, offset bigint, value string, reason string",
                     ["topic", "partition", "offset"], []),
     }
@@ -98,6 +100,11 @@ def ingest_batch(
             key = ev.composite_key("customer_id", "event_type").alias("name_and_type")
             counts = accepted.groupBy("batch_start", key, part).agg(F.count(F.lit(1)).alias("number"))
             keyed.upsert(spark, tables["counts"], counts, write_id=write_id, unique=True)
+        if "reject_counts" in outputs:
+            rejected = decoded.where(F.col("reject_reason").isNotNull())
+            reasons = rejected.groupBy("batch_start", F.col("reject_reason").alias("reason"), part).agg(
+                F.count(F.lit(1)).alias("rejects"))
+            keyed.upsert(spark, tables["reject_counts"], reasons, write_id=write_id, unique=True)
         if "sizes" in outputs:
             sizes = decoded.groupBy("batch_start", part).agg(F.count(F.lit(1)).alias("messages"))
             keyed.upsert(spark, tables["sizes"], sizes, write_id=write_id, unique=True)
@@ -138,6 +145,11 @@ def last_event_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
     return last_totals(keyed.read_distinct(spark, tables["counts"]), "number", "name_and_type")
 
 
+def reject_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Rejected messages per arrival interval and reason."""
+    return interval_totals(keyed.read_distinct(spark, tables["reject_counts"]), "rejects", "reason")
+
+
 def batch_sizes(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Messages per arrival interval, rejected ones included."""
     return interval_totals(keyed.read_distinct(spark, tables["sizes"]), "messages")

@@ -35,6 +35,8 @@ BATCH_CASES = {
     "project_typed": (weather.project_typed, weather.TYPED_ORACLE_SQL),
     "relational_migration_full": (relational.relational_migration_full, relational.MIGRATION_ORACLE_SQL),
     "sql_query": (wide.sql_query, wide.STORE_ACTIVITY_ORACLE_SQL),
+    "staff_activity_by_store": (wide.staff_activity_by_store, wide.STAFF_ACTIVITY_ORACLE_SQL),
+    "station_daily_stats": (weather.station_daily_stats, weather.DAILY_ORACLE_SQL),
     "station_monthly_stats": (weather.station_monthly_stats, weather.MONTHLY_ORACLE_SQL),
     "station_stats_by_station": (weather.station_stats_by_station, weather.BY_STATION_ORACLE_SQL),
     "table_create": (wide.table_create, wide.TABLE_SCAN_ORACLE_SQL),
@@ -54,6 +56,7 @@ STREAM_CASES = {
     "stream_line_source": (streams.stream_line_source, streams.LINE_SOURCE_ORACLE_SQL),
     "stream_micro_batch": (streams.stream_micro_batch, streams.MICRO_BATCH_ORACLE_SQL),
     "stream_preview": (streams.stream_preview, streams.PREVIEW_ORACLE_SQL),
+    "stream_rejects_by_reason": (streams.stream_rejects_by_reason, streams.BATCH_REJECTS_ORACLE_SQL),
     "stream_running_event_counts": (streams.stream_running_event_counts, streams.RUNNING_EVENT_COUNTS_ORACLE_SQL),
     "stream_running_word_counts": (streams.stream_running_word_counts, streams.RUNNING_WORD_COUNTS_ORACLE_SQL),
     "stream_topic_source": (streams.stream_topic_source, streams.TOPIC_SOURCE_ORACLE_SQL),
