@@ -12,8 +12,8 @@ namespace:
 A write first keeps the newest row per key of its own input (a partial-then-final
 aggregation, so a hot key is combined map-side), then replaces its own ``_write`` partition.
 A retried write with the same id therefore replaces its earlier attempt instead of adding
-rows. Reading takes, per key, the row with the largest ``(_version, _write)``; a table
-holding a single write needs no aggregation and is read as a plain scan.
+rows. Reading takes, per key, the row with the largest ``(_version, _write)``;
+:func:`read_distinct` skips that for tables whose writes never repeat a key.
 """
 
 from __future__ import annotations

@@ -1,7 +1,8 @@
 """Stream jobs over the stored topic (``event_messages``) and line table (``text_lines``).
 
 The stored tables are replayed as file streams (``stage_stream_files``) in order of arrival,
-a slice of the table per micro-batch. Every job runs until the replay is exhausted and returns what it stored. Live sources (Kafka, a
+a slice of the table per micro-batch. Every job runs until the replay is exhausted and returns
+what it stored. Live sources (Kafka, a
 socket) plug into the same stream functions in :mod:`eventkeel.streaming`.
 """
 
