@@ -5,7 +5,7 @@ meet the targets, entropy balancing takes those nearest to 1: each document's ra
 exponential of its source's multiplier. The multipliers solve a convex problem whose gradient
 and curvature are sums over documents, so one grouped aggregation feeds all Newton steps.
 Rates then become whole copies: the rate's whole part for every document of a source, and one
-copy more for a pseudo-random choice of documents that fills the target to within a document.
+copy more for a pseudo-random choice of documents that fills the target until no other fits.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from eventkeel.llm.tables import WORD, stored
 
 NEWTON_STEPS = 60
-BINS = 1024
-LAST_FITS = 4
+BIN_DIGITS = 4
+PAST_ALL = "~"  # comes after every hexadecimal digit
 
 
 def word_count(text: Column) -> Column:
@@ -78,56 +78,72 @@ def mix_sources(
 
     Returns one row per input row: ``id``, ``size`` (words), ``source_size``, ``target`` (its
     source's words in the mix), ``copies`` and ``taken`` (``copies * size``). ``copies`` is at
-    most ``limit``. A null source is a source of its own. A document without words, or of a
-    source without words, is taken 0 times. Ties in the pseudo-random order, which only rows
-    that repeat an id have, are taken or left together. An empty table gives an empty result.
+    most ``limit``. A source stays below its target by less than the smallest document that
+    could still have had a copy more. A null source is a source of its own. A document without
+    words, or of a source without words, is taken 0 times. Rows that repeat an id or have none
+    are documents of their own. An empty table gives an empty result.
     """
+    return _copies(docs, F.monotonically_increasing_id(), weights, limit, id_col, text_col, source_col).drop("row")
+
+
+def _copies(docs: DataFrame, row: Column, weights: tuple[int, ...], limit: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """The result of ``mix_sources`` with ``row``, a number that no two rows share."""
     rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-                              word_count(F.col(text_col)).alias("size")), "mix-sizes")
+                              word_count(F.col(text_col)).alias("size"), row.alias("row"),
+                              F.xxhash64(F.col(id_col), F.col(text_col), F.lit("mix")).alias("spot")), "mix-sizes")
+    # The order is pseudo-random and the same however rows are partitioned; only equal rows need their number.
+    digits = lambda column: F.lpad(F.hex(column), 16, "0")
+    rows = rows.withColumn("place", F.concat(digits("spot"), digits("row"))).drop("spot")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = fill_targets(stored(source_weights(sources, weights), "mix-weights"), float(limit))
     rate = F.least(balance_rate(F.col("source_size").cast("double"), F.col("target")), F.lit(float(limit)))
     rates = targets.withColumn("whole", F.floor(rate + 1e-9)).withColumn(
         "missing", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-
-    # The extra copies go to the documents that come first in a pseudo-random order: three
-    # rounds of counting words per bin narrow the place where the target is reached.
-    spot = F.pmod(F.xxhash64(F.col("id"), F.lit("mix")), F.lit(BINS**3))
-    rates = rates.select(*rates.columns, F.lit(0).cast("bigint").alias("cut"))
-    running = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
-    for width in (BINS**2, BINS, 1):
-        rates = stored(rates, "mix-rates")
-        inside = rows.withColumn("spot", spot).alias("d").join(
-            rates.select(F.col("source").alias("s"), "cut"), F.col("source").eqNullSafe(F.col("s")))
-        inside = inside.where((F.col("spot") >= F.col("cut")) & (F.col("spot") < F.col("cut") + width * BINS))
-        bins = inside.groupBy("source", F.floor((F.col("spot") - F.col("cut")) / width).alias("bin")).agg(F.sum("size").alias("n"))
-        bins = bins.withColumn("upto", F.sum("n").over(running))
-        fits = bins.join(rates.select(F.col("source").alias("s"), "missing"), F.col("source").eqNullSafe(F.col("s")))
-        over = F.col("upto") > F.col("missing")
-        fits = fits.groupBy("s").agg(F.min(F.when(over, F.col("bin"))).alias("bins"), F.max(F.when(~over, F.col("upto"))).alias("filled"))
-        rates = rates.join(fits, F.col("source").eqNullSafe(F.col("s")), "left").select(
-            "source", "source_size", "target", "whole",
-            (F.col("missing") - F.coalesce("filled", F.lit(0))).alias("missing"),
-            (F.col("cut") + F.coalesce("bins", F.lit(BINS)) * width).alias("cut"))
-
-    # What is missing now is less than the next document. The largest documents that still fit make up for it.
-    rates = rates.withColumn("added", F.array().cast("array<bigint>"))
-    for _ in range(LAST_FITS):
-        rates = stored(rates, "mix-rates")
-        free = rows.join(rates.select(F.col("source").alias("s"), "cut", "missing", "added"), F.col("source").eqNullSafe(F.col("s")))
-        free = free.where((spot >= F.col("cut")) & (F.col("size") > 0) & (F.col("size") <= F.col("missing"))
-                          & ~F.array_contains("added", F.col("id")))
-        best = free.groupBy("s").agg(F.max(F.struct("size", "id")).alias("best"))
-        rates = rates.join(best, F.col("source").eqNullSafe(F.col("s")), "left").select(
-            "source", "source_size", "target", "whole", "cut",
-            (F.col("missing") - F.coalesce("best.size", F.lit(0))).alias("missing"),
-            F.when(F.col("best").isNull(), F.col("added")).otherwise(F.array_append("added", F.col("best.id"))).alias("added"))
-    rates = stored(rates, "mix-rates").withColumnRenamed("source", "s")
-    extra = (spot < F.col("cut")) | F.coalesce(F.array_contains("added", F.col("id")), F.lit(False))
+    rates = stored(fill_gaps(rows, rates), "mix-rates").withColumnRenamed("source", "s")
+    extra = F.exists("spans", lambda span: (F.col("place") >= span["start"]) & (F.col("place") < span["stop"]) & (F.col("size") <= span["most"]))
     copies = F.when(F.col("size") > 0, F.least(F.col("whole") + extra.cast("bigint"), F.lit(limit))).otherwise(0)
     return rows.join(rates, F.col("source").eqNullSafe(F.col("s"))).select(
         "id", "size", "source_size", "target", copies.cast("bigint").alias("copies"),
-        (copies * F.col("size")).cast("bigint").alias("taken"))
+        (copies * F.col("size")).cast("bigint").alias("taken"), "row")
+
+
+def fill_gaps(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Choose the documents with a copy more, so that no other document fits what is ``missing`` in its source.
+
+    Documents are taken in the order of ``place`` up to the first that doesn't fit. That one is
+    left out with all larger than the gap, and the search goes on behind it until none fits.
+    Each pass counts words per bin, and looks inside the bin where the gap is full until this
+    holds one document. The order is random, so the sizes that still fit shrink fast and the
+    passes grow with the logarithm of the source. The driver sees whether any source is open.
+
+    Returns ``source``, ``source_size``, ``target``, ``whole`` and ``spans``: from ``start`` to
+    before ``stop``, documents of at most ``most`` words are chosen.
+    """
+    running = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    rates = rates.select("*", F.lit("").alias("start"), F.col("missing").alias("most"), F.lit("").alias("bin"), (F.col("missing") > 0).alias("open"),
+                         F.array().cast("array<struct<start:string,stop:string,most:double>>").alias("spans"))
+    while True:
+        rates = stored(rates, "mix-gaps")
+        if rates.where("open").isEmpty():
+            return rates.select("source", "source_size", "target", "whole", "spans")
+        searched = rates.where("open").select(F.col("source").alias("s"), "start", "most", "missing", F.col("bin").alias("within"))
+        inside = rows.where("size > 0").join(searched, F.col("source").eqNullSafe(F.col("s"))).where(
+            (F.col("size") <= F.col("most")) & (F.col("place") >= F.col("start")) & F.col("place").startswith(F.col("within")))
+        bins = inside.groupBy("source", F.substr("place", F.lit(1), F.length("within") + BIN_DIGITS).alias("bin")).agg(
+            F.sum("size").alias("n"), F.count(F.lit(1)).alias("documents"), F.first("missing").alias("gap"))
+        over = F.sum("n").over(running) > F.col("gap")
+        found = bins.select(F.col("source").alias("s"), "bin", "n", "documents", over.alias("over")).groupBy("s").agg(
+            F.min(F.when(F.col("over"), F.struct("bin", "documents"))).alias("next"), F.sum(F.when(~F.col("over"), F.col("n"))).alias("filled"))
+        left = F.col("missing") - F.coalesce("filled", F.lit(0))
+        deeper, ended = F.coalesce(F.col("next.documents") > 1, F.lit(False)), F.col("next").isNull()
+        span = F.struct("start", F.coalesce("next.bin", F.lit(PAST_ALL)).alias("stop"), "most")
+        rates = rates.join(found, F.col("source").eqNullSafe(F.col("s")), "left").select(
+            "source", "source_size", "target", "whole", left.alias("missing"),
+            F.when(deeper | ended, F.col("start")).otherwise(F.col("next.bin")).alias("start"),
+            F.when(deeper, F.col("most")).otherwise(left).alias("most"),
+            F.when(deeper, F.col("next.bin")).otherwise("").alias("bin"),
+            (F.col("open") & ~ended & (deeper | (left > 0))).alias("open"),
+            F.when(F.col("open") & ~deeper, F.array_append("spans", span)).otherwise(F.col("spans")).alias("spans"))
 
 
 def apply_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), limit: int = 3, id_col: str = "doc_id",

@@ -125,17 +125,35 @@ def test_two_stage_sorting_orders_suffixes(letters):
     assert common_prefix_reaches(order, words, 50).tolist() == [a == b and len(a) == 50 for a, b in zip(prefixes, prefixes[1:])]
 
 
+def assert_filled(source):
+    """The source is not above its target, and no document that could have a copy more fits the gap."""
+    gap = source["target"].iloc[0] - source["taken"].sum()
+    fewest = source["copies"][source["size"] > 0].min()
+    left = source["size"][(source["size"] > 0) & (source["copies"] == fewest)]
+    assert gap >= -1e-6 and (gap < 1e-6 or gap < left.min())
+
+
 def test_mix_meets_its_targets(docs, rows, none):
     got = mix_sources(docs).toPandas().merge(docs.select(F.col("doc_id").alias("id"), "source").toPandas())
     assert (got["size"] == [len(WORD.findall(dict((r[0], r[1]) for r in rows)[i] or "")) for i in got["id"]]).all()
     assert (got["taken"] <= 3 * got["size"]).all() and got.groupby("source", dropna=False)["target"].first().sum() == pytest.approx(got["size"].sum())
     for _, source in got.groupby("source", dropna=False):
-        assert abs(source["taken"].sum() - source["target"].iloc[0]) <= max(source["size"])
+        assert_filled(source)
     assert sorted(mix_sources(docs).collect()) == sorted(mix_sources(docs.repartition(2)).collect())
     assert apply_mix(docs).count() == got["copies"].sum() and apply_mix(docs).columns == docs.columns
     assert mix_sources(none).count() == 0
 
 
+def test_mix_fills_the_gap_behind_long_documents(spark):
+    """Made-up texts: in each source two documents are more than half as long as all others together."""
+    sizes = [5_000, 3_000] + [10 + i % 7 for i in range(1_000)]
+    rows = [(i * 10_000 + j, "w " * n, f"s{i}", "x", 0) for i in range(12) for j, n in enumerate(sizes)]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA)).toPandas()
+    for _, source in got.groupby(got["id"] // 10_000):
+        assert_filled(source)
+        assert abs(source["taken"].sum() - source["target"].iloc[0]) < 17
+
+
 def test_bpe_equals_the_tokenizers_library(docs, rows, none, spark):
     from tokenizers import Tokenizer
 
