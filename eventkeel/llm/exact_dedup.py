@@ -13,52 +13,53 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventkeel.llm.tables import ascii_lower, stored
+from eventkeel.llm.tables import ROW_KEY, ascii_lower, stored, with_row_keys
 
 PREFIX_CHARS = 32
-_GROUPS = "id bigint, digest binary, keep bigint, members bigint, edge boolean, part int"
+_GROUPS = "id bigint, row bigint, digest binary, keep bigint, members bigint, edge boolean, part int"
 
 
 def mark_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each sorted text with the one before it and describe the groups of equal texts.
 
     A group's rows are given out when the group ends. What is held meanwhile is one text and
-    the ids of one group inside one partition.
+    the ids and numbers of one group's rows inside one partition.
     """
     part = TaskContext.get().partitionId() if TaskContext.get() else 0
-    text, digest, ids, first = None, None, [], True
+    text, digest, group, first = None, None, [], True
     done: list[tuple[bytes, list, bool]] = []
 
     def rows() -> pa.RecordBatch:
-        columns = [[] for _ in range(5)]
+        columns = [[] for _ in range(6)]
         for key, members, edge in done:
-            known = [i for i in members if i is not None]
+            ids, numbers = zip(*members)
+            known = [i for i in ids if i is not None]
             size = len(members)
-            for column, values in zip(columns, (members, [key] * size, [max(known, default=None)] * size,
+            for column, values in zip(columns, (ids, numbers, [key] * size, [max(known, default=None)] * size,
                                                 [size] * size, [edge] * size)):
                 column.extend(values)
         done.clear()
-        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.bool_())
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.bool_())
         arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds)]
         return pa.record_batch([*arrays, pa.array([part] * len(columns[0]), pa.int32())],
-                               ["id", "digest", "keep", "members", "edge", "part"])
+                               ["id", "row", "digest", "keep", "members", "edge", "part"])
 
     for batch in batches:
-        for i, row_digest, row_text in zip(*(batch.column(c).to_pylist() for c in ("id", "digest", "content"))):
-            if ids and row_digest == digest and row_text == text:
-                ids.append(i)
+        for i, number, row_digest, row_text in zip(*(batch.column(c).to_pylist() for c in ("id", "row", "digest", "content"))):
+            if group and row_digest == digest and row_text == text:
+                group.append((i, number))
                 continue
-            if ids:
-                done.append((digest, ids, first))
+            if group:
+                done.append((digest, group, first))
                 first = False
-            text, digest, ids = row_text, row_digest, [i]
+            text, digest, group = row_text, row_digest, [(i, number)]
         if done:
             yield rows()
-    if ids:
-        done.append((digest, ids, True))
+    if group:
+        done.append((digest, group, True))
         yield rows()
 
 
@@ -71,15 +72,20 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     a null ``keep_id`` and keeps its rows. Rows that repeat an id share its fate. Other columns
     are not read. An empty table gives an empty result.
     """
+    return _grouped(docs, F.lit(0), id_col, text_col, keep).drop("row")
+
+
+def _grouped(docs: DataFrame, row: Column, id_col: str, text_col: str, keep: str) -> DataFrame:
+    """The result of ``exact_groups`` with the number ``row`` of each input row."""
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be smallest or largest, not {keep!r}")
     sign = 1 if keep == "largest" else -1
-    rows = docs.select((sign * F.col(id_col).cast("bigint")).alias("id"),
+    rows = docs.select((sign * F.col(id_col).cast("bigint")).alias("id"), row.cast("bigint").alias("row"),
                        ascii_lower(F.coalesce(F.col(text_col), F.lit(""))).alias("content"))
     rows = rows.withColumn("digest", F.unhex(F.sha2("content", 256)))
     order = [F.substring("content", 1, PREFIX_CHARS), F.col("digest"), F.col("id")]
     groups = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                    .select("id", "digest", "content").mapInArrow(mark_groups, _GROUPS), "exact-groups")
+                    .select("id", "row", "digest", "content").mapInArrow(mark_groups, _GROUPS), "exact-groups")
 
     # At most two groups of each partition: as many rows as twice the partitions, whatever the data.
     pieces = groups.where("edge").groupBy("digest", "part").agg(F.max("keep").alias("keep"), F.max("members").alias("members"))
@@ -92,10 +98,16 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.when(F.col("edge"), F.col("all_members")).otherwise(F.col("members")).alias("group_size"),
         F.col("id").eqNullSafe(keep_id).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "row",
     )
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """The input's rows and columns without the copies. Rows without an id are dropped, as no group can name them."""
-    kept = exact_groups(docs, id_col, text_col, keep).where("kept").select(F.col("id").alias(id_col))
-    return docs.join(kept, id_col, "left_semi")
+    """The input's rows and columns with one row of each group of equal texts.
+
+    Of rows that repeat the kept id, or that all have none, one stays.
+    """
+    keyed = with_row_keys(docs)
+    kept = _grouped(keyed, F.col(ROW_KEY), id_col, text_col, keep).where("kept")
+    one = kept.groupBy("text_sha256").agg(F.min("row").alias(ROW_KEY)).select(ROW_KEY)
+    return keyed.join(one, ROW_KEY, "left_semi").select(*docs.columns)

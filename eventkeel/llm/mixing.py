@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventkeel.llm.tables import WORD, stored
+from eventkeel.llm.tables import ROW_KEY, WORD, stored, with_row_keys
 
 NEWTON_STEPS = 60
 BIN_DIGITS = 4
@@ -148,8 +148,8 @@ def fill_gaps(rows: DataFrame, rates: DataFrame) -> DataFrame:
 
 def apply_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), limit: int = 3, id_col: str = "doc_id",
               text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The input's columns with each row repeated as often as the mix takes it. Rows without an id are left out."""
-    copies = mix_sources(docs, weights, limit, id_col, text_col, source_col).where("copies > 0")
-    repeated = copies.select(F.col("id").alias(id_col), F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select(id_col)
-    columns = docs.columns
-    return docs.join(repeated, id_col).select(*columns)
+    """The input's columns with each row repeated as often as the mix takes it."""
+    keyed = with_row_keys(docs)
+    copies = _copies(keyed, F.col(ROW_KEY), weights, limit, id_col, text_col, source_col).where("copies > 0")
+    turns = copies.select(F.col("row").alias(ROW_KEY), F.sequence(F.lit(1).cast("bigint"), "copies").alias("_turns"))
+    return keyed.join(turns, ROW_KEY).select(*docs.columns, F.explode("_turns").alias("_turn")).drop("_turn")

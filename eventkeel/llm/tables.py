@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventkeel.session import run_folder
 
 FILTER_BITS = 1 << 27
+ROW_KEY = "_row_key"
 WORD = r"[^\x20\x09-\x0D]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -20,6 +21,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` with a column ROW_KEY, a number that no two of them share.
+
+    Stored, the numbers stay the same in every later read, so decisions find their way back to
+    rows that repeat an id or have none.
+    """
+    return stored(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), "row-keys")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character as it is."""
     return F.translate(text, _UPPER, _LOWER)

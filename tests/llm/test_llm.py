@@ -83,6 +83,22 @@ def test_near_groups_match_all_pairs(docs, rows, none):
     assert near_groups(none).count() == 0
 
 
+def test_rows_that_repeat_an_id_or_have_none_are_rows_of_their_own(spark):
+    """Made-up rows: a table loaded twice, and rows without an id, some of them copies."""
+    pick = random.Random(7)
+    prose = lambda: " ".join(f"w{pick.randrange(10_000)}" for _ in range(40))
+    named, unnamed = [(i, prose()) for i in range(30)], [prose() for _ in range(12)]
+    rows = named * 2 + [(None, text) for text in [*unnamed, *unnamed[:5], *(text for _, text in named[:4])]]
+    docs = spark.createDataFrame([(i, text, "ab"[len(text) % 2], "x", 0) for i, text in rows], SCHEMA).repartition(4)
+    once = Counter([*named, *((None, text) for text in unnamed)])
+    for drop in (drop_copies, drop_near_copies):
+        assert Counter((r.doc_id, r.text) for r in drop(docs).collect()) == once
+    mixed = Counter((r.doc_id, r.text) for r in apply_mix(docs, (1, 2)).collect())
+    there = Counter(rows)
+    assert all(n <= 3 * there[row] for row, n in mixed.items()) and any(i is None for i, _ in mixed)
+    assert sum(mixed.values()) == mix_sources(docs, (1, 2)).agg(F.sum("copies")).first()[0]
+
+
 def test_repeated_passages_match_a_count_of_windows(docs, rows, none):
     size, seen, split = 35, Counter(), {i: WORD.findall(text or "") for i, text, *_ in rows}
     windows = lambda words: [tuple(words[j:j + size]) for j in range(len(words) - size + 1)]
