@@ -11,7 +11,9 @@ under its windows. So
 3. for each such anchor, its context's code is counted: a context seen twice repeats as a whole;
 4. the first text with each context sends the context itself, and those with one anchor are
    compared window by window;
-5. the answers go back to the texts by a join on the context's code.
+5. an anchor with more contexts than one comparison holds sends the codes of its windows
+   instead, which are counted over all tasks;
+6. the answers go back to the texts by a join on the context's code.
 
 The filters only save work. They never drop what is needed, and may let more pass.
 """
@@ -33,6 +35,7 @@ from eventkeel.llm.tables import FILTER_BITS, bit_filter, may_hold, shuffle_part
 COMPARED_ITEMS = 2_000_000
 COUNT_BIT, TAG_BIT, ALL = 40, 46, -1
 UNPACKED_ROWS = 1_000
+LOTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,8 @@ class Windows:
     ``read`` turns a slice of texts into one number per item and each text's offset among them.
     ``compare`` returns for each context a bit mask, in which bit i stands for its window i: the
     windows to mark in the first text with that context. ``repeated`` says in SQL whether a
-    context, or a whole text, that is in ``n`` places, first in text ``first_id``, is to be
-    marked altogether in text ``id``.
+    context, a window or a whole text, that is in ``n`` places, first in text ``first_id``, is to
+    be marked altogether in text ``id``.
     """
 
     size: int
@@ -164,18 +167,27 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, keys, _, counts, start, ids, tags in contexts(batch):
+            for _, codes, keys, _, counts, start, ids, tags in contexts(batch):
                 place = tags << TAG_BIT | counts << COUNT_BIT | start
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(place)], ["context", "id", "place"])
-
-    found = texts.mapInArrow(places, "context bigint, id bigint, place bigint")
-    known = stored(found.groupBy("context").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")), "contexts")
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(place), pa.array(_lot(codes))], ["context", "id", "place", "lot"])
+
+    found = texts.mapInArrow(places, "context bigint, id bigint, place bigint, lot int")
+    known = stored(found.groupBy("context").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.min("lot").alias("lot")), "contexts")
+    # Anchors are dealt into lots by their code. A lot with too many contexts for one comparison is crowded.
+    many = known.groupBy("lot").agg(F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") > COMPARED_ITEMS // (2 * windows.size))
+    lots = np.zeros(LOTS, bool)
+    lots[many.select("lot").toArrow().column(0).to_numpy()] = True
+    crowded = share(lots)
     firsts = share(bit_filter(known.select(F.col("context").bitwiseXOR(F.col("first_id")).bitwiseAND(FILTER_BITS - 1))))
 
+    def first_ones(codes: np.ndarray, keys: np.ndarray, ids: np.ndarray, apart: bool) -> np.ndarray:
+        """Contexts of crowded lots, or of all others, in the first text that has them."""
+        return np.flatnonzero(may_hold(firsts.value, (keys ^ ids) & (FILTER_BITS - 1)) & (crowded.value[_lot(codes)] == apart))
+
     def references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for items, codes, keys, starts, counts, _, ids, _ in contexts(batch):
-                one = np.flatnonzero(may_hold(firsts.value, (keys ^ ids) & (FILTER_BITS - 1)))
+                one = first_ones(codes, keys, ids, False)
                 sizes = counts[one] + windows.size - 1
                 flat = gather(items, starts[one], sizes).astype(windows.item).view(np.uint8)
                 ends = np.append(0, np.cumsum(sizes * np.dtype(windows.item).itemsize)).astype(np.int32)
@@ -184,40 +196,83 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
                                                  ["anchor", "context", "id", "items"])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare blocks of contexts; a block ends where the anchor changes."""
+        """Compare blocks of different contexts; a block ends where the anchor changes."""
         held: list[pa.RecordBatch] = []
+        last = None
         for batch in batches:
-            held.append(batch)
+            keys = batch.column(1).to_numpy()
+            if not len(keys):
+                continue
+            new = np.append(last is None or keys[0] != last, keys[1:] != keys[:-1])
+            last = keys[-1]
+            held.append(batch.filter(pa.array(new)))
             if sum(b.column(3).nbytes for b in held) >= COMPARED_ITEMS * np.dtype(windows.item).itemsize:
-                block = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                block = pa.concat_batches(held)
                 codes = block.column(0).to_numpy()
                 cut = int(np.searchsorted(codes, codes[-1]))
                 if cut:
                     yield from _compared(block[:cut], windows)
                 held = [block[cut:]]
         if held:
-            yield from _compared(pa.Table.from_batches(held).combine_chunks().to_batches(), windows)
+            yield from _compared(pa.concat_batches(held), windows)
 
     met = texts.mapInArrow(references, "anchor bigint, context bigint, id bigint, items binary")
-    answers = met.repartition("anchor").sortWithinPartitions("anchor", "context").mapInArrow(answer, "context bigint, bits bigint")
+    answers = met.repartition("anchor").sortWithinPartitions("anchor", "context", "id").mapInArrow(answer, "context bigint, bits bigint")
+
+    def window_codes(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Codes of the windows in crowded lots, with each one's context, text and number in the context."""
+        for items, codes, keys, starts, counts, _, ids, _ in contexts(batch):
+            one = first_ones(codes, keys, ids, True)
+            counts, begins = counts[one], np.repeat(starts[one], counts[one])
+            spots = gather(np.arange(len(items)), starts[one], counts)
+            own = stretch_codes(items.astype(np.uint64) + np.uint64(1), spots, spots + windows.size)
+            yield own, np.repeat(keys[one], counts), np.repeat(ids[one], counts), spots - begins
+
+    if lots.any():
+        twice = share(repeated_codes(texts, lambda batch: (own for own, *_ in window_codes(batch))))
+
+        def repeating_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for own, *rest in window_codes(batch):
+                    keep = may_hold(twice.value, _spot(own))
+                    yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (own.view(np.int64), *rest)], ["window", "context", "id", "number"])
+
+        answers = answers.union(_counted(stored(texts.mapInArrow(repeating_windows, "window bigint, context bigint, id bigint, number bigint"), "windows"),
+                                         known, windows.repeated))
     verdicts = known.join(answers, "context", "left").where("n > 1 or bits != 0")
     bits = F.when(F.expr(windows.repeated), F.lit(ALL)).otherwise(F.coalesce("bits", F.lit(0)))
     marks = found.join(verdicts, "context").select("id", F.struct("place", bits.alias("bits")).alias("mark")).where("mark.bits != 0")
     return marks.groupBy("id").agg(F.collect_list("mark").alias("marks"))  # as many as the text has anchors
 
 
-def _compared(blocks: pa.RecordBatch | list[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
-    for block in [blocks] if isinstance(blocks, pa.RecordBatch) else blocks:
-        keys, ids = block.column(1).to_numpy(), block.column(2).to_numpy()
-        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-        if not len(new):
-            continue
-        data, size = block.column(3).take(pa.array(new)), np.dtype(windows.item).itemsize
-        ends = np.frombuffer(data.buffers()[1], np.int32)[data.offset: data.offset + len(new) + 1].astype(np.int64)
-        items = np.frombuffer(data.buffers()[2], np.uint8)[ends[0]: ends[-1]].view(windows.item)
-        starts = (ends - ends[0]) // size
-        bits = windows.compare(Contexts(items, starts[:-1], np.diff(starts) - windows.size + 1, np.minimum.reduceat(ids, new)))
-        yield pa.RecordBatch.from_arrays([pa.array(keys[new][bits != 0]), pa.array(bits[bits != 0])], ["context", "bits"])
+def _lot(codes: np.ndarray) -> np.ndarray:
+    return (codes & np.uint64(LOTS - 1)).astype(np.int32)
+
+
+def _counted(found: DataFrame, known: DataFrame, repeated: str) -> DataFrame:
+    """The bit mask of each context's windows to mark, from counts of the windows over all tasks.
+
+    A filter may let other texts than the first send a context; their rows say in which texts a
+    window is, but only the first text's are answered.
+    """
+    place = F.xxhash64("context", "number")
+    groups = found.groupBy("window").agg(F.min("id").alias("first_id"), F.min(place).alias("low"), F.max(place).alias("high")).where("low != high")
+    groups = stored(groups.select("window", "first_id", F.lit(2).alias("n")), "window-counts")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("number").cast("int"))
+    marked = found.join(groups, "window").where(repeated).groupBy("context", "id").agg(F.bit_or(bit).alias("bits"))
+    firsts = known.select("context", F.col("first_id").alias("id"))
+    return marked.join(firsts, ["context", "id"], "left_semi").select("context", "bits")
+
+
+def _compared(block: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
+    if not len(block):
+        return
+    keys, data, size = block.column(1).to_numpy(), block.column(3), np.dtype(windows.item).itemsize
+    ends = np.frombuffer(data.buffers()[1], np.int32)[data.offset: data.offset + len(keys) + 1].astype(np.int64)
+    items = np.frombuffer(data.buffers()[2], np.uint8)[ends[0]: ends[-1]].view(windows.item)
+    starts = (ends - ends[0]) // size
+    bits = windows.compare(Contexts(items, starts[:-1], np.diff(starts) - windows.size + 1, block.column(2).to_numpy()))
+    yield pa.RecordBatch.from_arrays([pa.array(keys[bits != 0]), pa.array(bits[bits != 0])], ["context", "bits"])
 
 
 def window_bits(flags: np.ndarray, counts: np.ndarray) -> np.ndarray:

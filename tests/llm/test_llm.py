@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from eventkeel.llm import passage_dedup, repeats, suffix_dedup
 from eventkeel.llm.bpe import encode_texts, round_trip
 from eventkeel.llm.exact_dedup import drop_copies, exact_groups
 from eventkeel.llm.mixing import apply_mix, mix_sources
@@ -132,6 +133,30 @@ def test_repeated_strings_match_a_table_of_first_texts(docs, rows, none):
     assert remove_repeated_strings(none).count() == 0
 
 
+def test_no_comparison_holds_all_contexts_of_a_common_passage(spark, monkeypatch):
+    """Made-up texts: one passage with different words around it in each, more than one comparison holds."""
+    pick = random.Random(9)
+    prose = lambda n: " ".join(f"{pick.randrange(10**6):06}" for _ in range(n))
+    passage = prose(45)
+    rows = [(i, f"{prose(40)} {passage} {prose(40)}", "a", "x", 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    most = 7_000
+    monkeypatch.setattr(repeats, "COMPARED_ITEMS", most)
+
+    def bounded(compare):
+        def checked(block, size):
+            assert len(block.items) <= 3 * most
+            return compare(block, size)
+        return checked
+
+    monkeypatch.setattr(passage_dedup, "factor_windows", bounded(passage_dedup.factor_windows))
+    monkeypatch.setattr(suffix_dedup, "compare_suffixes", bounded(suffix_dedup.compare_suffixes))
+    assert {(r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect()} == {(125, 45)}
+    common = len(passage) + 2  # with the spaces around it
+    for r in remove_repeated_strings(docs).collect():
+        assert r.n_removed == 0 if r.id == 0 else common <= r.n_removed <= common + 12
+
+
 @pytest.mark.parametrize("letters", [b"a", b"ab", bytes(range(256))])
 def test_two_stage_sorting_orders_suffixes(letters):
     data = bytes(random.Random(3).choices(letters, k=400)) * 2
