@@ -1,10 +1,8 @@
-"""Removing passages that occur elsewhere, by Relative Lempel-Ziv parsing.
+"""Removing passages that occur elsewhere, by counting windows of words.
 
-Texts are factored against indexed reference blocks. A block holds the contexts of the whole
-corpus that share an anchor, so every place that could continue a factor is in it. A factor
-starts where a window of words is found in the block's index and goes on as long as the next
-windows are found too. Only factors of a full window or more count, and each window across the
-boundary of two factors is looked up itself.
+A passage repeats where a window of words has the same code as a window in another place. All
+contexts of the corpus that share an anchor are compared together, so every place that could
+hold the same window is among them.
 """
 
 from __future__ import annotations
@@ -26,8 +24,8 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return (word_codes(data, starts, ends, False) >> np.uint64(32)).astype(np.uint32), among
 
 
-def factor_windows(block: Contexts, size: int) -> np.ndarray:
-    """Mark the windows of each context that lie in a factor found elsewhere in the block."""
+def repeated_windows(block: Contexts, size: int) -> np.ndarray:
+    """Mark the windows of each context that are in the block more than once."""
     starts = gather(np.arange(len(block.items)), block.starts, block.counts)
     codes = stretch_codes(block.items.astype(np.uint64) + np.uint64(1), starts, starts + size)
     _, index, places = np.unique(codes, return_inverse=True, return_counts=True)
@@ -46,7 +44,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     """
     if not 0 <= window - ANCHOR_WORDS < 62:
         raise ValueError(f"window must be from {ANCHOR_WORDS} to {ANCHOR_WORDS + 61} words")
-    windows = Windows(window, ANCHOR_WORDS, np.uint32, read_words, lambda block: factor_windows(block, window), "n > 1")
+    windows = Windows(window, ANCHOR_WORDS, np.uint32, read_words, lambda block: repeated_windows(block, window), "n > 1")
 
     def finish(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> list[pa.Array]:
         starts, ends, among = words(data, offsets)

@@ -149,7 +149,7 @@ def test_no_comparison_holds_all_contexts_of_a_common_passage(spark, monkeypatch
             return compare(block, size)
         return checked
 
-    monkeypatch.setattr(passage_dedup, "factor_windows", bounded(passage_dedup.factor_windows))
+    monkeypatch.setattr(passage_dedup, "repeated_windows", bounded(passage_dedup.repeated_windows))
     monkeypatch.setattr(suffix_dedup, "compare_suffixes", bounded(suffix_dedup.compare_suffixes))
     assert {(r.n_words, r.n_removed) for r in remove_repeated_passages(docs).collect()} == {(125, 45)}
     common = len(passage) + 2  # with the spaces around it
