@@ -18,8 +18,8 @@ SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
@@ -93,7 +93,7 @@ def words(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) ->
 
 def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool) -> np.ndarray:
     """A code for each word; ``fold`` makes A-Z equal to a-z."""
-    return stretch_codes(_BYTE_CODES[_LOWER[data] if fold else data], starts, ends)
+    return stretch_codes(_BYTE_CODES[LOWER[data] if fold else data], starts, ends)
 
 
 def runs(offsets: np.ndarray, length: int) -> np.ndarray:
