@@ -10,10 +10,12 @@ namespace:
   keyed semantics.
 
 A write first keeps the newest row per key of its own input (a partial-then-final
-aggregation, so a hot key is combined map-side), then replaces its own ``_write`` partition.
-A retried write with the same id therefore replaces its earlier attempt instead of adding
-rows. Reading takes, per key, the row with the largest ``(_version, _write)``;
-:func:`read_distinct` skips that for tables whose writes never repeat a key.
+aggregation, so a hot key is combined map-side). It puts its files into a folder that no other
+write uses and then adds the folder to the table as a partition, one step in the catalog. Jobs
+that write at the same time therefore cannot disturb each other, and a write that fails leaves
+nothing to see. A retried write with the same id replaces its earlier attempt. Reading takes,
+per key, the row with the largest ``(_version, _write)``; :func:`compact` does the same to the
+stored writes, so that reads stay fast.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ VERSION = "_version"
 WRITE = "_write"
 PROP_PARTITION_KEY = "eventkeel.partition_key"
 PROP_CLUSTERING = "eventkeel.clustering"
-PROP_LAST_WRITE = "eventkeel.last_write"
+PROP_VERSIONED = "eventkeel.versioned"
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,9 @@ class KeyedTable:
     partition_key: tuple[str, ...]
     clustering: tuple[str, ...]
     columns: tuple[str, ...]
+    types: tuple[str, ...]
+    versioned: bool
+    location: str
 
     @property
     def key(self) -> tuple[str, ...]:
@@ -58,7 +63,7 @@ class KeyedTable:
 
     @property
     def log(self) -> str:
-        return f"`{self.namespace}`.`{self.name}__writes`"
+        return _log_name(self.namespace, self.name)
 
 
 def _q(name: str) -> str:
@@ -84,11 +89,13 @@ def create_keyed_table(
     schema: str | StructType,
     partition_key: list[str] | tuple[str, ...],
     clustering: list[str] | tuple[str, ...] = (),
+    versioned: bool = False,
 ) -> KeyedTable:
     """Create a keyed table unless it exists; an existing table keeps its rows and keys.
 
     The key columns are recorded in the table properties, since Parquet tables have no
-    primary-key constraint.
+    primary-key constraint. So is ``versioned``: whether every write brings its own version
+    (for example the time of an event) or writes count in the order in which they are made.
     """
     struct = _schema(spark, schema)
     names = [f.name for f in struct.fields]
@@ -99,12 +106,11 @@ def create_keyed_table(
     props = {
         PROP_PARTITION_KEY: ",".join(partition_key),
         PROP_CLUSTERING: ",".join(clustering),
-        PROP_LAST_WRITE: "0",
+        PROP_VERSIONED: str(versioned).lower(),
     }
     prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
-    table = KeyedTable(namespace, name, tuple(partition_key), tuple(clustering), tuple(names))
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table.log} ({ddl}, {VERSION} ARRAY<BIGINT>, {WRITE} BIGINT) "
+        f"CREATE TABLE IF NOT EXISTS {_log_name(namespace, name)} ({ddl}, {VERSION} ARRAY<BIGINT>, {WRITE} BIGINT) "
         f"USING parquet PARTITIONED BY ({WRITE}) TBLPROPERTIES ({prop_sql})"
     )
     table = keyed_table(spark, namespace, name)
@@ -112,24 +118,25 @@ def create_keyed_table(
     return table
 
 
-def _properties(spark: SparkSession, table: KeyedTable) -> dict[str, str]:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {table.log}").collect()
-    return {r["key"]: r["value"] for r in rows}
+def _log_name(namespace: str, name: str) -> str:
+    return f"`{namespace}`.`{name}__writes`"
+
+
+def _properties(spark: SparkSession, log: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {log}").collect()}
 
 
 def keyed_table(spark: SparkSession, namespace: str, name: str) -> KeyedTable:
     """Look up a keyed table created by :func:`create_keyed_table`."""
-    log = f"`{namespace}`.`{name}__writes`"
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {log}").collect()}
+    log = _log_name(namespace, name)
+    props = _properties(spark, log)
     partition_key = tuple(c for c in props[PROP_PARTITION_KEY].split(",") if c)
     clustering = tuple(c for c in props.get(PROP_CLUSTERING, "").split(",") if c)
-    columns = tuple(c for c in spark.table(log).columns if c not in (VERSION, WRITE))
-    return KeyedTable(namespace, name, partition_key, clustering, columns)
-
-
-def _set_properties(spark: SparkSession, table: KeyedTable, props: dict[str, str]) -> None:
-    prop_sql = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
-    spark.sql(f"ALTER TABLE {table.log} SET TBLPROPERTIES ({prop_sql})")
+    fields = [f for f in spark.table(log).schema.fields if f.name not in (VERSION, WRITE)]
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {log}").where("col_name = 'Location'").first()
+    return KeyedTable(namespace, name, partition_key, clustering, tuple(f.name for f in fields),
+                      tuple(f.dataType.simpleString() for f in fields), props[PROP_VERSIONED] == "true",
+                      described["data_type"].rstrip("/"))
 
 
 def _view_sql(table: KeyedTable) -> str:
@@ -167,9 +174,33 @@ def latest_per_key(rows: DataFrame, key: list[str] | tuple[str, ...], order: lis
     return rows.groupBy(*key).agg(packed).select(*picked)
 
 
-def new_write_id(last: int) -> int:
-    """An id above ``last`` that rises with time and that jobs writing at once do not share."""
-    return max(last, time.time_ns()) + random.randint(1, 1_000_000)
+def new_write_id() -> int:
+    """An id that rises with time and that jobs writing at once do not share."""
+    return time.time_ns() + random.randint(1, 1_000_000)
+
+
+def stored_writes(spark: SparkSession, table: KeyedTable) -> list[int]:
+    """Ids of the writes that are stored for the table, oldest first."""
+    rows = spark.sql(f"SHOW PARTITIONS {table.log}").collect()
+    return sorted(int(r["partition"].split("=")[1]) for r in rows)
+
+
+def _publish(table: KeyedTable, rows: DataFrame, write: int) -> None:
+    """Write rows (table columns and VERSION) to a folder of their own and add it to the table as one write."""
+    # Inside foreachBatch the rows belong to the stream's session; the catalog is shared.
+    session = rows.sparkSession
+    typed = [F.col(c).cast(t).alias(c) for c, t in zip(table.columns, table.types)]
+    folder = f"{table.location}/{WRITE}={write}-{uuid.uuid4().hex}"
+    rows.select(*typed, VERSION).write.parquet(folder)
+    session.sql(f"ALTER TABLE {table.log} DROP IF EXISTS PARTITION ({WRITE}={write})")
+    session.sql(f"ALTER TABLE {table.log} ADD PARTITION ({WRITE}={write}) LOCATION '{folder}'")
+
+
+def _drop_writes(spark: SparkSession, table: KeyedTable, writes: list[int]) -> None:
+    """Remove stored writes from the table, their files included."""
+    if writes:
+        parts = ", ".join(f"PARTITION ({WRITE}={write})" for write in writes)
+        spark.sql(f"ALTER TABLE {table.log} DROP IF EXISTS {parts}")
 
 
 def upsert(
@@ -183,18 +214,19 @@ def upsert(
 ) -> int:
     """Merge ``rows`` into ``table`` by primary key, binding columns by name.
 
-    ``version`` orders the writes of one key (bigint expressions, compared left to right);
-    without it, later writes win, and ``within`` orders the rows of this write. ``write_id`` names the write: a stream passes one derived
-    from its batch id, so a retried batch replaces itself. ``unique=True`` skips the per-write
-    de-duplication when the caller guarantees one row per key. A null key column fails the
-    write. Returns the write id.
+    ``version`` orders the writes of one key (bigint expressions, compared left to right). A
+    table created as versioned needs it in every write, and any other table takes none: there
+    later writes win, and ``within`` orders the rows of this write. ``write_id`` names the write:
+    a stream passes one derived from its batch id, so a retried batch replaces itself.
+    ``unique=True`` skips the per-write de-duplication when the caller guarantees one row per
+    key. A null key column fails the write. Several jobs may write at once. Returns the write id.
     """
     missing = [c for c in table.columns if c not in rows.columns]
     if missing:
         raise ValueError(f"rows lack columns {missing} of {table.qualified}")
-    props = _properties(spark, table)
-    last = int(props.get(PROP_LAST_WRITE, "0"))
-    write = new_write_id(last) if write_id is None else int(write_id)
+    if table.versioned != bool(version):
+        raise ValueError(f"{table.qualified} {'needs a version in' if table.versioned else 'takes no version with'} every write")
+    write = new_write_id() if write_id is None else int(write_id)
     order = version or [F.lit(write), *([] if within is None else [within])]
     stamp = F.array(*[v.cast("bigint") for v in order])
     prepared = rows.select(
@@ -202,24 +234,54 @@ def upsert(
         stamp.alias(VERSION),
     )
     if not unique:
-        prepared = latest_per_key(prepared, table.key, [VERSION]).select(*table.columns, VERSION)
-    # The rows' own session runs the insert: inside foreachBatch that is the stream's
-    # session, which is the one that can see the temporary view (the catalog is shared).
-    session = prepared.sparkSession
-    view = f"eventkeel_upsert_{uuid.uuid4().hex}"
-    prepared.createOrReplaceTempView(view)
-    columns = ", ".join(_q(c) for c in table.columns)
-    try:
-        session.sql(
-            f"INSERT OVERWRITE TABLE {table.log} PARTITION ({WRITE} = {write}) "
-            f"SELECT {columns}, {VERSION} FROM {view}"
-        )
-    finally:
-        session.catalog.dropTempView(view)
-    _set_properties(spark, table, {PROP_LAST_WRITE: str(max(last, write))})
+        prepared = latest_per_key(prepared, table.key, [VERSION])
+    _publish(table, prepared, write)
     return write
 
 
+def _merge(spark: SparkSession, table: KeyedTable, writes: list[int], rows: DataFrame) -> int:
+    """Store the newest of ``rows`` per key as one write in place of ``writes``."""
+    newest = latest_per_key(rows, table.key, [VERSION, WRITE])
+    merged = new_write_id()
+    _publish(table, newest.drop(WRITE), merged)
+    _drop_writes(spark, table, writes)
+    return merged
+
+
+def compact(spark: SparkSession, table: KeyedTable) -> int | None:
+    """Merge all stored writes into one that holds each key's newest row, and delete them.
+
+    Rows keep their versions, so writes made meanwhile are judged as before, and stay. If the
+    merge stops before its write is added, nothing has changed; if it stops after that, some
+    rows are stored twice, which reads merge and the next call cleans up. Reads that began
+    before the old files were deleted may have to be repeated. Do not merge writes of a stream
+    batch that may still be retried. Returns the new write's id, or None if there was nothing
+    to merge.
+    """
+    writes = stored_writes(spark, table)
+    if len(writes) < 2:
+        return None
+    return _merge(spark, table, writes, spark.table(table.log).where(F.col(WRITE).isin(writes)))
+
+
+def erase(spark: SparkSession, table: KeyedTable, condition: Column) -> int:
+    """Delete every stored row for which ``condition`` holds, replaced versions included.
+
+    Only the writes that hold such rows are stored anew, merged and without them; their old
+    files are deleted. If the condition is not about the key, an older version of a key that
+    does not meet it counts again. Rows that other jobs write meanwhile stay. Returns the number
+    of keys that had such rows.
+    """
+    log, found = spark.table(table.log), F.coalesce(condition, F.lit(False))
+    writes = [r[0] for r in log.where(found).select(WRITE).distinct().collect()]
+    if not writes:
+        return 0
+    touched = log.where(F.col(WRITE).isin(writes))
+    erased = touched.where(found).select(*table.key).distinct().count()
+    _merge(spark, table, writes, touched.where(~found))
+    return erased
+
+
 def upsert_by_position(
     spark: SparkSession,
     table: KeyedTable,
@@ -251,8 +313,8 @@ def insert_values(spark: SparkSession, table: KeyedTable, values: list[tuple]) -
 
 
 def truncate(spark: SparkSession, table: KeyedTable) -> None:
-    """Empty the table (``TRUNCATE TABLE``); later writes keep rising write ids."""
-    spark.sql(f"TRUNCATE TABLE {table.log}")
+    """Empty the table: all writes stored so far go, with their files."""
+    _drop_writes(spark, table, stored_writes(spark, table))
 
 
 def read_keyed(spark: SparkSession, table: KeyedTable) -> DataFrame:
@@ -264,13 +326,16 @@ def read_keyed(spark: SparkSession, table: KeyedTable) -> DataFrame:
 
 
 def read_distinct(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    """All rows of a table whose writes never repeat a key, as a plain scan without merging."""
+    """All stored rows as a plain scan, without merging.
+
+    For a table that only the calling job writes, never repeating a key, and that nobody compacts meanwhile.
+    """
     return spark.table(table.log).select(*table.columns)
 
 
 def table_keys(spark: SparkSession, table: KeyedTable) -> dict[str, list[str]]:
     """The key columns recorded for a table."""
-    props = _properties(spark, table)
+    props = _properties(spark, table.log)
     return {
         "partition_key": [c for c in props.get(PROP_PARTITION_KEY, "").split(",") if c],
         "clustering": [c for c in props.get(PROP_CLUSTERING, "").split(",") if c],

@@ -7,6 +7,8 @@ write of null replaces an older value.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ SELECT key, value FROM (
   SELECT key, value, row_number() OVER (PARTITION BY key ORDER BY written_at DESC, write_id DESC) AS rn
   FROM kv_writes) WHERE rn = 1
 """
+LAST_WRITES_ORACLE_SQL = """
+SELECT key, value, write_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY written_at DESC, write_id DESC) AS rn
+  FROM kv_writes) WHERE rn = 1
+"""
 MAX_ROW_ORACLE_SQL = f"SELECT key, value FROM ({KV_ORACLE_SQL}) WHERE value IS NOT NULL ORDER BY value DESC, key LIMIT 1"
 FIRST_ROW_ORACLE_SQL = f"SELECT key, value FROM ({KV_ORACLE_SQL}) ORDER BY key LIMIT 1"
 PROFILE_ORACLE_SQL = f"""
@@ -42,7 +49,7 @@ def kv_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_kv(spark: SparkSession, namespace: str) -> keyed.KeyedTable:
-    return keyed.create_keyed_table(spark, namespace, "kv", KV_SCHEMA, ["key"])
+    return keyed.create_keyed_table(spark, namespace, "kv", KV_SCHEMA, ["key"], versioned=True)
 
 
 def load_kv(spark: SparkSession, writes: DataFrame, times: int = 1) -> DataFrame:
@@ -100,3 +107,40 @@ def table_profile(kv: DataFrame) -> DataFrame:
 def job_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the writes into keyed table kv, then report count, a row and the max row."""
     return table_profile(load_kv(spark, kv_writes(spark, data_dir)))
+
+
+def concurrent_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two jobs write to one kv table at the same time, one the even writes and one the odd ones; no write is lost.
+
+    Many keys are written by both; each keeps its last write over both jobs, with that write's id.
+    """
+    namespace, _ = fresh_namespace(spark, "test")
+    kv = keyed.create_keyed_table(spark, namespace, "kv", f"{KV_SCHEMA}, write_id bigint", ["key"], versioned=True)
+    writes = kv_writes(spark, data_dir)
+    with ThreadPoolExecutor(2) as jobs:
+        halves = [writes.where(F.pmod("write_id", F.lit(2)) == half) for half in (0, 1)]
+        list(jobs.map(lambda half: keyed.upsert(spark, kv, half, version=write_version()), halves))
+    return keyed.read_keyed(spark, kv)
+
+
+def upsert_by_day(spark: SparkSession, kv: keyed.KeyedTable, writes: DataFrame) -> int:
+    """Store the writes of each UTC day as one write, earliest day first; returns the number of days.
+
+    Each day's filter is a plain range of ``written_at``, which skips the other days' files.
+    """
+    day = 86_400_000_000
+    days = sorted(r[0] for r in writes.select(F.floor(micros("written_at") / day)).distinct().collect())
+    for start in days:
+        now = F.col("written_at")
+        keyed.upsert(spark, kv, writes.where((now >= F.timestamp_micros(F.lit(start * day))) & (now < F.timestamp_micros(F.lit((start + 1) * day)))),
+                     version=write_version())
+    return len(days)
+
+
+def table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the writes day by day, merge the stored writes into one, and return all rows that are then stored."""
+    namespace, _ = fresh_namespace(spark, "test")
+    kv = create_kv(spark, namespace)
+    upsert_by_day(spark, kv, kv_writes(spark, data_dir))
+    keyed.compact(spark, kv)
+    return spark.table(kv.log).select(*kv.columns)

@@ -9,6 +9,7 @@ from eventkeel.functions import events as ev
 from eventkeel.functions.uuids import time_uuid as time_uuid_column, time_uuid_instant
 from eventkeel.operators import keyed
 from eventkeel.operators.keyed import micros
+from eventkeel.operators.runs import number_runs
 from eventkeel.plans.common import fresh_namespace, load
 
 # Arrival order of messages: timestamp, then partition, then offset.
@@ -135,6 +136,36 @@ def upsert_static_column(spark: SparkSession, data_dir: str) -> DataFrame:
     events = ev.accepted_events(decoded(spark, data_dir))
     namespace, _ = fresh_namespace(spark, "streaming")
     groups = keyed.create_keyed_table(spark, namespace, "customer_groups", "customer_id string, group string",
-                                      ["customer_id"])
+                                      ["customer_id"], versioned=True)
     keyed.upsert(spark, groups, events, version=[micros("timestamp"), F.col("partition"), F.col("offset")])
     return keyed.read_keyed(spark, groups)
+
+
+def job_customer_group_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's periods of an unchanged group, in order of arrival; a null group is a group too.
+
+    The event table shows only the last group of a customer; this keeps the earlier ones.
+    """
+    events = ev.accepted_events(decoded(spark, data_dir)).select("customer_id", "group", *ARRIVAL)
+    periods = number_runs(spark, events, ["customer_id"], list(ARRIVAL), ["group"],
+                          lambda before: ~F.col("group").eqNullSafe(before["group"]), "period")
+    history = periods.groupBy("customer_id", "period").agg(
+        F.max("group").alias("group"), F.min("timestamp").alias("valid_from"), F.count(F.lit(1)).alias("messages"))
+    following = history.select("customer_id", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
+    return history.join(following, ["customer_id", "period"], "left").select(
+        "customer_id", "period", "group", "valid_from", "valid_to", "messages")
+
+
+GROUP_HISTORY_ORACLE_SQL = f"""WITH {DECODED_CTE},
+ordered AS (
+  SELECT *, row_number() OVER w AS n, lag("group") OVER w AS before FROM accepted
+  WINDOW w AS (PARTITION BY customer_id ORDER BY timestamp, "partition", "offset")),
+numbered AS (
+  SELECT *, sum(CASE WHEN n = 1 OR "group" IS DISTINCT FROM before THEN 1 ELSE 0 END) OVER (
+    PARTITION BY customer_id ORDER BY n) AS period FROM ordered),
+periods AS (
+  SELECT customer_id, period::BIGINT AS period, max("group") AS "group", min(timestamp) AS valid_from, count(*) AS messages
+  FROM numbered GROUP BY 1, 2)
+SELECT customer_id, period, "group", valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY period) AS valid_to, messages
+FROM periods"""

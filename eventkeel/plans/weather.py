@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeel.operators import aggregates, filters
+from eventkeel.operators.runs import with_previous
 from eventkeel.plans.common import load
 
 STATS_SQL = "count(temperature) AS n, avg(temperature) AS mean, stddev_pop(temperature) AS stdev, " \
@@ -95,3 +96,29 @@ def station_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile per station (values present in the data)."""
     return aggregates.approx_quantiles(weather(spark, data_dir), "temperature", ["wsid"], {"p50": 0.5, "p95": 0.95})
+
+
+def station_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken stretches of hours without a reading, between two readings of a station.
+
+    A row counts as a reading even if all its measurements are null; rows whose date or hour
+    does not exist are ignored.
+    """
+    start = F.try_make_timestamp(*[F.col(c) for c in ("year", "month", "day", "hour")], F.lit(0), F.lit(0), F.lit("UTC"))
+    hours = weather(spark, data_dir).select("wsid", F.floor(F.unix_seconds(start) / 3600).alias("hour")).where("hour IS NOT NULL").distinct()
+    paired = with_previous(spark, hours, ["wsid"], ["hour"], ["hour"])
+    missing = F.col("hour") - F.col("previous.hour") - 1
+    return paired.where(missing > 0).select(
+        "wsid", F.timestamp_seconds((F.col("previous.hour") + 1) * 3600).alias("gap_start"),
+        F.timestamp_seconds((F.col("hour") - 1) * 3600).alias("gap_end"), missing.alias("missing_hours"))
+
+
+READING_GAPS_ORACLE_SQL = """
+WITH dated AS (
+  SELECT DISTINCT wsid, try_strptime(printf('%04d-%02d-%02d %02d', year, month, day, hour), '%Y-%m-%d %H') AS h
+  FROM raw_weather_data WHERE hour BETWEEN 0 AND 23),
+paired AS (SELECT wsid, h, lag(h) OVER (PARTITION BY wsid ORDER BY h) AS before FROM dated WHERE h IS NOT NULL)
+SELECT wsid, (before + INTERVAL 1 HOUR)::TIMESTAMPTZ AS gap_start, (h - INTERVAL 1 HOUR)::TIMESTAMPTZ AS gap_end,
+       date_diff('hour', before, h) - 1 AS missing_hours
+FROM paired WHERE date_diff('hour', before, h) > 1
+"""

@@ -5,18 +5,22 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeel.functions.events import encode_json
 from eventkeel.operators import aggregates, filters, keyed
 from eventkeel.operators.ordering import position_within_groups
+from eventkeel.operators.runs import number_runs
 from eventkeel.plans.common import WIDE_COLUMNS, WIDE_SCHEMA, fresh_namespace, load, log
 from eventkeel.sources.topic import publish_to_topic, read_topic
 
 # The store-activity query: event counts per store and type, nulls as their own groups.
 STORE_ACTIVITY_SQL = "SELECT store_name, event_type, count(store_name) FROM customer_events GROUP BY store_name, event_type"
 
+# A customer's visit ends when nothing happens for this long.
+SESSION_PAUSE_MINUTES = 30
+
 STORE_ACTIVITY_ORACLE_SQL = """
 SELECT store_name, event_type, count(store_name) AS events
 FROM events_by_customer GROUP BY store_name, event_type
@@ -100,6 +104,11 @@ class RekeyResult:
     merged_rows: int
 
 
+def key_time() -> Column:
+    """An event's time as a key column holds it, in whole milliseconds."""
+    return F.date_trunc("millisecond", "time").cast("timestamp")
+
+
 def rekey(spark: SparkSession, events: DataFrame, namespace: str) -> RekeyResult:
     """Copy customer-keyed events into ``customer_events_by_staff`` keyed (staff_name; time, id).
 
@@ -109,10 +118,9 @@ def rekey(spark: SparkSession, events: DataFrame, namespace: str) -> RekeyResult
     """
     _, by_staff = create_event_tables(spark, namespace)
     keyed.truncate(spark, by_staff)
-    rows = events.select(*WIDE_COLUMNS).withColumn("time", F.date_trunc("millisecond", "time").cast("timestamp"))
+    rows = events.select(*WIDE_COLUMNS).withColumn("time", key_time())
     keyable = filters.filter_is_null(rows, "staff_name", keep_null=False)
-    first = F.min(F.struct(*[c for c in REKEY_COLUMNS if c not in by_staff.key])).alias("first")
-    keyed.upsert(spark, by_staff, keyable.groupBy(*by_staff.key).agg(first).select(*by_staff.key, "first.*"), unique=True)
+    keyed.upsert(spark, by_staff, first_by_staff(keyable, by_staff.key), unique=True)
     rejects = f"`{namespace}`.customer_events_without_staff"
     filters.filter_is_null(rows, "staff_name").write.mode("overwrite").saveAsTable(rejects)
     found = rows.agg(F.count("staff_name").alias("keyable"), F.count_if(F.col("staff_name").isNull()).alias("rejected")).first()
@@ -197,3 +205,82 @@ def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = f"{run_folder(spark, 'topic')}/customer_events"
     publish_to_topic(messages, topic)
     return read_topic(spark, topic).select("key", "value")
+
+
+def customer_sessions(spark: SparkSession, events: DataFrame, pause_minutes: int = SESSION_PAUSE_MINUTES) -> DataFrame:
+    """Each customer's visits: runs of events with no pause of over ``pause_minutes`` between them."""
+    pause = pause_minutes * 60_000_000
+    runs = number_runs(spark, events.select("customer_id", "time", "id", "event_type", "store_name"), ["customer_id"], ["time", "id"], ["time"],
+                       lambda before: F.unix_micros("time") - F.unix_micros(before["time"]) > pause, "session")
+    place = F.struct("time", "id")
+    return runs.groupBy("customer_id", "session").agg(
+        F.min("time").alias("session_start"), F.max("time").alias("session_end"), F.count(F.lit(1)).alias("events"),
+        F.count_distinct("store_name").alias("stores"), F.min_by("event_type", place).alias("first_event_type"),
+        F.max_by("event_type", place).alias("last_event_type")).drop("session")
+
+
+def job_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every customer's visits, split by pauses of over 30 minutes, in a table keyed by customer and start."""
+    namespace, _ = fresh_namespace(spark, "test")
+    sessions = keyed.create_keyed_table(spark, namespace, "customer_sessions", SESSION_SCHEMA, ["customer_id"], ["session_start"])
+    keyed.upsert(spark, sessions, customer_sessions(spark, load(spark, data_dir, "events_by_customer")), unique=True)
+    return keyed.read_keyed(spark, sessions)
+
+
+SESSION_SCHEMA = ("customer_id string, session_start timestamp, session_end timestamp, events bigint, stores bigint, "
+                  "first_event_type string, last_event_type string")
+SESSIONS_ORACLE_SQL = """
+WITH paired AS (
+  SELECT *, lag(time) OVER (PARTITION BY customer_id ORDER BY time, id) AS before FROM events_by_customer),
+numbered AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR time - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END) OVER (
+    PARTITION BY customer_id ORDER BY time, id ROWS UNBOUNDED PRECEDING) AS session FROM paired)
+SELECT customer_id, min(time) AS session_start, max(time) AS session_end, count(*) AS events,
+       count(DISTINCT store_name) AS stores, first(event_type ORDER BY time, id) AS first_event_type,
+       last(event_type ORDER BY time, id) AS last_event_type
+FROM numbered GROUP BY customer_id, session
+"""
+
+
+def first_by_staff(events: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Of the events sharing a staff-keyed table's key, the one with the smallest customer, whole."""
+    first = F.min(F.struct(*[c for c in REKEY_COLUMNS if c not in key])).alias("first")
+    return events.groupBy(*key).agg(first).select(*key, "first.*")
+
+
+def erase_customer(spark: SparkSession, by_customer: keyed.KeyedTable, by_staff: keyed.KeyedTable, customer: str) -> dict[str, int]:
+    """Erase one customer's events from both event tables; returns the number of rows erased from each.
+
+    Events of other customers that had lost their place in the staff-keyed table to an erased
+    one come back. The erased rows are gone from the stored files too.
+    """
+    stored = keyed.read_keyed(spark, by_staff)
+    freed = stored.where(F.col("customer_id") == customer).select(*by_staff.key)
+    others = keyed.read_keyed(spark, by_customer).where(F.col("customer_id") != customer).withColumn("time", key_time())
+    # Written before anything is erased, so that an interrupted job can be run again from the start.
+    returning = first_by_staff(others.join(freed, list(by_staff.key), "left_semi"), by_staff.key)
+    keyed.upsert(spark, by_staff, returning, unique=True)
+    return {by_customer.name: keyed.erase(spark, by_customer, F.col("customer_id") == customer),
+            by_staff.name: keyed.erase(spark, by_staff, F.col("customer_id") == customer)}
+
+
+def job_erase_customer(spark: SparkSession, data_dir: str, customer: str = "velkaro") -> DataFrame:
+    """Store both event tables, erase one customer from them, and return the rows that remain in either."""
+    namespace, _ = fresh_namespace(spark, "test")
+    by_customer, _ = create_event_tables(spark, namespace)
+    keyed.upsert(spark, by_customer, load(spark, data_dir, "events_by_customer"))
+    by_staff = rekey(spark, keyed.read_keyed(spark, by_customer), namespace).table
+    for name, rows in erase_customer(spark, by_customer, by_staff, customer).items():
+        print(f"{rows} rows of {customer} erased from {name}", file=sys.stderr)
+    remaining = [keyed.read_keyed(spark, table).select(F.lit(table.name).alias("table_name"), "customer_id", "time", "id", "staff_name")
+                 for table in (by_customer, by_staff)]
+    return remaining[0].union(remaining[1])
+
+
+ERASE_ORACLE_SQL = """
+WITH kept AS (SELECT * FROM events_by_customer WHERE customer_id <> 'velkaro')
+SELECT 'customer_events' AS table_name, customer_id, time, id, staff_name FROM kept
+UNION ALL
+SELECT 'customer_events_by_staff', min(customer_id), time, id, staff_name
+FROM kept WHERE staff_name IS NOT NULL GROUP BY time, id, staff_name
+"""

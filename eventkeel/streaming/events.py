@@ -35,6 +35,7 @@ EVENT_SCHEMA = (
     "event_type string"
 )
 EVENT_COLUMNS = ("customer_id", "time", "staff_id", "store_type", "group", "content", "event_type")
+VERSIONED_OUTPUTS = frozenset({"events", "groups", "rejects"})
 ALL_OUTPUTS = frozenset({"events", "groups", "counts", "sizes", "rejects", "reject_counts"})
 
 
@@ -64,7 +65,8 @@ def create_ingest_tables(spark: SparkSession, namespace: str, outputs: frozenset
     tables = IngestTables(namespace)
     for output in outputs:
         name, schema, partition_key, clustering = specs[output]
-        tables.tables[output] = keyed.create_keyed_table(spark, namespace, name, schema, partition_key, clustering)
+        tables.tables[output] = keyed.create_keyed_table(spark, namespace, name, schema, partition_key, clustering,
+                                                            versioned=output in VERSIONED_OUTPUTS)
     return tables
 
 
@@ -137,22 +139,22 @@ def ingest_stream(
 
 def event_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Accepted events per arrival interval and ``customer-event_type``."""
-    return interval_totals(keyed.read_distinct(spark, tables["counts"]), "number", "name_and_type")
+    return interval_totals(keyed.read_keyed(spark, tables["counts"]), "number", "name_and_type")
 
 
 def last_event_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Each ``customer-event_type``'s count in the last interval holding it; earlier ones do not add up."""
-    return last_totals(keyed.read_distinct(spark, tables["counts"]), "number", "name_and_type")
+    return last_totals(keyed.read_keyed(spark, tables["counts"]), "number", "name_and_type")
 
 
 def reject_counts(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Rejected messages per arrival interval and reason."""
-    return interval_totals(keyed.read_distinct(spark, tables["reject_counts"]), "rejects", "reason")
+    return interval_totals(keyed.read_keyed(spark, tables["reject_counts"]), "rejects", "reason")
 
 
 def batch_sizes(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """Messages per arrival interval, rejected ones included."""
-    return interval_totals(keyed.read_distinct(spark, tables["sizes"]), "messages")
+    return interval_totals(keyed.read_keyed(spark, tables["sizes"]), "messages")
 
 
 def read_events_with_static_group(spark: SparkSession, tables: IngestTables) -> DataFrame:

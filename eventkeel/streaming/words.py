@@ -89,14 +89,14 @@ def word_batch(
 
 def last_word_counts(spark: SparkSession, tables: WordTables) -> DataFrame:
     """Each word's count in the last interval holding it; earlier ones do not add up."""
-    return last_totals(keyed.read_distinct(spark, tables["counts"]), "number", "word")
+    return last_totals(keyed.read_keyed(spark, tables["counts"]), "number", "word")
 
 
 def interval_figures(spark: SparkSession, tables: WordTables) -> DataFrame:
     """Per arrival interval: lines archived, distinct words and preview size."""
-    words_seen = interval_totals(keyed.read_distinct(spark, tables["counts"]), "number", "word")
+    words_seen = interval_totals(keyed.read_keyed(spark, tables["counts"]), "number", "word")
     distinct = words_seen.groupBy("batch_start").agg(F.count(F.lit(1)).alias("distinct_words"))
-    lines = interval_totals(keyed.read_distinct(spark, tables["lines"]), "lines_archived")
+    lines = interval_totals(keyed.read_keyed(spark, tables["lines"]), "lines_archived")
     found = F.coalesce("distinct_words", F.lit(0))
     return lines.join(distinct, "batch_start", "left").select(
         "batch_start", "lines_archived", found.alias("distinct_words"),

@@ -13,9 +13,9 @@ from eventkeel.plans import wide
 from eventkeel.plans.common import fresh_namespace
 
 
-def kv_table(spark):
+def kv_table(spark, versioned=False):
     namespace, _ = fresh_namespace(spark, "test")
-    return keyed.create_keyed_table(spark, namespace, "kv", "key string, value int", ["key"])
+    return keyed.create_keyed_table(spark, namespace, "kv", "key string, value int", ["key"], versioned=versioned)
 
 
 def rows_of(spark, table):
@@ -54,9 +54,9 @@ def test_versions_decide_whatever_the_write_order(spark):
         [("k", 1, 10), ("k", 2, 30), ("j", 7, 5), ("k", 3, 20), ("j", None, 6)], "key string, value int, v bigint"
     )
     version = [F.col("v")]
-    in_one = kv_table(spark)
+    in_one = kv_table(spark, versioned=True)
     keyed.upsert(spark, in_one, writes, version=version)
-    newest_first = kv_table(spark)
+    newest_first = kv_table(spark, versioned=True)
     keyed.upsert(spark, newest_first, writes.where("v >= 20"), version=version)
     keyed.upsert(spark, newest_first, writes.where("v < 20"), version=version)
     assert rows_of(spark, in_one) == rows_of(spark, newest_first) == [("j", None), ("k", 2)]
@@ -156,3 +156,103 @@ def test_positions_match_a_window_with_a_hot_group(spark):
     window = Window.partitionBy("g").orderBy("t", "id")
     expected = rows.withColumn("position", F.row_number().over(window).cast("bigint"))
     assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, expected.select(*ours.columns).collect()))
+
+
+def halves_written_at_once(spark, table, writes):
+    """Run two jobs that each hold their rows back until the other has begun to write."""
+    from concurrent.futures import ThreadPoolExecutor
+    from threading import Barrier
+
+    begun = Barrier(2, timeout=60)
+    publish = keyed._publish
+
+    def together(*args):
+        begun.wait()
+        publish(*args)
+        begun.wait()
+
+    keyed._publish = together
+    try:
+        with ThreadPoolExecutor(2) as jobs:
+            list(jobs.map(lambda half: keyed.upsert(spark, table, writes.where(F.col("v") % 2 == half), version=[F.col("v")]), (0, 1)))
+    finally:
+        keyed._publish = publish
+
+
+def test_jobs_that_write_at_once_lose_no_row(spark):
+    writes = spark.range(60_000).select((F.col("id") % 40_000).cast("string").alias("key"), F.col("id").cast("int").alias("value"), F.col("id").alias("v"))
+    for _ in range(3):
+        table = kv_table(spark, versioned=True)
+        halves_written_at_once(spark, table, writes)
+        found = keyed.read_keyed(spark, table).agg(F.count("*"), F.sum("value")).first()
+        assert tuple(found) == (40_000, sum(range(20_000, 60_000)))
+
+
+def test_writes_with_and_without_versions_do_not_mix(spark):
+    row = spark.createDataFrame([("a", 1)], "key string, value int")
+    with pytest.raises(ValueError, match="needs a version"):
+        keyed.upsert(spark, kv_table(spark, versioned=True), row)
+    with pytest.raises(ValueError, match="takes no version"):
+        keyed.upsert(spark, kv_table(spark), row, version=[F.lit(1)])
+
+
+def stored_files(spark, table):
+    return {f for f in spark.read.option("recursiveFileLookup", "true").parquet(table.location).inputFiles()}
+
+
+def test_compaction_keeps_newest_rows_and_later_writes(spark, monkeypatch):
+    table = kv_table(spark)
+    for rows in ([("a", 1), ("b", 1)], [("a", 2)], [("b", None), ("c", 3)]):
+        keyed.upsert(spark, table, spark.createDataFrame(rows, "key string, value int"))
+    expected, merge = [("a", 2), ("b", None), ("c", 3)], keyed._publish
+    old_files = stored_files(spark, table)
+
+    def write_meanwhile(*args):
+        monkeypatch.setattr(keyed, "_publish", merge)
+        keyed.upsert(spark, table, spark.createDataFrame([("d", 4), ("a", 9)], "key string, value int"))
+        merge(*args)
+
+    monkeypatch.setattr(keyed, "_publish", write_meanwhile)
+    keyed.compact(spark, table)
+    expected = [("a", 9), *expected[1:], ("d", 4)]
+    assert rows_of(spark, table) == expected and len(keyed.stored_writes(spark, table)) == 2
+    keyed.compact(spark, table)
+    assert spark.table(table.log).count() == 4 and rows_of(spark, table) == expected
+    assert not old_files & stored_files(spark, table)
+    assert keyed.compact(spark, table) is None
+
+
+@pytest.mark.parametrize("step", ["_publish", "_drop_writes"])
+def test_a_compaction_that_stops_halfway_changes_nothing_to_read(spark, monkeypatch, step):
+    table = kv_table(spark)
+    for value in (1, 2):
+        keyed.upsert(spark, table, spark.createDataFrame([("a", value), (f"b{value}", 0)], "key string, value int"))
+    before = rows_of(spark, table)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(keyed, step, stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            keyed.compact(spark, table)
+    assert rows_of(spark, table) == before
+    keyed.compact(spark, table)
+    assert rows_of(spark, table) == before and spark.table(table.log).count() == 3
+
+
+def test_erased_customers_leave_no_trace_in_files(spark):
+    namespace, _ = fresh_namespace(spark, "test")
+    events = seed_events(spark)
+    shared = events.limit(1).withColumn("customer_id", F.lit("customer-2"))
+    by_customer, _ = wide.create_event_tables(spark, namespace)
+    for part in (events, events.limit(2), shared):
+        keyed.upsert(spark, by_customer, part)
+    by_staff = wide.rekey(spark, keyed.read_keyed(spark, by_customer), namespace).table
+    assert keyed.read_keyed(spark, by_staff).where("customer_id = 'customer-2'").count() == 0
+    for rows in (4, 0):
+        assert wide.erase_customer(spark, by_customer, by_staff, "customer-1") == {by_customer.name: rows, by_staff.name: rows}
+        assert [r.customer_id for t in (by_customer, by_staff) for r in keyed.read_keyed(spark, t).collect()] == ["customer-2"] * 2
+        for table in (by_customer, by_staff):
+            left = spark.read.option("recursiveFileLookup", "true").parquet(table.location)
+            assert left.where("customer_id = 'customer-1'").count() == 0

@@ -13,6 +13,7 @@ BATCH_CASES = {
     "agg_group_count": (relational.agg_group_count, relational.GROUP_COUNT_ORACLE_SQL),
     "agg_max_row": (kv.agg_max_row, kv.MAX_ROW_ORACLE_SQL),
     "agg_summary_stats": (weather.agg_summary_stats, weather.SUMMARY_ORACLE_SQL),
+    "concurrent_upserts": (kv.concurrent_upserts, kv.LAST_WRITES_ORACLE_SQL),
     "clustering_order": (wide.clustering_order, wide.CLUSTERING_ORDER_ORACLE_SQL),
     "composite_key": (messages.composite_key, messages.COMPOSITE_KEY_ORACLE_SQL),
     "filter_id_range": (relational.filter_id_range, relational.ID_RANGE_ORACLE_SQL),
@@ -20,6 +21,9 @@ BATCH_CASES = {
     "filter_key_equals": (weather.filter_key_equals, weather.STATION_ROWS_ORACLE_SQL),
     "first_row": (kv.first_row, kv.FIRST_ROW_ORACLE_SQL),
     "jdbc_range_scan": (relational.jdbc_range_scan, relational.ID_RANGE_ORACLE_SQL),
+    "job_customer_group_history": (messages.job_customer_group_history, messages.GROUP_HISTORY_ORACLE_SQL),
+    "job_customer_sessions": (wide.job_customer_sessions, wide.SESSIONS_ORACLE_SQL),
+    "job_erase_customer": (wide.job_erase_customer, wide.ERASE_ORACLE_SQL),
     "job_rekey_table": (wide.job_rekey_table, wide.REKEY_ORACLE_SQL),
     "job_relational_migration": (relational.job_relational_migration, relational.MIGRATION_ID_RANGE_ORACLE_SQL),
     "job_station_stats": (weather.job_station_stats, weather.STATION_STATS_ORACLE_SQL),
@@ -39,6 +43,8 @@ BATCH_CASES = {
     "station_daily_stats": (weather.station_daily_stats, weather.DAILY_ORACLE_SQL),
     "station_monthly_stats": (weather.station_monthly_stats, weather.MONTHLY_ORACLE_SQL),
     "station_stats_by_station": (weather.station_stats_by_station, weather.BY_STATION_ORACLE_SQL),
+    "station_reading_gaps": (weather.station_reading_gaps, weather.READING_GAPS_ORACLE_SQL),
+    "table_compact": (kv.table_compact, kv.KV_ORACLE_SQL),
     "table_create": (wide.table_create, wide.TABLE_SCAN_ORACLE_SQL),
     "table_insert_values": (kv.table_insert_values, kv.KV_ORACLE_SQL),
     "table_scan": (wide.table_scan, wide.TABLE_SCAN_ORACLE_SQL),
