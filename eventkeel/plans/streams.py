@@ -1,29 +1,28 @@
 """Stream jobs over the stored topic (``event_messages``) and line table (``text_lines``).
 
-The stored tables are replayed as file streams (``stage_stream_files``) in order of arrival,
-a slice of the table per micro-batch. Every job runs until the replay is exhausted and returns
-what it stored. Live sources (Kafka, a
-socket) plug into the same stream functions in :mod:`eventkeel.streaming`.
+The stored tables' own files are streamed, a limited number of bytes per micro-batch. No result
+depends on where micro-batches are cut or in which order files come. Every job runs until all
+files are read and returns what it stored. Live sources (Kafka, a socket) plug into the same
+stream functions in :mod:`eventkeel.streaming`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeel.functions.uuids import time_uuid_ticks
 from eventkeel.operators import keyed
 from eventkeel.operators.ordering import position_within_groups
-from eventkeel.plans.common import fresh_namespace, load
+from eventkeel.plans.common import fresh_namespace
 from eventkeel.plans.messages import DECODED_CTE
 from eventkeel.sources.lines import read_line_stream
-from eventkeel.sources.topic import TOPIC_COLUMNS, read_topic_stream
-from eventkeel.streaming import events as stream_events
+from eventkeel.sources.topic import read_topic_stream
+from eventkeel.streaming import event_times, events as stream_events
 from eventkeel.streaming import words as stream_words
-from eventkeel.streaming.replay import stage_stream_files
 
-# Micro-batches in which a stored table is replayed; results do not depend on it.
-REPLAY_SLICES = 4
+# A micro-batch takes files of up to this size in all, so that it fits the cluster's disks.
+BATCH_BYTES = 64 << 30
 TIMELINE_CUSTOMER = "velkaro"
 
 MICRO_BATCH_ORACLE_SQL = """
@@ -39,27 +38,28 @@ TOPIC_SOURCE_ORACLE_SQL = 'SELECT key, value, topic, "partition", "offset", time
 LINE_SOURCE_ORACLE_SQL = "SELECT value, received_at FROM text_lines"
 
 
-def _replayed_topic(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    path = f"{folder}/topic"
-    messages = load(spark, data_dir, "event_messages").select(*TOPIC_COLUMNS)
-    return read_topic_stream(spark, path, max_files_per_trigger=stage_stream_files(messages, path, "timestamp", REPLAY_SLICES))
+def _stored_stream(data_dir: str, name: str) -> str:
+    """A stored table as a file stream's source: a pattern, since a stream takes no single file by its plain name."""
+    return f"{data_dir.rstrip('/')}/{name}[.]parquet"
 
 
-def _replayed_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    path = f"{folder}/lines"
-    lines = load(spark, data_dir, "text_lines").select("value", "received_at")
-    return read_line_stream(spark, path, max_files_per_trigger=stage_stream_files(lines, path, "received_at", REPLAY_SLICES))
+def _replayed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_topic_stream(spark, _stored_stream(data_dir, "event_messages"), max_bytes_per_trigger=BATCH_BYTES)
 
 
-def ingest(spark: SparkSession, data_dir: str, outputs: frozenset[str]) -> stream_events.IngestTables:
+def _replayed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_line_stream(spark, _stored_stream(data_dir, "text_lines"), max_bytes_per_trigger=BATCH_BYTES)
+
+
+def ingest(spark: SparkSession, data_dir: str, outputs: frozenset[str], wanted: Column | None = None) -> stream_events.IngestTables:
     namespace, folder = fresh_namespace(spark, "streaming")
-    return stream_events.ingest_stream(spark, _replayed_topic(spark, data_dir, folder), namespace,
-                                       f"{folder}/checkpoint", outputs)
+    return stream_events.ingest_stream(spark, _replayed_topic(spark, data_dir), namespace,
+                                       f"{folder}/checkpoint", outputs, wanted=wanted)
 
 
 def count_words(spark: SparkSession, data_dir: str, outputs: frozenset[str]) -> stream_words.WordTables:
     namespace, folder = fresh_namespace(spark, "test")
-    return stream_words.word_count_stream(spark, _replayed_lines(spark, data_dir, folder), namespace,
+    return stream_words.word_count_stream(spark, _replayed_lines(spark, data_dir), namespace,
                                           f"{folder}/checkpoint", outputs)
 
 
@@ -74,14 +74,14 @@ def _sink_and_read(spark: SparkSession, stream: DataFrame, folder: str) -> DataF
 def stream_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the topic from the earliest offset; every message once, unchanged."""
     _, folder = fresh_namespace(spark, "streaming")
-    received = _sink_and_read(spark, _replayed_topic(spark, data_dir, folder), folder)
+    received = _sink_and_read(spark, _replayed_topic(spark, data_dir), folder)
     return received.select("key", "value", "topic", "partition", "offset", "timestamp")
 
 
 def stream_line_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receive the lines as a replayable stream; every line once, with its arrival time."""
     _, folder = fresh_namespace(spark, "test")
-    return _sink_and_read(spark, _replayed_lines(spark, data_dir, folder), folder).select("value", "received_at")
+    return _sink_and_read(spark, _replayed_lines(spark, data_dir), folder).select("value", "received_at")
 
 
 def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +91,9 @@ def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch: its size and how many rows its preview printed (at most ten)."""
-    tables = ingest(spark, data_dir, frozenset({"sizes"}))
-    shown = F.least("messages", F.lit(stream_events.PREVIEW_ROWS)).cast("int")
-    return stream_events.batch_sizes(spark, tables).select(
-        "batch_start", F.col("messages").alias("batch_rows"), shown.alias("preview_rows"))
+    """Per batch: its size and how many rows its preview kept and printed (at most ten)."""
+    tables = ingest(spark, data_dir, frozenset({"sizes", "preview"}))
+    return stream_events.batch_previews(spark, tables)
 
 
 def stream_batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +128,8 @@ def job_stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_event_timeline(spark: SparkSession, data_dir: str, customer: str = TIMELINE_CUSTOMER) -> DataFrame:
     """One customer's ingested events, oldest embedded time first (then by UUID text)."""
-    tables = ingest(spark, data_dir, frozenset({"events"}))
-    events = keyed.read_keyed(spark, tables["events"]).where(F.col("customer_id") == F.lit(customer))
+    tables = ingest(spark, data_dir, frozenset({"events"}), wanted=F.col("customer_id") == customer)
+    events = keyed.read_keyed(spark, tables["events"])
     ranked = position_within_groups(spark, events, [], [time_uuid_ticks("time"), F.col("time")])
     return ranked.select("position", "time", "event_type", "content")
 
@@ -139,7 +137,7 @@ def customer_event_timeline(spark: SparkSession, data_dir: str, customer: str =
 def stream_running_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of accepted events per key over the whole stream (state carried across batches)."""
     namespace, folder = fresh_namespace(spark, "streaming")
-    totals = stream_events.running_event_totals(spark, _replayed_topic(spark, data_dir, folder), namespace,
+    totals = stream_events.running_event_totals(spark, _replayed_topic(spark, data_dir), namespace,
                                                 f"{folder}/checkpoint")
     return keyed.read_keyed(spark, totals)
 
@@ -165,11 +163,17 @@ def job_stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of every word over the whole line stream."""
     namespace, folder = fresh_namespace(spark, "test")
-    totals = stream_words.running_word_totals(spark, _replayed_lines(spark, data_dir, folder), namespace,
+    totals = stream_words.running_word_totals(spark, _replayed_lines(spark, data_dir), namespace,
                                               f"{folder}/checkpoint")
     return keyed.read_keyed(spark, totals)
 
 
+def job_stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour in which they happened and per type; late messages still count, resent ones count once."""
+    namespace, folder = fresh_namespace(spark, "streaming")
+    parts = event_times.event_time_stream(spark, _replayed_topic(spark, data_dir), namespace, f"{folder}/checkpoint")
+    return event_times.events_by_hour(spark, parts)
+
 
 _EVENT_BATCH = "to_timestamp((epoch_ms(timestamp) // 10000) * 10)"
 _LINE_BATCH = "to_timestamp((epoch_ms(received_at) // 5000) * 5)"
@@ -205,3 +209,15 @@ SELECT l.batch_start, l.lines_archived, coalesce(d.distinct_words, 0) AS distinc
 FROM (SELECT batch_start, count(*) AS lines_archived FROM batched GROUP BY 1) l
 LEFT JOIN (SELECT batch_start, count(DISTINCT word) AS distinct_words FROM line_words GROUP BY 1) d
 USING (batch_start)"""
+EVENT_HOURS_ORACLE_SQL = f"""WITH {DECODED_CTE},
+messages AS (
+  SELECT *, coalesce(time, "partition" || '-' || "offset") AS event,
+         coalesce(make_timestamptz((('0x' || time[16:18] || time[10:13] || time[1:8])::BIGINT - 122192928000000000) // 10), timestamp) AS happened_at
+  FROM accepted),
+events AS (
+  SELECT customer_id, event, min(timestamp) AS first_arrival, min(happened_at) AS happened_at,
+         arg_max(coalesce(event_type, 'BUY'), (timestamp, "partition", "offset")) AS event_type
+  FROM messages GROUP BY ALL)
+SELECT date_trunc('hour', happened_at) AS hour_start, event_type, count(*) AS events,
+       count(*) FILTER (first_arrival >= date_trunc('hour', happened_at) + INTERVAL 1 HOUR) AS late_events
+FROM events GROUP BY ALL"""

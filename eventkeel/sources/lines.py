@@ -21,9 +21,12 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return frame.select(F.col("value"), F.col("timestamp").alias("received_at"))
 
 
-def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines (with arrival times) from a folder of Parquet files, in file arrival order."""
+def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Lines (with arrival times) from a folder of Parquet files, in file arrival order; a micro-batch takes limited files or bytes."""
     reader = spark.readStream.schema(LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path)

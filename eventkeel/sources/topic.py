@@ -44,12 +44,18 @@ def read_topic_stream(
     path: str | None = None,
     kafka: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream a topic from the earliest offset; progress lives in the query's checkpoint."""
+    """Stream a topic from the earliest offset; progress lives in the query's checkpoint.
+
+    A micro-batch of the folder stand-in takes a limited number of files or of bytes, not both.
+    """
     if kafka:
         options = {"startingOffsets": "earliest", **kafka}
         return _decode_kafka(spark.readStream.format("kafka").options(**options).load())
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(path).select(*TOPIC_COLUMNS)

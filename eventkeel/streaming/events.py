@@ -9,26 +9,29 @@ Per micro-batch (decoded once, then persisted):
   interval's events per ``customer-event_type``, of its messages and of its rejects per reason.
   ``event_counts``, ``last_event_counts``, ``batch_sizes`` and ``reject_counts`` add them up.
 * ``rejects`` keyed (topic, partition, offset): undecodable messages with their reason.
+* ``message_previews`` keyed (batch_start; topic, partition, offset): the first messages of each interval.
+
+Messages are decoded only if an output needs their fields.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventkeel.functions import events as ev
 from eventkeel.operators import keyed
 from eventkeel.operators.keyed import micros
 from eventkeel.operators.partitioning import spread
-from eventkeel.plans.common import preview
 from eventkeel.streaming.intervals import interval_totals, last_totals
+from eventkeel.streaming.previews import keep_preview, preview_sizes
 from eventkeel.streaming.runner import arrival_interval, run_batches
 
 # Event streams are cut into batches of 10 seconds of arrival time.
 EVENT_INTERVAL_SECONDS = 10
-PREVIEW_ROWS = 10
+ARRIVAL = ["timestamp", "partition", "offset"]
 
 EVENT_SCHEMA = (
     "customer_id string, time string, staff_id string, store_type string, group string, content string, "
@@ -36,7 +39,8 @@ EVENT_SCHEMA = (
 )
 EVENT_COLUMNS = ("customer_id", "time", "staff_id", "store_type", "group", "content", "event_type")
 VERSIONED_OUTPUTS = frozenset({"events", "groups", "rejects"})
-ALL_OUTPUTS = frozenset({"events", "groups", "counts", "sizes", "rejects", "reject_counts"})
+ALL_OUTPUTS = frozenset({"events", "groups", "counts", "sizes", "rejects", "reject_counts", "preview"})
+UNDECODED_OUTPUTS = frozenset({"sizes", "preview"})
 
 
 @dataclass
@@ -61,6 +65,8 @@ def create_ingest_tables(spark: SparkSession, namespace: str, outputs: frozenset
                           ["batch_start", "reason", "write_id"], []),
         "rejects": ("rejects", "topic string, partition int, offset bigint, value string, reason string",
                     ["topic", "partition", "offset"], []),
+        "preview": ("message_previews", "batch_start timestamp, topic string, partition int, offset bigint, timestamp timestamp, value string",
+                    ["batch_start"], ["topic", "partition", "offset"]),
     }
     tables = IngestTables(namespace)
     for output in outputs:
@@ -81,13 +87,26 @@ def ingest_batch(
     write_id: int,
     interval_seconds: int = EVENT_INTERVAL_SECONDS,
     show_preview: bool = True,
+    wanted: Column | None = None,
 ) -> None:
-    """Write one micro-batch of topic messages to every ingest table present in ``tables``."""
+    """Write one micro-batch of topic messages to every ingest table present in ``tables``.
+
+    ``wanted`` limits which accepted events are stored, for a job that needs only some of them.
+    """
     outputs = set(tables.tables)
-    decoded = ev.decode_events(spread(batch)).withColumn("batch_start", arrival_interval("timestamp", interval_seconds))
+    part = F.lit(write_id).cast("bigint").alias("write_id")
+    arrived = batch.withColumn("batch_start", arrival_interval("timestamp", interval_seconds))
+    if "sizes" in outputs:
+        sizes = arrived.groupBy("batch_start", part).agg(F.count(F.lit(1)).alias("messages"))
+        keyed.upsert(spark, tables["sizes"], sizes, write_id=write_id, unique=True)
+    if "preview" in outputs:
+        keep_preview(spark, tables["preview"], arrived, ARRIVAL, write_id, show_preview)
+    if not outputs - UNDECODED_OUTPUTS:
+        return
+    decoded = ev.decode_events(spread(arrived))
     decoded = ev.with_event_defaults(decoded, F.current_timestamp(), "partition", "offset").persist()
     try:
-        accepted = decoded.where(F.col("reject_reason").isNull())
+        accepted = decoded.where(F.col("reject_reason").isNull() & (F.lit(True) if wanted is None else wanted))
         if "rejects" in outputs:
             rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
                 "topic", "partition", "offset", "timestamp", "value", F.col("reject_reason").alias("reason")
@@ -97,7 +116,6 @@ def ingest_batch(
             keyed.upsert(spark, tables["events"], accepted, version=arrival_version(), write_id=write_id)
         if "groups" in outputs:
             keyed.upsert(spark, tables["groups"], accepted, version=arrival_version(), write_id=write_id)
-        part = F.lit(write_id).cast("bigint").alias("write_id")
         if "counts" in outputs:
             key = ev.composite_key("customer_id", "event_type").alias("name_and_type")
             counts = accepted.groupBy("batch_start", key, part).agg(F.count(F.lit(1)).alias("number"))
@@ -107,11 +125,6 @@ def ingest_batch(
             reasons = rejected.groupBy("batch_start", F.col("reject_reason").alias("reason"), part).agg(
                 F.count(F.lit(1)).alias("rejects"))
             keyed.upsert(spark, tables["reject_counts"], reasons, write_id=write_id, unique=True)
-        if "sizes" in outputs:
-            sizes = decoded.groupBy("batch_start", part).agg(F.count(F.lit(1)).alias("messages"))
-            keyed.upsert(spark, tables["sizes"], sizes, write_id=write_id, unique=True)
-        if show_preview:
-            preview(accepted.select(*EVENT_COLUMNS), f"events of batch {write_id}", PREVIEW_ROWS)
     finally:
         decoded.unpersist()
 
@@ -126,12 +139,13 @@ def ingest_stream(
     processing_time: str | None = None,
     timeout_seconds: float | None = None,
     show_preview: bool = True,
+    wanted: Column | None = None,
 ) -> IngestTables:
     """Run the ingest over a streaming topic DataFrame until its input is exhausted."""
     tables = create_ingest_tables(spark, namespace, outputs)
 
     def handle(batch: DataFrame, write_id: int) -> None:
-        ingest_batch(spark, tables, batch, write_id, interval_seconds, show_preview)
+        ingest_batch(spark, tables, batch, write_id, interval_seconds, show_preview, wanted)
 
     run_batches(spark, messages, handle, checkpoint, processing_time=processing_time, timeout_seconds=timeout_seconds)
     return tables
@@ -157,6 +171,13 @@ def batch_sizes(spark: SparkSession, tables: IngestTables) -> DataFrame:
     return interval_totals(keyed.read_keyed(spark, tables["sizes"]), "messages")
 
 
+def batch_previews(spark: SparkSession, tables: IngestTables) -> DataFrame:
+    """Messages per arrival interval and how many of them its preview kept."""
+    shown = preview_sizes(spark, tables["preview"], ARRIVAL)
+    return batch_sizes(spark, tables).join(shown, "batch_start").select(
+        "batch_start", F.col("messages").alias("batch_rows"), "preview_rows")
+
+
 def read_events_with_static_group(spark: SparkSession, tables: IngestTables) -> DataFrame:
     """The customer event table as its readers see it: each row shows its customer's static group.
 

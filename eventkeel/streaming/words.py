@@ -18,14 +18,13 @@ from eventkeel.functions.text import words
 from eventkeel.functions.uuids import row_time_uuid
 from eventkeel.operators import keyed
 from eventkeel.operators.partitioning import spread
-from eventkeel.plans.common import preview
 from eventkeel.streaming.intervals import interval_totals, last_totals
+from eventkeel.streaming.previews import keep_preview, preview_sizes
 from eventkeel.streaming.runner import arrival_interval, run_batches
 
 # Line streams are cut into batches of 5 seconds of arrival time.
 LINE_INTERVAL_SECONDS = 5
-PREVIEW_ROWS = 10
-ALL_OUTPUTS = frozenset({"archive", "counts", "lines"})
+ALL_OUTPUTS = frozenset({"archive", "counts", "lines", "preview"})
 
 
 @dataclass
@@ -44,6 +43,8 @@ def create_word_tables(spark: SparkSession, namespace: str, outputs: frozenset[s
                    ["batch_start", "word", "write_id"]),
         "lines": ("line_count_parts", "batch_start timestamp, write_id bigint, lines_archived bigint",
                   ["batch_start", "write_id"]),
+        "preview": ("word_count_previews", "batch_start timestamp, word string, write_id bigint, number bigint",
+                    ["batch_start", "word", "write_id"]),
     }
     tables = WordTables(namespace)
     for output in outputs:
@@ -73,14 +74,14 @@ def word_batch(
         if "lines" in outputs:
             sizes = lines.groupBy("batch_start", part).agg(F.count(F.lit(1)).alias("lines_archived"))
             keyed.upsert(spark, tables["lines"], sizes, write_id=write_id, unique=True)
-        if "counts" in outputs or show_preview:
+        if outputs & {"counts", "preview"}:
             split = lines.select("batch_start", F.explode(words("value")).alias("word"))
             counts = split.groupBy("batch_start", "word", part).agg(F.count(F.lit(1)).alias("number")).persist()
             try:
                 if "counts" in outputs:
                     keyed.upsert(spark, tables["counts"], counts, write_id=write_id, unique=True)
-                if show_preview:
-                    preview(counts.select("word", "number"), f"word counts of batch {write_id}", PREVIEW_ROWS)
+                if "preview" in outputs:
+                    keep_preview(spark, tables["preview"], counts, ["word"], write_id, show_preview)
             finally:
                 counts.unpersist()
     finally:
@@ -97,10 +98,10 @@ def interval_figures(spark: SparkSession, tables: WordTables) -> DataFrame:
     words_seen = interval_totals(keyed.read_keyed(spark, tables["counts"]), "number", "word")
     distinct = words_seen.groupBy("batch_start").agg(F.count(F.lit(1)).alias("distinct_words"))
     lines = interval_totals(keyed.read_keyed(spark, tables["lines"]), "lines_archived")
-    found = F.coalesce("distinct_words", F.lit(0))
-    return lines.join(distinct, "batch_start", "left").select(
-        "batch_start", "lines_archived", found.alias("distinct_words"),
-        F.least(found, F.lit(PREVIEW_ROWS)).cast("int").alias("preview_rows"))
+    shown = preview_sizes(spark, tables["preview"], ["word"])
+    return lines.join(distinct, "batch_start", "left").join(shown, "batch_start", "left").select(
+        "batch_start", "lines_archived", F.coalesce("distinct_words", F.lit(0)).alias("distinct_words"),
+        F.coalesce("preview_rows", F.lit(0)).alias("preview_rows"))
 
 
 def word_count_stream(

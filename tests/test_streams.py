@@ -112,3 +112,36 @@ def test_event_ingest_counts_and_static_group(spark):
     again = stream_events.ingest_stream(spark, read_topic_stream(spark, topic, max_files_per_trigger=1), namespace,
                                         checkpoint, show_preview=False)
     assert keyed.read_keyed(spark, again["events"]).count() == 5
+
+
+def test_previews_keep_ten_rows_of_each_interval_over_all_micro_batches(spark, capsys):
+    namespace, folder = fresh_namespace(spark, "streaming")
+    topic = f"{folder}/topic"
+    publish(spark, topic, [event("joe", "BUY")] * 7, seconds=0, first_offset=0)
+    publish(spark, topic, ["{bad"] * 6, seconds=1, first_offset=7)
+    publish(spark, topic, [event("joe", "BUY")] * 3, seconds=30, first_offset=13)
+    tables = stream_events.ingest_stream(spark, read_topic_stream(spark, topic, max_files_per_trigger=1), namespace,
+                                         f"{folder}/checkpoint", frozenset({"sizes", "preview"}))
+    shown = sorted(tuple(r)[1:] for r in stream_events.batch_previews(spark, tables).collect())
+    assert shown == [(3, 3), (13, 10)]
+    kept = keyed.read_keyed(spark, tables["preview"])
+    assert kept.count() == capsys.readouterr().err.count(" | Events | ") == 16
+
+
+def test_late_and_resent_messages_correct_their_hour_after_a_restart(spark):
+    from eventkeel.streaming.event_times import event_time_stream, events_by_hour
+
+    namespace, folder = fresh_namespace(spark, "streaming")
+    topic, checkpoint = f"{folder}/topic", f"{folder}/checkpoint"
+    publish(spark, topic, [event("joe", "BUY"), event("ann", "BUY")], seconds=0, first_offset=0)
+    event_time_stream(spark, read_topic_stream(spark, topic), namespace, checkpoint)
+    sent = spark.read.parquet(topic).where("offset = 0")
+    later = F.col("timestamp") + F.expr("INTERVAL 3 HOURS")
+    resent = sent.withColumn("value", F.regexp_replace("value", "BUY", "SELL")).withColumn("offset", F.lit(2).cast("bigint"))
+    late = sent.withColumn("value", F.regexp_replace("value", "joe", "zoe")).withColumn("offset", F.lit(3).cast("bigint"))
+    untimed = sent.withColumn("value", F.lit(event("joe", "BUY"))).withColumn("offset", F.lit(4).cast("bigint"))
+    resent.union(late).union(untimed).withColumn("timestamp", later).coalesce(1).write.mode("append").parquet(topic)
+    for _ in range(2):
+        parts = event_time_stream(spark, read_topic_stream(spark, topic), namespace, checkpoint)
+        got = {(r.hour_start.hour, r.event_type, r.events, r.late_events) for r in events_by_hour(spark, parts).collect()}
+        assert got == {(12, "SELL", 1, 0), (12, "BUY", 2, 1), (15, "BUY", 1, 0)}
