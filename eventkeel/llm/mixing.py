@@ -149,7 +149,7 @@ def fill_gaps(rows: DataFrame, rates: DataFrame) -> DataFrame:
 def apply_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), limit: int = 3, id_col: str = "doc_id",
               text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The input's columns with each row repeated as often as the mix takes it."""
-    keyed = with_row_keys(docs)
+    keyed = with_row_keys(docs, id_col)
     copies = _copies(keyed, F.col(ROW_KEY), weights, limit, id_col, text_col, source_col).where("copies > 0")
     turns = copies.select(F.col("row").alias(ROW_KEY), F.sequence(F.lit(1).cast("bigint"), "copies").alias("_turns"))
     return keyed.join(turns, ROW_KEY).select(*docs.columns, F.explode("_turns").alias("_turn")).drop("_turn")

@@ -238,7 +238,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     The row with the smallest id stays. Rows that repeat an id or have none are texts of their
     own; one without an id stays only if its whole group has none.
     """
-    keyed = with_row_keys(docs)
+    keyed = with_row_keys(docs, id_col)
     groups = near_groups(keyed, shingle_words, percent, ROW_KEY, text_col).select(F.col("id").alias(ROW_KEY), "component_id")
     number = F.col(id_col).cast("bigint")
     ids = keyed.select(ROW_KEY, F.struct(number.isNull().alias("unnamed"), number.alias("id"), ROW_KEY).alias("place"))

@@ -21,12 +21,17 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def with_row_keys(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` with a column ROW_KEY, a number that no two of them share.
+def with_row_keys(rows: DataFrame, id_col: str) -> DataFrame:
+    """Add a column ROW_KEY, a number that no two rows share and that stays the same in every later read.
 
-    Stored, the numbers stay the same in every later read, so decisions find their way back to
-    rows that repeat an id or have none.
+    That is the id if every row has one of its own, which is counted first. Otherwise the rows
+    are stored with new numbers, so that decisions find their way back to rows that repeat an id
+    or have none.
     """
+    number = F.col(id_col).cast("bigint")
+    count, ids = rows.agg(F.count(F.lit(1)), F.count_distinct(number)).first()
+    if count == ids:
+        return rows.withColumn(ROW_KEY, number)
     return stored(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), "row-keys")
 
 

@@ -4,7 +4,9 @@ The tree is fitted on a bounded sample and then files every vector of the table
 query walks the tree best bin first: a priority queue holds the nodes seen so far, and the
 nearest one is opened next. How many leaves a query visits is calibrated: for a few queries the
 true neighbours are found among all vectors, and visits are widened until enough of them lie in
-the visited leaves. Queries meet vectors leaf by leaf, and large leaves are split.
+the visited leaves. Queries meet vectors leaf by leaf, and large leaves are split. Visits go in
+rounds, each to some times as many leaves as the one before, and after the first a leaf gives
+only vectors that can still enter a query's best.
 
 The largest inner product becomes the smallest distance by one more coordinate, which gives all
 vectors the length of the longest.
@@ -30,6 +32,7 @@ CALIBRATION_QUERIES = 200
 LEAF_ROWS = 400
 BRANCHES = 8
 BLOCK_ROWS = 20_000
+FIRST_VISITS, WIDENING = 4, 5
 
 
 class KMeansTree:
@@ -108,18 +111,22 @@ def _matrix(column: pa.Array | pd.Series, size: int) -> np.ndarray:
     return flat.astype(np.float64).reshape(-1, size)
 
 
-def best_pairs(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
-    """The ``k`` vectors of largest inner product for each query, itself excluded, ties to smaller ids."""
+def best_pairs(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
+               floors: np.ndarray | None = None) -> pd.DataFrame:
+    """The ``k`` vectors of largest inner product for each query, itself excluded, ties to smaller ids; none below its floor."""
+    floors = np.full(len(queries), -np.inf) if floors is None else floors
     found = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
     for start in range(0, len(queries) if len(ids) else 0, 512):
-        some, own = queries[start: start + 512], query_ids[start: start + 512]
+        some, own, floor = (x[start: start + 512] for x in (queries, query_ids, floors))
         scores = some @ vectors.T
         scores[own[:, None] == ids[None, :]] = -np.inf
         least = np.full(len(some), -np.inf) if len(ids) <= k else np.partition(scores, -k, axis=1)[:, -k]
         # Matrix products round differently from place to place: take all within reach, then score each pair alone.
         slack = 1e-12 * np.linalg.norm(some, axis=1) * np.linalg.norm(vectors, axis=1).max() * some.shape[1]
-        row, column = np.nonzero((scores >= (least - slack)[:, None]) & (scores > -np.inf))
+        row, column = np.nonzero((scores >= (np.maximum(least, floor) - slack)[:, None]) & (scores > -np.inf))
         exact = (some[row] * vectors[column]).sum(1)
+        reached = exact >= floor[row]
+        row, column, exact = row[reached], column[reached], exact[reached]
         order = np.lexsort((ids[column], -exact, row))
         row, column, exact = row[order], column[order], exact[order]
         rank = np.arange(len(row)) - np.searchsorted(row, row)
@@ -182,22 +189,40 @@ def nearest_vectors(
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))], ["id", "vector", "leaves"])
 
     asked = stored(queries.mapInArrow(walk, "id bigint, vector array<double>, leaves array<int>"), "vector-visits")
-    asked = asked.select("id", "vector", F.explode("leaves").alias("leaf"))
+    down = stored(candidates.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("down")), "leaf-sizes")
+    best = spark.createDataFrame([], "query_id bigint, vec_id bigint, score double")
+    first, width = 0, FIRST_VISITS
+    while first < visits:
+        floors = best.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("found"), F.min("score").alias("least"))
+        floor = F.when(F.col("found") >= k, F.col("least")).otherwise(F.lit(-math.inf))
+        some = asked.join(floors, "id", "left").select("id", "vector", floor.alias("floor"), F.explode(F.slice("leaves", first + 1, width)).alias("leaf"))
+        best = stored(_best(best.union(_meet(some, candidates, down, size, k)), k).drop("rank"), "vector-best")
+        first, width = first + width, width * WIDENING
+    return _best(best, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` best pairs with their ``rank``."""
+    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return pairs.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+
+
+def _meet(asked: DataFrame, candidates: DataFrame, down: DataFrame, size: int, k: int) -> DataFrame:
+    """The best pairs of each leaf's queries (``id``, ``vector``, ``floor``) and vectors, none below the query's floor."""
     # One row per leaf, whose number the sample bounds: into how many blocks its vectors and queries are cut.
-    blocks = lambda rows, name: rows.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
-    cuts = F.broadcast(blocks(candidates, "down").join(blocks(asked, "across"), "leaf"))
+    across = asked.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("across"))
+    cuts = F.broadcast(down.join(across, "leaf"))
     part = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = asked.join(cuts, "leaf").select("leaf", part("across").alias("q"), every("down").alias("v"), "id", "vector")
+    left = asked.join(cuts, "leaf").select("leaf", part("across").alias("q"), every("down").alias("v"), "id", "vector", "floor")
     right = candidates.join(cuts, "leaf").select("leaf", every("across").alias("q"), part("down").alias("v"), "id", "vector")
 
     def compare(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
-        return best_pairs(_matrix(ours["vector"], size), ours["id"].to_numpy(np.int64), _matrix(theirs["vector"], size), theirs["id"].to_numpy(np.int64), k)
+        return best_pairs(_matrix(ours["vector"], size), ours["id"].to_numpy(np.int64), _matrix(theirs["vector"], size), theirs["id"].to_numpy(np.int64),
+                          k, ours["floor"].to_numpy(np.float64))
 
     keys = ["leaf", "q", "v"]
-    pairs = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return pairs.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
 
 
 def _calibrate(candidates: DataFrame, queries: DataFrame, tree: KMeansTree, size: int, k: int, recall: float, aimed) -> int:
@@ -208,16 +233,17 @@ def _calibrate(candidates: DataFrame, queries: DataFrame, tree: KMeansTree, size
     ids, points = some.column(0).to_numpy(), _matrix(some.column(1).combine_chunks(), size)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None  # of the whole task, so that few rows leave it
         for batch in batches:
             own = batch.column(0).to_numpy()
-            best = best_pairs(points, ids, _matrix(batch.column(1), size), own, k)
+            found = best_pairs(points, ids, _matrix(batch.column(1), size), own, k)
             order = np.argsort(own, kind="stable")
-            leaf = batch.column(2).to_numpy()[order[np.searchsorted(own[order], best["vec_id"])]]
-            yield pa.RecordBatch.from_pandas(best.assign(leaf=leaf), preserve_index=False)
+            found["leaf"] = batch.column(2).to_numpy()[order[np.searchsorted(own[order], found["vec_id"])]]
+            best = pd.concat([best, found]).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+        if best is not None:
+            yield pa.RecordBatch.from_pandas(best, preserve_index=False)
 
-    true = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    truth = candidates.mapInArrow(scan, "query_id bigint, vec_id bigint, score double, leaf int").withColumn(
-        "rank", F.row_number().over(true)).where(F.col("rank") <= k).select("query_id", "leaf").toPandas()
+    truth = _best(candidates.mapInArrow(scan, "query_id bigint, vec_id bigint, score double, leaf int"), k).select("query_id", "leaf").toPandas()
     if truth.empty:
         return 1
     turn = {q: {leaf: i for i, leaf in enumerate(tree.visits(point))} for q, point in zip(ids.tolist(), aimed(points))}
