@@ -40,3 +40,8 @@ WHITESPACE_CHARS = " \t\n\x0b\f\r"
 def strip_whitespace(text: str | Column) -> Column:
     """Cut surrounding white space (plain ``trim`` only cuts spaces; no regex is needed)."""
     return F.trim(_col(text), F.lit(WHITESPACE_CHARS))
+
+
+def alike_key(name: str | Column) -> Column:
+    """A name without spaces at its ends and with A-Z as a-z: equal for names that differ in nothing else."""
+    return F.translate(F.trim(_col(name)), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

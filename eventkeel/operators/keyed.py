@@ -264,6 +264,14 @@ def compact(spark: SparkSession, table: KeyedTable) -> int | None:
     return _merge(spark, table, writes, spark.table(table.log).where(F.col(WRITE).isin(writes)))
 
 
+def take_back(spark: SparkSession, table: KeyedTable, writes: list[int]) -> None:
+    """Undo whole writes: what they had replaced counts again, and what replaced them stays.
+
+    Writes that have been merged by :func:`compact` can no longer be told apart; their ids are ignored.
+    """
+    _drop_writes(spark, table, writes)
+
+
 def erase(spark: SparkSession, table: KeyedTable, condition: Column) -> int:
     """Delete every stored row for which ``condition`` holds, replaced versions included.
 

@@ -7,6 +7,7 @@ write of null replaces an older value.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from eventkeel.operators import aggregates, keyed, ordering
 from eventkeel.operators.keyed import micros
 from eventkeel.plans.common import fresh_namespace, load
 
+# The day whose load is taken back unless another is given.
+FAULTY_DAY = dt.date(2026, 3, 15)
 KV_SCHEMA = "key string, value int"
 
 KV_ORACLE_SQL = """
@@ -48,8 +51,8 @@ def kv_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "kv_writes")
 
 
-def create_kv(spark: SparkSession, namespace: str) -> keyed.KeyedTable:
-    return keyed.create_keyed_table(spark, namespace, "kv", KV_SCHEMA, ["key"], versioned=True)
+def create_kv(spark: SparkSession, namespace: str, schema: str = KV_SCHEMA) -> keyed.KeyedTable:
+    return keyed.create_keyed_table(spark, namespace, "kv", schema, ["key"], versioned=True)
 
 
 def load_kv(spark: SparkSession, writes: DataFrame, times: int = 1) -> DataFrame:
@@ -115,7 +118,7 @@ def concurrent_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     Many keys are written by both; each keeps its last write over both jobs, with that write's id.
     """
     namespace, _ = fresh_namespace(spark, "test")
-    kv = keyed.create_keyed_table(spark, namespace, "kv", f"{KV_SCHEMA}, write_id bigint", ["key"], versioned=True)
+    kv = create_kv(spark, namespace, f"{KV_SCHEMA}, write_id bigint")
     writes = kv_writes(spark, data_dir)
     with ThreadPoolExecutor(2) as jobs:
         halves = [writes.where(F.pmod("write_id", F.lit(2)) == half) for half in (0, 1)]
@@ -123,18 +126,18 @@ def concurrent_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.read_keyed(spark, kv)
 
 
-def upsert_by_day(spark: SparkSession, kv: keyed.KeyedTable, writes: DataFrame) -> int:
-    """Store the writes of each UTC day as one write, earliest day first; returns the number of days.
+def upsert_by_day(spark: SparkSession, kv: keyed.KeyedTable, writes: DataFrame) -> dict[dt.date, int]:
+    """Store the writes of each UTC day as one write, earliest day first; returns each day's write id.
 
     Each day's filter is a plain range of ``written_at``, which skips the other days' files.
     """
     day = 86_400_000_000
     days = sorted(r[0] for r in writes.select(F.floor(micros("written_at") / day)).distinct().collect())
+    now, stored = F.col("written_at"), {}
     for start in days:
-        now = F.col("written_at")
-        keyed.upsert(spark, kv, writes.where((now >= F.timestamp_micros(F.lit(start * day))) & (now < F.timestamp_micros(F.lit((start + 1) * day)))),
-                     version=write_version())
-    return len(days)
+        of_day = writes.where((now >= F.timestamp_micros(F.lit(start * day))) & (now < F.timestamp_micros(F.lit((start + 1) * day))))
+        stored[dt.date(1970, 1, 1) + dt.timedelta(days=start)] = keyed.upsert(spark, kv, of_day, version=write_version())
+    return stored
 
 
 def table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,3 +147,19 @@ def table_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert_by_day(spark, kv, kv_writes(spark, data_dir))
     keyed.compact(spark, kv)
     return spark.table(kv.log).select(*kv.columns)
+
+
+def job_undo_load(spark: SparkSession, data_dir: str, day: dt.date = FAULTY_DAY) -> DataFrame:
+    """Load the writes day by day, then take back one day's load; earlier values return and later ones stay."""
+    namespace, _ = fresh_namespace(spark, "test")
+    kv = create_kv(spark, namespace, f"{KV_SCHEMA}, write_id bigint")
+    loads = upsert_by_day(spark, kv, kv_writes(spark, data_dir))
+    keyed.take_back(spark, kv, [loads[day]] if day in loads else [])
+    return keyed.read_keyed(spark, kv)
+
+
+UNDO_LOAD_ORACLE_SQL = """
+SELECT key, value, write_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY written_at DESC, write_id DESC) AS rn
+  FROM kv_writes WHERE (written_at AT TIME ZONE 'UTC')::DATE <> DATE '2026-03-15') WHERE rn = 1
+"""

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventkeel.functions.text import words as split_words
 from eventkeel.operators import aggregates, keyed, ordering
 from eventkeel.operators.partitioning import spread
 from eventkeel.plans.common import fresh_namespace, load, preview
@@ -14,6 +15,8 @@ from eventkeel.sources.text import read_lines, write_lines
 # Share of all tokens at which a word counts as a heavy hitter.
 FREQUENT_WORD_SUPPORT = 0.001
 TAKE_N = 10
+TRENDING_WORDS = 10
+DAY_MICROS = 86_400_000_000
 
 WS = r"'[ \t\n\x0B\f\r]+'"
 WORDS_CTE = f"""
@@ -91,3 +94,34 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct word per task; the counts returned are exact, inside any error allowance.
     """
     return aggregates.frequent_items(word_counts(spark, data_dir), "word", "count", FREQUENT_WORD_SUPPORT)
+
+
+def job_trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, the ten words whose share of all words grew most since the last earlier day with words."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / DAY_MICROS).cast("int"))
+    found = lines(spark, data_dir).select(day.alias("day"), F.explode(split_words("value")).alias("word"))
+    counts = found.groupBy("day", "word").agg(F.count(F.lit(1)).alias("count"))
+    # One row per day.
+    totals = counts.groupBy("day").agg(F.sum("count").alias("total"))
+    in_order = Window.orderBy("day")
+    days = totals.select("day", "total", F.lag("day").over(in_order).alias("day_before"), F.lag("total").over(in_order).alias("total_before"))
+    # A word has at most one row per day, so its window stays small however common it is.
+    last = F.lag(F.struct("day", "count")).over(Window.partitionBy("word").orderBy("day"))
+    paired = counts.withColumn("last", last).join(days, "day").where("day_before IS NOT NULL")
+    count_before = F.when(F.col("last.day") == F.col("day_before"), F.col("last.count")).otherwise(0)
+    gains = paired.withColumn("gain", F.col("count") / F.col("total") - count_before / F.col("total_before")).where("gain > 0")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("gain"), "word"))
+    return gains.withColumn("rank", rank).where(F.col("rank") <= TRENDING_WORDS).select("day", "rank", "word", "count", "gain")
+
+
+TRENDING_ORACLE_SQL = f"""
+WITH split AS (SELECT (received_at AT TIME ZONE 'UTC')::DATE AS day, unnest(regexp_split_to_array(value, {WS})) AS word FROM text_lines),
+counts AS (SELECT day, word, count(*) AS count FROM split WHERE word <> '' GROUP BY ALL),
+days AS (SELECT day, sum(count) AS total, lag(day) OVER (ORDER BY day) AS before FROM counts GROUP BY day),
+gains AS (
+  SELECT c.day, c.word, c.count, c.count / d.total - coalesce(b.count, 0) / e.total AS gain
+  FROM counts c JOIN days d USING (day) JOIN days e ON e.day = d.before
+  LEFT JOIN counts b ON b.day = d.before AND b.word = c.word)
+SELECT day, rank::INTEGER AS rank, word, count, gain FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY gain DESC, word) AS rank FROM gains WHERE gain > 0) WHERE rank <= {TRENDING_WORDS}
+"""

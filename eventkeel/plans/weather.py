@@ -6,12 +6,20 @@ Statistics skip null temperatures and keep every other value, repeated readings
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventkeel.operators import aggregates, filters
+from eventkeel.operators.regression import fit_linear, predict_linear
 from eventkeel.operators.runs import with_previous
 from eventkeel.plans.common import load
+from eventkeel.session import shared_dir
+
+# A reading of this temperature means that the sensor gave none.
+MISSING_TEMPERATURE = 999.9
+# Temperatures of this day of each month are kept from the model and judge its estimates.
+HELD_OUT_DAY = 15
+HOUR = ["wsid", "year", "month", "day", "hour"]
 
 STATS_SQL = "count(temperature) AS n, avg(temperature) AS mean, stddev_pop(temperature) AS stdev, " \
             "max(temperature) AS max, min(temperature) AS min"
@@ -122,3 +130,53 @@ SELECT wsid, (before + INTERVAL 1 HOUR)::TIMESTAMPTZ AS gap_start, (h - INTERVAL
        date_diff('hour', before, h) - 1 AS missing_hours
 FROM paired WHERE date_diff('hour', before, h) > 1
 """
+
+
+def estimate_temperatures(spark: SparkSession, readings: DataFrame) -> DataFrame:
+    """Estimate the temperature of every hour from its station's month and from what else was measured in that hour.
+
+    An hour differs from its month's mean temperature about as its dew point, pressure and wind
+    differ from theirs; the weights are fitted over all stations. Returns one row per hour with
+    ``actual``, the mean usable temperature, and ``estimate``. No temperature of HELD_OUT_DAY has
+    an influence on an estimate. A month without temperatures takes the station's mean, and a station without any
+    takes that of all stations (0 if there is none).
+    """
+    shared_dir(spark)
+    measured = ["dewpoint", "pressure", "wind_speed"]
+    usable = F.when(F.col("temperature") != MISSING_TEMPERATURE, F.col("temperature"))
+    hours = readings.groupBy(*HOUR).agg(F.avg(usable).alias("actual"), *[F.avg(c).alias(c) for c in measured])
+    learned = F.when(F.col("day") != HELD_OUT_DAY, F.col("actual"))
+    # A station's month has at most 744 hours.
+    month = Window.partitionBy("wsid", "year", "month")
+    apart = [(F.col(c) - F.avg(c).over(month)).alias(c) for c in measured]
+    hours = hours.select(*HOUR, "actual", learned.alias("learned"), F.avg(learned).over(month).alias("month_mean"), *apart).checkpoint(eager=True)
+    station = hours.groupBy("wsid").agg(F.avg("learned").alias("station_mean"))
+    overall = hours.agg(F.avg("learned")).first()[0] or 0.0
+    turn = F.col("hour") * F.lit(3.141592653589793 / 12)
+    predictors = [*[F.coalesce(F.col(c), F.lit(0.0)) for c in measured], F.sin(turn), F.cos(turn)]
+    weights = fit_linear(hours, F.col("learned") - F.col("month_mean"), predictors)
+    level = F.coalesce("month_mean", "station_mean", F.lit(overall))
+    return hours.join(station, "wsid").select(*HOUR, "actual", (level + predict_linear(predictors, weights)).alias("estimate"))
+
+
+def job_fill_missing_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for all hours without a usable temperature, and for the held-out hours to show how good they are."""
+    hours = estimate_temperatures(spark, weather(spark, data_dir))
+    kind = F.when(F.col("actual").isNull(), "missing").when(F.col("day") == HELD_OUT_DAY, "held_out")
+    return hours.select(*HOUR, kind.alias("kind"), "actual", "estimate").where("kind IS NOT NULL")
+
+
+def job_precipitation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precipitation per station and day and over the year so far; an hour reported several times counts once, at its highest."""
+    hours = weather(spark, data_dir).groupBy(*HOUR).agg(F.max("one_hour_precip").alias("rain"))
+    days = hours.groupBy("wsid", "year", "month", "day").agg(
+        F.count("rain").alias("hours"), F.coalesce(F.sum("rain"), F.lit(0.0)).alias("precipitation"))
+    so_far = Window.partitionBy("wsid", "year").orderBy("month", "day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("year_to_date", F.sum("precipitation").over(so_far))
+
+
+PRECIPITATION_ORACLE_SQL = """
+WITH hours AS (SELECT wsid, year, month, day, hour, max(one_hour_precip) AS rain FROM raw_weather_data GROUP BY ALL),
+days AS (SELECT wsid, year, month, day, count(rain) AS hours, coalesce(sum(rain), 0) AS precipitation FROM hours GROUP BY ALL)
+SELECT *, sum(precipitation) OVER (PARTITION BY wsid, year ORDER BY month, day) AS year_to_date FROM days
+"""

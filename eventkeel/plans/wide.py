@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventkeel.functions.events import encode_json
@@ -284,3 +284,25 @@ UNION ALL
 SELECT 'customer_events_by_staff', min(customer_id), time, id, staff_name
 FROM kept WHERE staff_name IS NOT NULL GROUP BY time, id, staff_name
 """
+
+
+def job_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the customers new in a week comes back in each later week; weeks begin on Monday, 00:00 UTC."""
+    days = F.floor(F.unix_micros("time") / 86_400_000_000)
+    week = F.floor((days + 3) / 7)  # 1970-01-01 was a Thursday
+    weeks = load(spark, data_dir, "events_by_customer").select("customer_id", week.alias("week")).distinct()
+    # A customer has at most one row per week here.
+    first = F.min("week").over(Window.partitionBy("customer_id"))
+    back = weeks.select(first.alias("first"), (F.col("week") - first).cast("int").alias("weeks_later")).groupBy("first", "weeks_later").agg(
+        F.count(F.lit(1)).alias("customers"))
+    new = F.max(F.when(F.col("weeks_later") == 0, F.col("customers"))).over(Window.partitionBy("first"))
+    monday = F.date_from_unix_date((F.col("first") * 7 - 3).cast("int"))
+    return back.select(monday.alias("first_week"), "weeks_later", "customers", (F.col("customers") / new).alias("share"))
+
+
+RETENTION_ORACLE_SQL = """
+WITH weeks AS (SELECT DISTINCT customer_id, date_trunc('week', time AT TIME ZONE 'UTC')::DATE AS week FROM events_by_customer),
+firsts AS (SELECT *, min(week) OVER (PARTITION BY customer_id) AS first_week FROM weeks),
+back AS (SELECT first_week, ((week - first_week) // 7)::INTEGER AS weeks_later, count(*) AS customers FROM firsts GROUP BY ALL)
+SELECT *, customers / max(customers) OVER (PARTITION BY first_week) AS share FROM back
+"""

@@ -22,8 +22,13 @@ BATCH_CASES = {
     "first_row": (kv.first_row, kv.FIRST_ROW_ORACLE_SQL),
     "jdbc_range_scan": (relational.jdbc_range_scan, relational.ID_RANGE_ORACLE_SQL),
     "job_customer_group_history": (messages.job_customer_group_history, messages.GROUP_HISTORY_ORACLE_SQL),
+    "job_customer_retention": (wide.job_customer_retention, wide.RETENTION_ORACLE_SQL),
     "job_customer_sessions": (wide.job_customer_sessions, wide.SESSIONS_ORACLE_SQL),
     "job_erase_customer": (wide.job_erase_customer, wide.ERASE_ORACLE_SQL),
+    "job_precipitation_totals": (weather.job_precipitation_totals, weather.PRECIPITATION_ORACLE_SQL),
+    "job_trending_words": (text.job_trending_words, text.TRENDING_ORACLE_SQL),
+    "job_undo_load": (kv.job_undo_load, kv.UNDO_LOAD_ORACLE_SQL),
+    "migration_name_suggestions": (relational.migration_name_suggestions, relational.NAME_SUGGESTIONS_ORACLE_SQL),
     "job_rekey_table": (wide.job_rekey_table, wide.REKEY_ORACLE_SQL),
     "job_relational_migration": (relational.job_relational_migration, relational.MIGRATION_ID_RANGE_ORACLE_SQL),
     "job_station_stats": (weather.job_station_stats, weather.STATION_STATS_ORACLE_SQL),
