@@ -177,7 +177,10 @@ def _fitting(keys: str, rules: Sequence[BloomLevel], blocks: Sequence[BloomLevel
 
 
 def drop_blocked(pages: DataFrame, allow: Sequence[str], block: Sequence[str], blocked_hosts: Sequence[str] = (),
-                 id_col: str = "page_id", url_col: str = "url") -> DataFrame:
-    """The input's rows and columns without those whose URL is blocked."""
-    judged = judge_urls(pages, allow, block, blocked_hosts, id_col, url_col)
-    return pages.join(judged.where("verdict = 'allow'").select(F.col("id").alias(id_col)), id_col, "left_semi")
+                 url_col: str = "url") -> DataFrame:
+    """The input's rows and columns without those whose URL is blocked.
+
+    Each row goes by its own URL, so rows that repeat an id or have none are judged apart.
+    """
+    rows = pages.select(F.struct(*pages.columns).alias("row"), F.col(url_col).alias("url"))
+    return judge_urls(rows, allow, block, blocked_hosts, "row", "url").where("verdict = 'allow'").select("id.*")

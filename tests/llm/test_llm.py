@@ -253,3 +253,12 @@ def test_toxicity_is_learned_from_labels(spark, docs, none):
     assert sum((r.toxicity >= 0.5) == (r.doc_id % 8 == 0) for r in held) >= 0.97 * len(held)
     assert score_toxicity(docs, model).where("toxicity between 0 and 1").count() == docs.count()
     assert score_toxicity(none, model).count() == 0 and drop_toxic(docs, labels.limit(0)).count() == docs.count()
+
+
+def test_each_page_goes_by_its_own_url(spark):
+    from eventkeel.llm.url_filter import drop_blocked
+
+    rows = [(1, "http://a.com/x", "p"), (1, "http://bad.net/", "q"), (None, "http://a.com/", "r"), (None, None, "s"), (2, "http://bad.net/ok/1", "t")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, id string")
+    kept = drop_blocked(pages, ["bad.net/ok/"], ["bad.net/"])
+    assert kept.columns == pages.columns and {r.id for r in kept.collect()} == set("prst")
