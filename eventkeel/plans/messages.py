@@ -83,14 +83,13 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected messages per reason and their share of all messages: the topic's data quality.
 
-    One aggregation pass; the total rides along as a second aggregate, so no value goes
-    through the driver.
+    The total needs no decoding: its pass reads no message text.
     """
     decoded_messages = decoded(spark, data_dir)
     per_reason = ev.rejected_messages(decoded_messages).groupBy(F.col("reject_reason").alias("reason")).agg(
         F.count(F.lit(1)).alias("messages")
     )
-    total = decoded_messages.agg(F.count(F.lit(1)).alias("_all"))
+    total = messages(spark, data_dir).agg(F.count(F.lit(1)).alias("_all"))
     return per_reason.crossJoin(F.broadcast(total)).select(
         "reason", "messages", (F.col("messages") / F.col("_all")).alias("share")
     )
