@@ -318,7 +318,7 @@ def apply_marks(docs: DataFrame, windows: Windows, schema: str, finish: Callable
         return batch.filter(pa.array(may_hold(firsts.value, batch.column(3).to_numpy())))
 
     once = texts.where("id is not null").select("*", digest[0]).select("id", "tag", "text", first("id").alias("spot"))
-    copies = named.join(groups.where("n > 1"), ["d1", "d2"]).where(windows.repeated).select("id", "tag", F.lit(True).alias("whole")).distinct()
+    copies = named.join(groups.where("n > 1"), ["d1", "d2"]).where(windows.repeated).groupBy("id").agg(F.collect_set("tag").alias("whole"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor().compress
@@ -328,8 +328,10 @@ def apply_marks(docs: DataFrame, windows: Windows, schema: str, finish: Callable
 
     packed = texts.mapInArrow(pack, "id bigint, tag bigint, packed binary")
     none = F.array().cast("array<struct<place:bigint,bits:bigint>>")
-    both = packed.join(marked_windows(once, windows, originals), "id", "left").join(copies, ["id", "tag"], "left").select(
-        "id", "tag", "packed", F.coalesce("marks", none).alias("marks"), F.coalesce("whole", F.lit(False)).alias("whole"))
+    # Both kinds of answers are put together before they meet the texts, which so move only once.
+    answers = marked_windows(once, windows, originals).join(copies, "id", "full")
+    both = packed.join(answers, "id", "left").select(
+        "id", "tag", "packed", F.coalesce("marks", none).alias("marks"), F.coalesce(F.array_contains("whole", F.col("tag")), F.lit(False)).alias("whole"))
     names = [part.split()[0] for part in schema.split(", ")]
 
     def done(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
