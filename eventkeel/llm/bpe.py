@@ -3,12 +3,16 @@
 Texts are cut into pieces by comparing the classes of neighbouring characters. The symbols of
 all new pieces of a batch then lie in one flat array. Each round looks up every pair of
 neighbours by binary search among the sorted merge pairs, finds the lowest rank in each piece,
-and merges that pair there. Pieces repeat, so each task keeps the tokens of those it has seen.
+and merges that pair there. A piece of many symbols would need as many rounds as it has merges;
+such pieces share rounds instead that each merge one pair wherever it stands, from the lowest rank
+up, and look up only the pairs beside a merge. Pieces repeat, so each task keeps the tokens of
+those it has seen.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import json
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -24,6 +28,7 @@ from eventkeel.llm.codes import gather, stretch_codes, text_slices
 SLICE_BYTES = 1 << 20
 KNOWN_PIECES = 1_000_000
 PIECES_A_TIME = 20_000
+LONG_PIECE = 64
 LETTER, NUMBER, SPACE, OTHER = range(4)
 # Characters with Unicode's White_Space property.
 SPACES = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -110,38 +115,86 @@ class Bpe:
 
     def merge(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of pieces that follow each other in ``data``, and their number in each piece."""
+        out, long = np.full(len(data), -1, np.int64), sizes > LONG_PIECE
+        within = np.repeat(long, sizes)
+        out[~within] = self._merge_by_piece(data[~within], sizes[~long])
+        if long.any():
+            out[within] = self._merge_by_rank(data[within], sizes[long])
+        used = out >= 0
+        return out[used].astype(np.uint32), np.add.reduceat(used, np.cumsum(sizes) - sizes, dtype=np.int64)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank at which each pair of symbols merges, or _NONE."""
+        pairs = left << 32 | right
+        place = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
+        return np.where(self.keys[place] == pairs, self.order[place], _NONE)
+
+    def _merge_by_piece(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The token that begins at each byte, or -1; a round merges the lowest pair of every piece."""
         symbols = self.of_byte[data]
         piece = np.repeat(np.arange(len(sizes)), sizes)
         spot = np.arange(len(symbols))  # where each symbol began, to put finished pieces back in order
         out = np.full(len(symbols), -1, np.int64)
         while len(symbols):
-            pairs = symbols[:-1] << 32 | symbols[1:]
-            place = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
-            found = (self.keys[place] == pairs) & (piece[:-1] == piece[1:])
-            rank = np.append(np.where(found, self.order[place], _NONE), _NONE)
+            rank = np.append(np.where(piece[:-1] == piece[1:], self._ranks(symbols[:-1], symbols[1:]), _NONE), _NONE)
             first = np.flatnonzero(np.append(True, piece[1:] != piece[:-1]))
             lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(symbols))))
             finished = lowest == _NONE
             out[spot[finished]] = symbols[finished]
-            joins = self._alternate((rank == lowest) & ~finished)
+            joins = np.flatnonzero((rank == lowest) & ~finished)
+            joins = self._alternate(joins, joins + 1)
             symbols[joins] = self.merged[rank[joins]]
             stay = ~finished
-            stay[1:] &= ~joins[:-1]
+            stay[joins + 1] = False
             symbols, piece, spot = symbols[stay], piece[stay], spot[stay]
-        used = out >= 0
-        return out[used].astype(np.uint32), np.add.reduceat(used, np.cumsum(sizes) - sizes, dtype=np.int64)
+        return out
+
+    def _merge_by_rank(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """As _merge_by_piece; a round merges all pairs of the lowest rank that any piece has.
+
+        Symbols stay in place and know their neighbours, so a round costs as much as it merges.
+        """
+        end = len(data)
+        symbols = np.append(self.of_byte[data], -1)  # the last one stands behind every piece and merges with none
+        before, after = np.arange(-1, end), np.arange(1, end + 2)
+        bounds = np.cumsum(sizes)
+        after[bounds - 1], before[bounds - sizes] = end, end
+        rank, waiting, ranks = np.full(end + 1, _NONE), {}, []
+
+        def look_up(spots: np.ndarray) -> None:
+            spots = spots[spots < end]
+            rank[spots] = found = self._ranks(symbols[spots], symbols[after[spots]])
+            spots, found = spots[found < _NONE], found[found < _NONE]
+            order = np.argsort(found, kind="stable")
+            spots, found = spots[order], found[order]
+            cuts = [0, *(np.flatnonzero(np.diff(found)) + 1).tolist(), len(found)]
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                if low < high:
+                    value = int(found[low])
+                    if value not in waiting:
+                        waiting[value] = []
+                        heapq.heappush(ranks, value)
+                    waiting[value].append(spots[low:high])
+
+        look_up(np.arange(end))
+        while ranks:
+            lowest = heapq.heappop(ranks)
+            joins = np.unique(np.concatenate(waiting.pop(lowest)))
+            joins = joins[rank[joins] == lowest]
+            joins = self._alternate(joins, after[joins])
+            gone = after[joins]
+            symbols[joins], symbols[gone], rank[gone] = self.merged[lowest], -1, _NONE
+            after[joins] = after[gone]
+            before[after[joins]] = joins
+            look_up(np.unique(np.concatenate([joins, before[joins]])))
+        return symbols[:-1]
 
     @staticmethod
-    def _alternate(joins: np.ndarray) -> np.ndarray:
-        """In a run of pairs that overlap, such as in aaaa, only every other one can merge."""
-        at = np.flatnonzero(joins)
-        begins = np.append(True, np.diff(at) != 1)
-        if len(at) < 2 or begins.all():
-            return joins
-        start = np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
-        out = np.zeros_like(joins)
-        out[at[(np.arange(len(at)) - start) % 2 == 0]] = True
-        return out
+    def _alternate(joins: np.ndarray, partners: np.ndarray) -> np.ndarray:
+        """The pairs that can merge: where they overlap, such as in aaaa, only every other one."""
+        begins = np.append(True, partners[:-1] != joins[1:])[:len(joins)]
+        at = np.arange(len(joins))
+        return joins[(at - np.maximum.accumulate(np.where(begins, at, 0))) % 2 == 0]
 
     def tokens_of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place and number, among ``self.ids``, of the tokens of each piece; new pieces are worked out first."""

@@ -209,6 +209,18 @@ def test_bpe_equals_the_tokenizers_library(docs, rows, none, spark):
     assert encode_texts(none, path).count() == 0
 
 
+def test_long_unbroken_texts_equal_the_tokenizers_library(spark):
+    from tokenizers import Tokenizer
+
+    path, pick = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), random.Random(7)
+    library = Tokenizer.from_file(path)
+    letters = lambda n, signs="abcdefghijklmnopqrstuvwxyz": "".join(pick.choices(signs, k=n))
+    texts = [letters(n) for n in range(60, 70)] + [letters(300_000), "a" * 70_001, "ab" * 999 + "a", letters(5_000, "äß漢字é"), letters(900, "ea") + " " + letters(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r.id: r.token_ids for r in encode_texts(docs, path).collect()} == {
+        i: library.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
 def test_urls_are_judged_by_the_longest_rule(spark):
     urls = [None, "", "no address", "http://", "http://a.ORG/x", "http://aorg/x", "https://example.org/es/1?q", "http://x.example.org/en/12#a",
             "http://org", "http://bad.net/", "http://sub.bad.net/a", "http://good.net/a", "http://a.org/x", "//x://a.org/"]
