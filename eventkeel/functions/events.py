@@ -102,6 +102,30 @@ def decode_events(messages: DataFrame, value: str = "value") -> DataFrame:
     return decoded.select(*[F.col(c) for c in messages.columns], "_event.*")
 
 
+# The JSON type of a value, by the beginning of its VARIANT type's name; all others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
+def field_types(value: str | Column) -> Column:
+    """The top-level fields of a message that is a JSON object, as an array of ``field`` and ``type``; else null.
+
+    Of a repeated field the first value counts.
+    """
+    def json_type(item: Column) -> Column:
+        kind, found = F.schema_of_variant(item), F.lit("number")
+        for begin, name in _JSON_TYPES.items():
+            found = F.when(kind.startswith(begin), F.lit(name)).otherwise(found)
+        return found
+
+    def fields(text: Column) -> Column:
+        parsed = F.transform(F.array(F.from_json(text, "map<string, variant>", _JSON_RULES)), lambda found: F.transform(
+            F.array_distinct(F.map_keys(found)),
+            lambda name: F.struct(name.alias("field"), json_type(F.element_at(F.map_values(found), F.array_position(F.map_keys(found), name).cast("int"))).alias("type"))))
+        return F.when(_is_one_object(text), parsed[0])
+
+    return F.transform(F.array(strip_whitespace(_col(value))), fields)[0]
+
+
 def accepted_events(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reject_reason").isNull()).drop("reject_reason")
 

@@ -290,6 +290,14 @@ def erase(spark: SparkSession, table: KeyedTable, condition: Column) -> int:
     return erased
 
 
+def erase_keys(spark: SparkSession, table: KeyedTable, keys: DataFrame) -> None:
+    """Delete the rows with the given keys, replaced versions included; as :func:`erase`, for any number of keys."""
+    log, key = spark.table(table.log), list(table.key)
+    writes = [r[0] for r in log.join(keys, key, "left_semi").select(WRITE).distinct().collect()]
+    if writes:
+        _merge(spark, table, writes, log.where(F.col(WRITE).isin(writes)).join(keys, key, "left_anti"))
+
+
 def upsert_by_position(
     spark: SparkSession,
     table: KeyedTable,
@@ -333,6 +341,12 @@ def read_keyed(spark: SparkSession, table: KeyedTable) -> DataFrame:
     )
 
 
+def read_marking(spark: SparkSession, table: KeyedTable, write: int, name: str = "changed") -> DataFrame:
+    """As :func:`read_keyed`, with a column that says whether a row comes from the given write."""
+    newest = latest_per_key(spark.table(table.log), table.key, [VERSION, WRITE])
+    return newest.select(*table.columns, (F.col(WRITE) == write).alias(name))
+
+
 def read_distinct(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """All stored rows as a plain scan, without merging.
 

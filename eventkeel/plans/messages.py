@@ -168,3 +168,22 @@ periods AS (
 SELECT customer_id, period, "group", valid_from,
        lead(valid_from) OVER (PARTITION BY customer_id ORDER BY period) AS valid_to, messages
 FROM periods"""
+
+
+def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that messages really carry, by JSON type, with how many messages and when they were first and last seen.
+
+    Shows new, missing or retyped fields before the ingest ignores or rejects them.
+    """
+    fields = messages(spark, data_dir).select("timestamp", F.explode(ev.field_types("value")).alias("f"))
+    return fields.groupBy("f.field", "f.type").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+
+
+FIELD_PROFILE_ORACLE_SQL = f"""WITH {DECODED_CTE},
+fields AS (SELECT timestamp, doc, unnest(list_distinct(json_keys(doc))) AS field FROM typed WHERE doc IS NOT NULL),
+kinds AS (SELECT timestamp, field, json_type(doc, '$."' || field || '"') AS kind FROM fields)
+SELECT field, CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+                        WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type,
+       count(*) AS messages, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM kinds GROUP BY 1, 2"""

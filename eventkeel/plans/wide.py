@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventkeel.functions.events import encode_json
 from eventkeel.operators import aggregates, filters, keyed
 from eventkeel.operators.ordering import position_within_groups
-from eventkeel.operators.runs import number_runs
+from eventkeel.operators.runs import number_runs, with_previous
 from eventkeel.plans.common import WIDE_COLUMNS, WIDE_SCHEMA, fresh_namespace, load, log
 from eventkeel.sources.topic import publish_to_topic, read_topic
 
@@ -306,3 +306,68 @@ firsts AS (SELECT *, min(week) OVER (PARTITION BY customer_id) AS first_week FRO
 back AS (SELECT first_week, ((week - first_week) // 7)::INTEGER AS weeks_later, count(*) AS customers FROM firsts GROUP BY ALL)
 SELECT *, customers / max(customers) OVER (PARTITION BY first_week) AS share FROM back
 """
+
+
+def with_present_details(events: DataFrame, store: DataFrame, staff: DataFrame) -> DataFrame:
+    """Wide events with the store and staff details that the two tables hold now, nulls included.
+
+    An event whose store or staff member is null or not in the table keeps the details it has.
+    """
+    stores = store.select(F.col("store_name").alias("_store"), F.struct("store_type", F.col("location").alias("store_location")).alias("_of_store"))
+    people = staff.select(F.col("name").alias("_staff"), F.struct(F.col("job_title").alias("staff_title")).alias("_of_staff"))
+    joined = events.join(stores, F.col("store_name") == F.col("_store"), "left").join(people, F.col("staff_name") == F.col("_staff"), "left")
+    details = {"store_type": "_of_store", "store_location": "_of_store", "staff_title": "_of_staff"}
+    return joined.select(*[
+        F.when(F.col(details[c]).isNull(), F.col(c)).otherwise(F.col(details[c])[c]).alias(c) if c in details else F.col(c)
+        for c in events.columns])
+
+
+def refresh_event_details(spark: SparkSession, events: keyed.KeyedTable, store: DataFrame, staff: DataFrame) -> int:
+    """Bring the store and staff details copied into an event table up to date; returns the write's id.
+
+    Only rows whose details differ are written, so a second run writes none.
+    """
+    details = ("store_type", "store_location", "staff_title")
+    stored = keyed.read_keyed(spark, events).withColumn("_before", F.struct(*details))
+    present = with_present_details(stored, store, staff)
+    return keyed.upsert(spark, events, present.where(~F.struct(*details).eqNullSafe(F.col("_before"))), unique=True)
+
+
+def peak_logins(spark: SparkSession, events: DataFrame) -> DataFrame:
+    """Per UTC hour with a LOGIN or LOGOUT, the most customers logged in at one instant and the number at its end.
+
+    Only a change of a customer's state counts, so a repeated login or logout has no effect. Changes
+    are first added up per instant: an hour has at most 3.6 million of them, as event times
+    are in whole milliseconds, and the hours before it are known by one row each.
+    """
+    counted = events.where(F.col("event_type").isin("LOGIN", "LOGOUT"))
+    states = counted.groupBy("customer_id", "time").agg((F.max_by("event_type", "id") == "LOGIN").cast("int").alias("on"))
+    steps = with_previous(spark, states, ["customer_id"], ["time"], ["on"])
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("time") / 3_600_000_000) * 3600)
+    instants = steps.groupBy("time").agg(F.sum(F.col("on") - F.coalesce("previous.on", F.lit(0))).alias("step")).withColumn("hour_start", hour)
+    so_far = F.sum("step").over(Window.partitionBy("hour_start").orderBy("time"))
+    hours = instants.withColumn("so_far", so_far).groupBy("hour_start").agg(
+        F.max("so_far").alias("most"), F.sum("step").alias("change"), F.min("time").alias("first"))
+    earlier = F.coalesce(F.sum("change").over(Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Those logged in from before are there at the hour's start, unless something happens at that very instant.
+    return hours.withColumn("earlier", earlier).select(
+        "hour_start", F.greatest(F.col("earlier") + F.col("most"), F.when(F.col("first") > F.col("hour_start"), F.col("earlier"))).alias("peak"),
+        (F.col("earlier") + F.col("change")).alias("at_end"))
+
+
+def job_peak_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers are logged in at the same time, hour by hour, to plan capacity."""
+    return peak_logins(spark, load(spark, data_dir, "events_by_customer"))
+
+
+PEAK_LOGINS_ORACLE_SQL = """
+WITH states AS (
+  SELECT customer_id, time, (arg_max(event_type, id) = 'LOGIN')::INTEGER AS logged_in
+  FROM events_by_customer WHERE event_type IN ('LOGIN', 'LOGOUT') GROUP BY 1, 2),
+steps AS (
+  SELECT time, logged_in - lag(logged_in, 1, 0) OVER (PARTITION BY customer_id ORDER BY time) AS step FROM states),
+totals AS (SELECT time, sum(sum(step)) OVER (ORDER BY time) AS n FROM steps GROUP BY time),
+placed AS (SELECT *, lag(n, 1, 0) OVER (ORDER BY time) AS before, to_timestamp((epoch_ms(time) // 3600000) * 3600) AS hour_start FROM totals)
+SELECT hour_start, greatest(max(n), max(before) FILTER (epoch_ms(time) % 3600000 <> 0))::BIGINT AS peak, arg_max(n, time)::BIGINT AS at_end
+FROM placed GROUP BY hour_start
+"""

@@ -25,6 +25,7 @@ BATCH_CASES = {
     "job_customer_retention": (wide.job_customer_retention, wide.RETENTION_ORACLE_SQL),
     "job_customer_sessions": (wide.job_customer_sessions, wide.SESSIONS_ORACLE_SQL),
     "job_erase_customer": (wide.job_erase_customer, wide.ERASE_ORACLE_SQL),
+    "job_peak_logins": (wide.job_peak_logins, wide.PEAK_LOGINS_ORACLE_SQL),
     "job_precipitation_totals": (weather.job_precipitation_totals, weather.PRECIPITATION_ORACLE_SQL),
     "job_trending_words": (text.job_trending_words, text.TRENDING_ORACLE_SQL),
     "job_undo_load": (kv.job_undo_load, kv.UNDO_LOAD_ORACLE_SQL),
@@ -37,6 +38,7 @@ BATCH_CASES = {
     "job_word_count": (text.job_word_count, text.WORD_COUNT_ORACLE_SQL),
     "join_denormalize": (relational.join_denormalize, relational.DENORMALIZE_ORACLE_SQL),
     "json_decode": (messages.json_decode, messages.JSON_DECODE_ORACLE_SQL),
+    "message_field_profile": (messages.message_field_profile, messages.FIELD_PROFILE_ORACLE_SQL),
     "message_rejects": (messages.message_rejects, messages.REJECTS_ORACLE_SQL),
     "message_reject_counts": (messages.message_reject_counts, messages.REJECT_COUNTS_ORACLE_SQL),
     "migration_unmatched_rows": (relational.migration_unmatched_rows, relational.UNMATCHED_ORACLE_SQL),
