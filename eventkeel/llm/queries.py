@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from eventkeel.llm.bpe import round_trip
 from eventkeel.llm.exact_dedup import exact_groups
 from eventkeel.llm.language_id import identify_languages
-from eventkeel.llm.manifest import FIELDS, build_manifest, fold, path_digest, prove, row_digest
 from eventkeel.llm.mixing import mix_sources
 from eventkeel.llm.near_dedup import near_groups
 from eventkeel.llm.passage_dedup import remove_repeated_passages
 from eventkeel.llm.simhash import simhash_groups
 from eventkeel.llm.suffix_dedup import remove_repeated_strings
-from eventkeel.llm.tables import ascii_lower
 from eventkeel.llm.toxicity import score_toxicity, train_toxicity
 from eventkeel.llm.url_filter import judge_urls
 from eventkeel.llm.vector_search import nearest_vectors
@@ -88,18 +86,6 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents")).withColumnRenamed("id", "page_id")
 
 
-def dataset_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's proof in the dataset's manifest, checked against a copy in which a third of the texts lost their capitals."""
-    docs = read_table(spark, data_dir, "documents")
-    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
-    copy = row_digest([ascii_lower(F.col(f)) if f == "text" else F.col(f) for f in FIELDS])
-    manifest = build_manifest(docs, carry={"received": F.when(changed, copy)})
-    proofs = prove(manifest).withColumn("folded_root", fold(F.coalesce("received", "leaf"), F.col("path")))
-    root = F.lit(manifest.root)
-    return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", root.alias("root"), path_digest(F.col("path")).alias("proof_sha256"),
-                         "folded_root", (F.col("folded_root") == root).alias("verified"))
-
-
 def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint of three-word shingles and its group of fingerprints within three bits."""
     return simhash_groups(read_table(spark, data_dir, "documents"), 3, 3).withColumnRenamed("id", "doc_id")

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventkeel.llm.manifest import build_manifest, fold, path_digest, prove
-from eventkeel.llm.queries import dataset_proofs
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars int, text string, part string, rank int"
 
@@ -71,14 +70,3 @@ def test_repeated_rows_and_missing_ids_are_leaves_of_their_own(spark):
 def test_an_empty_table_has_no_root(spark):
     manifest = build_manifest(spark.createDataFrame([], SCHEMA))
     assert manifest.root is None and prove(manifest).count() == 0
-
-
-def test_changed_texts_are_found_in_stored_documents(spark, tiny):
-    rows = [tuple(r) for r in spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "source", "lang", "n_chars", "text").collect()]
-    got = dataset_proofs(spark, tiny).collect()
-    assert {(r.doc_id, r.leaf, r.subroot, r.root, r.proof_sha256) for r in got} == expected(rows)
-    import zlib
-    capitals = {r[0] for r in rows if r[4] and any("A" <= c <= "Z" for c in r[4])}
-    changed = {i for i in capitals if zlib.crc32(str(i).encode()) % 3 == 0}
-    assert changed and {r.doc_id for r in got if not r.verified} == changed
-    assert all(r.verified == (r.folded_root == r.root) for r in got)
