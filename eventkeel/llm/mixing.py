@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventkeel.llm.tables import ROW_KEY, WORD, stored, with_row_keys
+from eventkeel.llm.tables import WORD, free_name, stored, with_row_keys
 
 NEWTON_STEPS = 60
 BIN_DIGITS = 4
@@ -149,7 +149,8 @@ def fill_gaps(rows: DataFrame, rates: DataFrame) -> DataFrame:
 def apply_mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), limit: int = 3, id_col: str = "doc_id",
               text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The input's columns with each row repeated as often as the mix takes it."""
-    keyed = with_row_keys(docs, id_col)
-    copies = _copies(keyed, F.col(ROW_KEY), weights, limit, id_col, text_col, source_col).where("copies > 0")
-    turns = copies.select(F.col("row").alias(ROW_KEY), F.sequence(F.lit(1).cast("bigint"), "copies").alias("_turns"))
-    return keyed.join(turns, ROW_KEY).select(*docs.columns, F.explode("_turns").alias("_turn")).drop("_turn")
+    keyed, key = with_row_keys(docs, id_col)
+    turn = free_name(docs, "_turn")
+    copies = _copies(keyed, F.col(key), weights, limit, id_col, text_col, source_col).where("copies > 0")
+    turns = copies.select(F.col("row").alias(key), F.sequence(F.lit(1).cast("bigint"), "copies").alias(turn))
+    return keyed.join(turns, key).select(*docs.columns, F.explode(turn).alias(turn)).drop(turn)

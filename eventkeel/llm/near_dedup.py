@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventkeel.llm.codes import mix, owners, runs, stretch_codes, text_slices, word_codes, words
 from eventkeel.llm.components import components
-from eventkeel.llm.tables import FILTER_BITS, ROW_KEY, bit_filter, may_hold, stored, with_row_keys
+from eventkeel.llm.tables import FILTER_BITS, bit_filter, may_hold, stored, with_row_keys
 
 BANDS, BAND_SIZE = 40, 8
 REGISTERS = BANDS * BAND_SIZE
@@ -238,9 +238,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     The row with the smallest id stays. Rows that repeat an id or have none are texts of their
     own; one without an id stays only if its whole group has none.
     """
-    keyed = with_row_keys(docs, id_col)
-    groups = near_groups(keyed, shingle_words, percent, ROW_KEY, text_col).select(F.col("id").alias(ROW_KEY), "component_id")
+    keyed, key = with_row_keys(docs, id_col)
+    groups = near_groups(keyed, shingle_words, percent, key, text_col).select(F.col("id").alias(key), "component_id")
     number = F.col(id_col).cast("bigint")
-    ids = keyed.select(ROW_KEY, F.struct(number.isNull().alias("unnamed"), number.alias("id"), ROW_KEY).alias("place"))
-    kept = groups.join(ids, ROW_KEY).groupBy("component_id").agg(F.min("place").alias("first")).select(F.col(f"first.{ROW_KEY}"))
-    return keyed.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    ids = keyed.select(key, F.struct(number.isNull().alias("unnamed"), number.alias("id"), F.col(key).alias("key")).alias("place"))
+    kept = groups.join(ids, key).groupBy("component_id").agg(F.min("place").alias("first")).select(F.col("first.key").alias(key))
+    return keyed.join(kept, key, "left_semi").select(*docs.columns)

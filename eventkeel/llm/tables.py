@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from eventkeel.session import run_folder
 
 FILTER_BITS = 1 << 27
-ROW_KEY = "_row_key"
 WORD = r"[^\x20\x09-\x0D]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -21,18 +20,26 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def with_row_keys(rows: DataFrame, id_col: str) -> DataFrame:
-    """Add a column ROW_KEY, a number that no two rows share and that stays the same in every later read.
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores behind it as it takes to differ from every column."""
+    used = {c.lower() for c in rows.columns}
+    while name in used:
+        name += "_"
+    return name
+
+
+def with_row_keys(rows: DataFrame, id_col: str) -> tuple[DataFrame, str]:
+    """Add a column with a number that no two rows share and that stays the same in every later read; also returns its name.
 
     That is the id if every row has one of its own, which is counted first. Otherwise the rows
     are stored with new numbers, so that decisions find their way back to rows that repeat an id
     or have none.
     """
-    number = F.col(id_col).cast("bigint")
+    number, key = F.col(id_col).cast("bigint"), free_name(rows, "_row_key")
     count, ids = rows.agg(F.count(F.lit(1)), F.count_distinct(number)).first()
     if count == ids:
-        return rows.withColumn(ROW_KEY, number)
-    return stored(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), "row-keys")
+        return rows.withColumn(key, number), key
+    return stored(rows.withColumn(key, F.monotonically_increasing_id()), "row-keys"), key
 
 
 def ascii_lower(text: Column) -> Column:

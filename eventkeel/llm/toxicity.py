@@ -197,23 +197,28 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, use: Column | None = None
     return fit_model([flat[a:b] for a, b in zip(ends[:-1], ends[1:])], found.column("toxic").to_numpy())
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """The input's rows and columns, and a last column ``toxicity`` from 0 to 1.
-
-    Null and empty texts have no terms and get the score of a text that no voter speaks about.
-    A column that is already called ``toxicity`` is replaced. An empty table stays empty.
-    """
+def toxicity(model: ToxicityModel, text: Column) -> Column:
+    """How toxic a text is, from 0 to 1; one without terms gets the score of a text that no voter speaks about."""
     @F.pandas_udf("double")
     def score(texts):
         import pandas as pd
 
         return pd.Series(scores(model, pa.array(texts, pa.string(), from_pandas=True)))
 
-    return docs.withColumn("toxicity", score(F.col(text_col)))
+    return score(text)
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The input's rows and columns, and a last column ``toxicity`` from 0 to 1.
+
+    Null and empty texts have no terms. A column that is already called ``toxicity`` is replaced.
+    An empty table stays empty.
+    """
+    return docs.withColumn("toxicity", toxicity(model, F.col(text_col)))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
                label_col: str = "toxic") -> DataFrame:
     """The input's rows and columns without the texts that score ``threshold`` or more, learned from ``labels``."""
     model = train_toxicity(docs, labels, None, id_col, text_col, label_col)
-    return score_toxicity(docs, model, text_col).where(F.col("toxicity") < threshold).select(*docs.columns)
+    return docs.where(toxicity(model, F.col(text_col)) < threshold)

@@ -274,3 +274,11 @@ def test_each_page_goes_by_its_own_url(spark):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, id string")
     kept = drop_blocked(pages, ["bad.net/ok/"], ["bad.net/"])
     assert kept.columns == pages.columns and {r.id for r in kept.collect()} == set("prst")
+
+
+def test_columns_with_the_names_of_helpers_stay_as_they_are(spark):
+    docs = spark.createDataFrame([(i, f"text number {i} of a few", "web", 0.5 + i, 7 - i, "x", None) for i in range(5)],
+                                 "doc_id bigint, text string, source string, toxicity double, _row_key int, _TURN string, digest string")
+    labels = spark.createDataFrame([(0, 0), (1, 0)], "doc_id bigint, toxic int")
+    for stage in (lambda d: drop_toxic(d, labels), drop_copies, drop_near_copies, lambda d: apply_mix(d, (1,))):
+        assert sorted(stage(docs).collect()) == sorted(docs.collect())
