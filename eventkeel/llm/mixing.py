@@ -1,21 +1,25 @@
 """Mixing sources to target weights by entropy balancing.
 
 Every source gets a target number of words from its weight. Among all document rates that
-meet the targets, entropy balancing takes those nearest to 1: each document's rate is the
-exponential of its source's multiplier. The multipliers solve a convex problem whose gradient
-and curvature are sums over documents, so one grouped aggregation feeds all Newton steps.
-Rates then become whole copies: the rate's whole part for every document of a source, and one
-copy more for a pseudo-random choice of documents that fills the target until no other fits.
+meet the targets, entropy balancing takes those nearest to 1. A document's rate is then the
+exponential of its size times its source's multiplier: a source that must grow repeats its long
+documents more often, and one that must shrink leaves them out first. The multipliers solve a
+convex problem whose gradient and curvature are sums over documents, one grouped aggregation
+for each Newton step. Rates then become whole copies: each rate's whole part, and one copy more
+for a pseudo-random choice, likelier for larger remainders, that fills the target until no other
+document fits.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventkeel.llm.tables import WORD, free_name, stored, with_row_keys
 
-NEWTON_STEPS = 60
+TOLERANCE = 1e-9
 BIN_DIGITS = 4
 PAST_ALL = "~"  # comes after every hexadecimal digit
 
@@ -63,11 +67,46 @@ def fill_targets(weighted: DataFrame, limit: float) -> DataFrame:
     return weighted.withColumn("target", F.least(most, share * weight))
 
 
-def balance_rate(size: Column, target: Column) -> Column:
-    """The rate exp(m) whose multiplier m minimises size * exp(m) - target * m, found by Newton steps from 0."""
-    step = lambda m, _: m - 1 + target / (size * F.exp(m))
-    solved = F.exp(F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step))
-    return F.when((size > 0) & (target > 0), solved).otherwise(0.0)
+def tilt(size: Column, multiplier: Column, limit: float) -> Column:
+    """The rate of a document with ``size`` words."""
+    return F.least(F.exp(multiplier * size), F.lit(limit))
+
+
+def balance(rows: DataFrame, targets: DataFrame, limit: float) -> DataFrame:
+    """Add to each source the ``multiplier`` with which its tilted documents add up to ``target``.
+
+    Newton steps on the logarithm of the sum start from the bound that the largest document
+    gives. A step that leaves the interval known to hold the solution is replaced by the
+    interval's geometric mean. Documents are counted by source and size once, so a step reads
+    that count, not the documents. The driver sees whether any source is still open.
+    """
+    sizes = stored(rows.where("size > 0").groupBy("source", "size").agg(F.count(F.lit(1)).alias("documents")), "mix-counts")
+    ends = sizes.groupBy(F.col("source").alias("s")).agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    growth, target = F.log(F.col("target") / F.col("source_size")), F.col("target")
+    far = F.when(growth > 0, F.lit(math.log(limit))).otherwise(growth) / F.col("least")
+    state = targets.join(ends, F.col("source").eqNullSafe(F.col("s"))).select(
+        "source", "target", (growth / F.col("most")).alias("multiplier"), (growth / F.col("most")).alias("near"), far.alias("far"), F.lit(True).alias("open"))
+    rate, words = tilt(F.col("size"), F.col("multiplier"), limit), F.col("documents") * F.col("size")
+    while True:
+        state = stored(state, "mix-multipliers")
+        if state.where("open").isEmpty():
+            found = state.select(F.col("source").alias("s"), "multiplier")
+            return targets.join(found, F.col("source").eqNullSafe(F.col("s")), "left").drop("s")
+        asked = state.where("open").select(F.col("source").alias("s"), "multiplier")
+        sums = sizes.join(asked, F.col("source").eqNullSafe(F.col("s"))).groupBy("s").agg(
+            F.sum(words * rate).alias("total"), F.sum(F.when(rate < limit, words * F.col("size") * rate)).alias("slope"))
+        short = F.log(target / F.col("total"))
+        # The near end is the one towards 0: there a growing source is too small and a shrinking one too large.
+        at_near = F.signum(short) == F.signum("far")
+        near, end = F.when(at_near, F.col("multiplier")).otherwise(F.col("near")), F.when(at_near, F.col("far")).otherwise(F.col("multiplier"))
+        step = F.col("multiplier") + F.try_divide(short * F.col("total"), F.col("slope"))
+        state = state.join(sums, F.col("source").eqNullSafe(F.col("s")), "left").select(
+            "source", "target", "multiplier", near.alias("near"), end.alias("far"), step.alias("step"),
+            (F.col("open") & (F.abs(short) > TOLERANCE)).alias("open"))
+        inside = (F.abs("step") > F.abs("near")) & (F.abs("step") < F.abs("far"))
+        new = F.when(inside, F.col("step")).otherwise(F.signum("far") * F.sqrt(F.col("near") * F.col("far")))
+        moves = F.col("open") & (new != F.col("near")) & (new != F.col("far"))
+        state = state.select("source", "target", F.when(moves, new).otherwise(F.col("multiplier")).alias("multiplier"), "near", "far", moves.alias("open"))
 
 
 def mix_sources(
@@ -78,8 +117,8 @@ def mix_sources(
 
     Returns one row per input row: ``id``, ``size`` (words), ``source_size``, ``target`` (its
     source's words in the mix), ``copies`` and ``taken`` (``copies * size``). ``copies`` is at
-    most ``limit``. A source stays below its target by less than the smallest document that
-    could still have had a copy more. A null source is a source of its own. A document without
+    most ``limit``. A source stays below its target by less than the smallest document whose rate
+    was rounded down. A null source is a source of its own. A document without
     words, or of a source without words, is taken 0 times. Rows that repeat an id or have none
     are documents of their own. An empty table gives an empty result.
     """
@@ -91,18 +130,25 @@ def _copies(docs: DataFrame, row: Column, weights: tuple[int, ...], limit: int,
     rows = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
                               word_count(F.col(text_col)).alias("size"), row.alias("row"),
                               F.xxhash64(F.col(id_col), F.col(text_col), F.lit("mix")).alias("spot")), "mix-sizes")
-    # The order is pseudo-random and the same however rows are partitioned; only equal rows need their number.
-    digits = lambda column: F.lpad(F.hex(column), 16, "0")
-    rows = rows.withColumn("place", F.concat(digits("spot"), digits("row"))).drop("spot")
     sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = fill_targets(stored(source_weights(sources, weights), "mix-weights"), float(limit))
-    rate = F.least(balance_rate(F.col("source_size").cast("double"), F.col("target")), F.lit(float(limit)))
-    rates = targets.withColumn("whole", F.floor(rate + 1e-9)).withColumn(
-        "missing", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-    rates = stored(fill_gaps(rows, rates), "mix-rates").withColumnRenamed("source", "s")
+    solved = stored(balance(rows, targets, float(limit)), "mix-targets").withColumnRenamed("source", "s")
+    rate = F.when(F.col("size") > 0, tilt(F.col("size"), F.col("multiplier"), float(limit))).otherwise(0.0)
+    rounded = rows.join(solved, F.col("source").eqNullSafe(F.col("s"))).select(
+        "id", "source", "size", "source_size", "target", "row", "spot", rate.alias("rate"), F.floor(rate + TOLERANCE).alias("whole"))
+    # The larger the remainder, the earlier a document's place is likely to be. The order is the
+    # same however rows are partitioned; only equal rows need their number.
+    digits = lambda column, n=16: F.lpad(F.hex(column), n, "0")
+    chance = (F.shiftrightunsigned("spot", 11) + 0.5) / 2.0**53
+    wait = chance / F.greatest(F.col("rate") - F.col("whole"), F.lit(TOLERANCE))
+    place = F.concat(digits(F.floor(wait / (1 + wait) * 2.0**52), 13), digits("spot"), digits("row"))
+    rounded = stored(rounded.select("id", "source", "size", "source_size", "target", "row", "whole", F.when(
+        (F.col("size") > 0) & (F.col("whole") < limit), place).alias("place")), "mix-rates")
+    gap = F.greatest(F.first("target") - F.sum(F.col("whole") * F.col("size")), F.lit(0.0))
+    gaps = fill_gaps(rounded, rounded.groupBy("source").agg(gap.alias("missing"))).withColumnRenamed("source", "s")
     extra = F.exists("spans", lambda span: (F.col("place") >= span["start"]) & (F.col("place") < span["stop"]) & (F.col("size") <= span["most"]))
-    copies = F.when(F.col("size") > 0, F.least(F.col("whole") + extra.cast("bigint"), F.lit(limit))).otherwise(0)
-    return rows.join(rates, F.col("source").eqNullSafe(F.col("s"))).select(
+    copies = F.col("whole") + F.coalesce(extra, F.lit(False)).cast("bigint")
+    return rounded.join(gaps, F.col("source").eqNullSafe(F.col("s"))).select(
         "id", "size", "source_size", "target", copies.cast("bigint").alias("copies"),
         (copies * F.col("size")).cast("bigint").alias("taken"), "row")
 
@@ -116,7 +162,7 @@ def fill_gaps(rows: DataFrame, rates: DataFrame) -> DataFrame:
     holds one document. The order is random, so the sizes that still fit shrink fast and the
     passes grow with the logarithm of the source. The driver sees whether any source is open.
 
-    Returns ``source``, ``source_size``, ``target``, ``whole`` and ``spans``: from ``start`` to
+    Rows without a place take no part. Returns ``source`` and ``spans``: from ``start`` to
     before ``stop``, documents of at most ``most`` words are chosen.
     """
     running = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
@@ -125,9 +171,9 @@ def fill_gaps(rows: DataFrame, rates: DataFrame) -> DataFrame:
     while True:
         rates = stored(rates, "mix-gaps")
         if rates.where("open").isEmpty():
-            return rates.select("source", "source_size", "target", "whole", "spans")
+            return rates.select("source", "spans")
         searched = rates.where("open").select(F.col("source").alias("s"), "start", "most", "missing", F.col("bin").alias("within"))
-        inside = rows.where("size > 0").join(searched, F.col("source").eqNullSafe(F.col("s"))).where(
+        inside = rows.where("place is not null").join(searched, F.col("source").eqNullSafe(F.col("s"))).where(
             (F.col("size") <= F.col("most")) & (F.col("place") >= F.col("start")) & F.col("place").startswith(F.col("within")))
         bins = inside.groupBy("source", F.substr("place", F.lit(1), F.length("within") + BIN_DIGITS).alias("bin")).agg(
             F.sum("size").alias("n"), F.count(F.lit(1)).alias("documents"), F.first("missing").alias("gap"))
@@ -138,7 +184,7 @@ def fill_gaps(rows: DataFrame, rates: DataFrame) -> DataFrame:
         deeper, ended = F.coalesce(F.col("next.documents") > 1, F.lit(False)), F.col("next").isNull()
         span = F.struct("start", F.coalesce("next.bin", F.lit(PAST_ALL)).alias("stop"), "most")
         rates = rates.join(found, F.col("source").eqNullSafe(F.col("s")), "left").select(
-            "source", "source_size", "target", "whole", left.alias("missing"),
+            "source", left.alias("missing"),
             F.when(deeper | ended, F.col("start")).otherwise(F.col("next.bin")).alias("start"),
             F.when(deeper, F.col("most")).otherwise(left).alias("most"),
             F.when(deeper, F.col("next.bin")).otherwise("").alias("bin"),

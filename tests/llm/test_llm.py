@@ -185,6 +185,25 @@ def test_mix_meets_its_targets(docs, rows, none):
     assert mix_sources(none).count() == 0
 
 
+def tilted_rates(sizes, target):
+    """Rates of at most 3 that are exponentials of the size and reach the target, found by halving."""
+    low, high = -50.0, 50.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        rates = np.minimum(np.exp(np.minimum(middle * sizes, 50)), 3)
+        low, high = (middle, high) if (rates * sizes).sum() < target else (low, middle)
+    return rates
+
+
+def test_copies_round_rates_that_depend_on_the_size(docs):
+    got = mix_sources(docs).toPandas().merge(docs.select(F.col("doc_id").alias("id"), "source").toPandas())
+    got = got[got["size"] > 0]
+    for _, source in got.groupby("source", dropna=False):
+        rates = tilted_rates(source["size"].to_numpy(float), source["target"].iloc[0])
+        whole = np.floor(rates + 1e-6)
+        assert ((source["copies"] == whole) | (source["copies"] == whole + 1) | (np.abs(source["copies"] - rates) < 1e-6)).all()
+
+
 def test_mix_fills_the_gap_behind_long_documents(spark):
     """Made-up texts: in each source two documents are more than half as long as all others together."""
     sizes = [5_000, 3_000] + [10 + i % 7 for i in range(1_000)]
