@@ -18,7 +18,7 @@ from eventkeel.plans.common import fresh_namespace
 from eventkeel.plans.messages import DECODED_CTE
 from eventkeel.sources.lines import read_line_stream
 from eventkeel.sources.topic import read_topic_stream
-from eventkeel.streaming import event_times, events as stream_events
+from eventkeel.streaming import clean_topic, event_times, events as stream_events
 from eventkeel.streaming import words as stream_words
 
 # A micro-batch takes files of up to this size in all, so that it fits the cluster's disks.
@@ -175,6 +175,13 @@ def job_stream_event_time_counts(spark: SparkSession, data_dir: str) -> DataFram
     return event_times.events_by_hour(spark, parts)
 
 
+def job_stream_clean_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid event forwarded once to a clean topic, read back; bad messages go to a topic of their own."""
+    namespace, folder = fresh_namespace(spark, "streaming")
+    topics = clean_topic.clean_topic_stream(spark, _replayed_topic(spark, data_dir), namespace, f"{folder}/checkpoint")
+    return clean_topic.read_clean_events(spark, topics)
+
+
 _EVENT_BATCH = "to_timestamp((epoch_ms(timestamp) // 10000) * 10)"
 _LINE_BATCH = "to_timestamp((epoch_ms(received_at) // 5000) * 5)"
 EVENT_BATCH_COUNTS_ORACLE_SQL = f"""WITH {DECODED_CTE}
@@ -221,3 +228,10 @@ events AS (
 SELECT date_trunc('hour', happened_at) AS hour_start, event_type, count(*) AS events,
        count(*) FILTER (first_arrival >= date_trunc('hour', happened_at) + INTERVAL 1 HOUR) AS late_events
 FROM events GROUP BY ALL"""
+CLEAN_TOPIC_ORACLE_SQL = f"""WITH {DECODED_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY customer_id, coalesce(time, "partition" || '-' || "offset") ORDER BY timestamp, "partition", "offset") AS place
+  FROM accepted)
+SELECT "partition", "offset", customer_id AS key, staff_id, store_type, "group", content, time, coalesce(event_type, 'BUY') AS event_type
+FROM ranked WHERE place = 1"""

@@ -66,6 +66,7 @@ STREAM_CASES = {
     "stream_batch_count": (streams.stream_batch_count, streams.EVENT_BATCH_COUNTS_ORACLE_SQL),
     "stream_event_type_counts": (streams.stream_event_type_counts, streams.LAST_BATCH_COUNTS_ORACLE_SQL),
     "job_stream_event_time_counts": (streams.job_stream_event_time_counts, streams.EVENT_HOURS_ORACLE_SQL),
+    "job_stream_clean_topic": (streams.job_stream_clean_topic, streams.CLEAN_TOPIC_ORACLE_SQL),
     "stream_fan_out": (streams.stream_fan_out, streams.FAN_OUT_ORACLE_SQL),
     "stream_line_source": (streams.stream_line_source, streams.LINE_SOURCE_ORACLE_SQL),
     "stream_micro_batch": (streams.stream_micro_batch, streams.MICRO_BATCH_ORACLE_SQL),

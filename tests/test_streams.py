@@ -145,3 +145,21 @@ def test_late_and_resent_messages_correct_their_hour_after_a_restart(spark):
         parts = event_time_stream(spark, read_topic_stream(spark, topic), namespace, checkpoint)
         got = {(r.hour_start.hour, r.event_type, r.events, r.late_events) for r in events_by_hour(spark, parts).collect()}
         assert got == {(12, "SELL", 1, 0), (12, "BUY", 2, 1), (15, "BUY", 1, 0)}
+
+
+def test_each_event_is_forwarded_once_also_after_a_restart(spark):
+    from eventkeel.streaming.clean_topic import clean_topic_stream, read_clean_events
+
+    namespace, folder = fresh_namespace(spark, "streaming")
+    topic, checkpoint = f"{folder}/topic", f"{folder}/checkpoint"
+    publish(spark, topic, [event("joe", "BUY"), "not an event", event("ann", None)], seconds=0, first_offset=0)
+    clean_topic_stream(spark, read_topic_stream(spark, topic), namespace, checkpoint)
+    sent = spark.read.parquet(topic)
+    resent = sent.where("offset = 0").withColumn("value", F.regexp_replace("value", "BUY", "SELL")).withColumn("offset", F.lit(3).cast("bigint"))
+    new = sent.where("offset = 0").withColumn("value", F.regexp_replace("value", "joe", "zoe")).withColumn("offset", F.lit(4).cast("bigint"))
+    resent.union(new).union(new.withColumn("offset", F.lit(5).cast("bigint"))).coalesce(1).write.mode("append").parquet(topic)
+    for _ in range(2):
+        topics = clean_topic_stream(spark, read_topic_stream(spark, topic), namespace, checkpoint)
+        got = {(r.offset, r.key, r.event_type) for r in read_clean_events(spark, topics).collect()}
+        assert got == {(0, "joe", "BUY"), (2, "ann", "BUY"), (4, "zoe", "BUY")}
+        assert [(r.offset, r.value, r.reason) for r in keyed.read_keyed(spark, topics.rejected).collect()] == [(1, "not an event", "malformed")]
