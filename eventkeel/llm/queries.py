@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,14 @@ from eventkeel.llm.passage_dedup import remove_repeated_passages
 from eventkeel.llm.simhash import simhash_groups
 from eventkeel.llm.suffix_dedup import remove_repeated_strings
 from eventkeel.llm.toxicity import score_toxicity, train_toxicity
-from eventkeel.llm.url_filter import judge_urls
+from eventkeel.llm.url_filter import judge_urls, read_host_list
 from eventkeel.llm.vector_search import nearest_vectors
 from eventkeel.llm.whitening import fit_whitening, whiten
 from eventkeel.sources.tables import read_table
 
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
-BLOCKED_HOSTS = ("adult-x.example.com", "ads-track.example.com")
+BLOCKED_HOSTS = Path(__file__).with_name("blocked_hosts.txt")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -33,7 +34,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    judged = judge_urls(read_table(spark, data_dir, "pages"), ALLOWED_URLS, BLOCKED_URLS, BLOCKED_HOSTS)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), ALLOWED_URLS, BLOCKED_URLS, read_host_list(BLOCKED_HOSTS))
     return judged.withColumnRenamed("id", "page_id")
 
 

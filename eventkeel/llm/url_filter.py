@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from eventkeel.llm.codes import mix
 from eventkeel.llm.tables import ascii_lower, stored
 
-MOST_LISTED = 1_000_000
+MOST_LISTED = 10_000_000
 MOST_LEVELS = 64
 
 
@@ -78,20 +79,26 @@ def _membership(levels: Sequence[BloomLevel], code: Column) -> Column:
     return listed(code)
 
 
-def build_cascade(listed: Sequence[str], universe: DataFrame) -> list[BloomLevel]:
-    """Build the cascade for ``listed`` keys over the distinct keys in ``universe``'s column ``key``.
+def read_host_list(path: str | Path) -> list[str]:
+    """The hosts of a text file: one a line, lower-cased; empty lines and those that start with # are left out."""
+    lines = (line.strip().lower() for line in Path(path).read_text("utf-8").splitlines())
+    return [line for line in lines if line and not line.startswith("#")]
 
-    The list is an argument of at most MOST_LISTED keys, so it and the filters fit each task.
-    The universe stays distributed: the driver gets only the keys that a level mistakes, whose
-    expected number is below that of the listed keys.
+
+def build_cascade(listed: DataFrame, universe: DataFrame) -> list[BloomLevel]:
+    """Build the cascade for ``listed``'s keys over the distinct keys in ``universe``; both have a column ``key``.
+
+    At most MOST_LISTED keys can be listed, so their codes (8 bytes each) fit the driver and the
+    filters (a few bytes a key) each task. The universe stays distributed: the driver gets only the keys
+    that a level mistakes, whose expected number is below that of the listed keys.
     """
-    if len(listed) > MOST_LISTED:
+    codes = lambda rows: rows.select(F.xxhash64("key").alias("code")).toArrow().column(0).to_numpy().astype(np.int64).view(np.uint64)
+    listed = listed.where("key is not null").distinct()
+    if listed.limit(MOST_LISTED + 1).count() > MOST_LISTED:
         raise ValueError(f"at most {MOST_LISTED} keys can be listed")
-    spark = universe.sparkSession
-    if not listed:
+    ours = np.sort(codes(listed))
+    if not len(ours):
         return []
-    codes = lambda rows: np.array([r[0] for r in rows.select(F.xxhash64("key")).collect()], np.int64).view(np.uint64)
-    ours = codes(spark.createDataFrame([(key,) for key in sorted(set(listed))], "key string"))
     count = max(universe.agg(F.approx_count_distinct("key")).first()[0], 1)
     levels = [BloomLevel.of(ours, min(0.5, len(ours) / count / math.sqrt(2)), 0)]
     accepted = universe.where(_membership(levels, F.xxhash64("key"))).select("key").distinct()
@@ -114,17 +121,18 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def judge_urls(
-    pages: DataFrame, allow: Sequence[str], block: Sequence[str], blocked_hosts: Sequence[str] = (),
+    pages: DataFrame, allow: Sequence[str], block: Sequence[str], blocked_hosts: Sequence[str] | DataFrame = (),
     id_col: str = "page_id", url_col: str = "url",
 ) -> DataFrame:
     """Judge each URL by the longest rule that fits it, else by a list of blocked hosts.
 
     A rule is a host and the start of a path, such as ``example.org/es/``. It fits that host
-    and its subdomains. ``blocked_hosts`` are hosts whose pages, and whose subdomains' pages,
-    are blocked where no rule fits; all others are allowed.
+    and its subdomains. ``blocked_hosts``, a sequence or for long lists a table with a column
+    ``host``, are hosts whose pages, and whose subdomains' pages, are blocked where no rule fits;
+    all others are allowed. ``name.*`` blocks every host with ``name`` among its dot-separated parts.
 
-    The keys asked for a URL are its host and parent domains joined to the starts of its path
-    in the lengths that rules have. Two cascades over all such keys of the table answer which
+    The keys asked for a URL are its host and parent domains, alone and joined to the starts of
+    its path in the lengths that rules have, and the names in its host. Two cascades over all such keys of the table answer which
     of them are rules and which of these block.
 
     Returns one row per input row: ``id``, ``host``, ``path``, ``rule`` (null if none fits)
@@ -143,11 +151,14 @@ def judge_urls(
     lengths = sorted({len(rule) - rule.index("/") for rule in (*allow, *block)}) or [1]
     starts = F.transform(F.filter(F.array(*map(F.lit, lengths)), lambda n: n <= F.length("path")), lambda n: F.substr("path", F.lit(1), n))
     keys = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda p: F.concat(d, p))))
-    asked = stored(urls.withColumn("keys", F.concat(keys, domains)), "url-keys")
+    names = F.transform(parts, lambda part: F.concat(part, F.lit(".*")))
+    asked = stored(urls.withColumn("keys", F.concat(keys, domains, names)), "url-keys")
 
     universe = asked.select(F.explode("keys").alias("key"))
-    rules = build_cascade([*allow, *block, *blocked_hosts], universe)
-    blocks = build_cascade([*block, *blocked_hosts], universe)
+    table = lambda keys: pages.sparkSession.createDataFrame([(key,) for key in keys], "key string")
+    hosts = blocked_hosts.select(ascii_lower(F.col("host")).alias("key")) if isinstance(blocked_hosts, DataFrame) else table(blocked_hosts)
+    rules = build_cascade(table([*allow, *block]).union(hosts), universe)
+    blocks = build_cascade(table(block).union(hosts), universe)
     return asked.select("id", "host", "path", _fitting("keys", rules, blocks).alias("found")).select(
         "id", "host", "path", "found.rule", F.coalesce("found.verdict", F.lit("allow")).alias("verdict"))
 
@@ -176,7 +187,7 @@ def _fitting(keys: str, rules: Sequence[BloomLevel], blocks: Sequence[BloomLevel
     return found(F.transform(keys, lambda key: F.xxhash64(key)), F.col(keys))
 
 
-def drop_blocked(pages: DataFrame, allow: Sequence[str], block: Sequence[str], blocked_hosts: Sequence[str] = (),
+def drop_blocked(pages: DataFrame, allow: Sequence[str], block: Sequence[str], blocked_hosts: Sequence[str] | DataFrame = (),
                  url_col: str = "url") -> DataFrame:
     """The input's rows and columns without those whose URL is blocked.
 

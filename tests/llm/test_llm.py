@@ -254,6 +254,35 @@ def test_urls_are_judged_by_the_longest_rule(spark):
     assert judge_urls(pages.limit(0), ["org/"], []).count() == 0
 
 
+def test_verdicts_match_a_search_through_all_rules(spark, tiny):
+    """The shipped rules and host list against a plain loop over all of them for each page."""
+    from urllib.parse import urlsplit
+
+    from eventkeel.llm.queries import ALLOWED_URLS, BLOCKED_HOSTS, BLOCKED_URLS, url_verdicts
+    from eventkeel.llm.url_filter import read_host_list
+
+    listed = read_host_list(BLOCKED_HOSTS)
+
+    def verdict(url):
+        host, path = (urlsplit(url).netloc.lower(), urlsplit(url).path) if "://" in (url or "") else ("", "")
+        fits = [r for r in (*ALLOWED_URLS, *BLOCKED_URLS)
+                if f".{host}".endswith("." + r.split("/")[0]) and path.startswith(r[r.index("/"):])]
+        if fits:
+            return max(fits, key=len), "allow" if max(fits, key=len) in ALLOWED_URLS else "block"
+        bad = any(h[:-2] in host.split(".") if h.endswith(".*") else f".{host}".endswith("." + h) for h in listed)
+        return None, "block" if bad else "allow"
+
+    urls = dict(spark.read.parquet(f"{tiny}/pages.parquet").select("page_id", "url").collect())
+    got = {r.page_id: (r.rule, r.verdict) for r in url_verdicts(spark, tiny).collect()}
+    assert got == {page: verdict(url) for page, url in urls.items()}
+
+
+def test_blocked_hosts_can_come_as_a_table_and_by_name(spark):
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(["a.bad.net", "xbad.net", "m.pills.org", "pills.com", "pills-info.com"])], "page_id int, url string")
+    hosts = spark.createDataFrame([("BAD.net",), ("pills.*",), ("pills.*",), (None,)], "host string")
+    assert [r.verdict for r in judge_urls(pages, [], [], hosts).orderBy("id").collect()] == ["block", "allow", "block", "block", "allow"]
+
+
 def test_nearest_vectors_reach_their_recall(spark):
     random_ = np.random.default_rng(2)
     points = random_.normal(size=(1500, 8)).astype(np.float32)
