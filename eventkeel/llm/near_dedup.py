@@ -29,6 +29,7 @@ STEPS_PER_OCTAVE, OFFSET = 8, 40
 BASE = 2 ** (1 / STEPS_PER_OCTAVE)
 GROUP_SHINGLES = 4_000_000
 LIKELIHOOD_MARGIN = 12.0
+NO_LEADER = np.iinfo(np.int64).min
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,8 +186,41 @@ def _links(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int)
     members = bands.join(leaders.select("band", F.col("leader.node").alias("leader")), "band").select("leader", "node").distinct()
     members = stored(members.join(nodes.select("node", "n"), "node"), "near-members")
 
+    # A large group is cut into parts, and its leader meets each. Texts that end up in the leader's
+    # component need no comparison with each other across parts; only the others are still loose.
+    parts = members.groupBy("leader").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("y"))
+    part = lambda count: F.pmod(F.xxhash64("node", F.lit("part")), count).cast("int")
+    own_parts = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), F.col("y") - 1)).otherwise(F.array(part(F.col("y"))))
+    cells = members.join(parts, "leader").select("node", "leader", F.explode(own_parts).alias("x"), "y")
+    found = stored(_compare(texts, cells, shingle_words, percent), "near-links")
+    links, loose = found.where("loose_in is null").select("a", "b"), found.where("loose_in is not null").select(F.col("loose_in").alias("leader"), F.col("a").alias("node"))
+    if loose.isEmpty():
+        return links
+
+    # Parts of loose texts meet each other (y from 0) and every part of the leader's component (y below 0).
+    still = members.join(loose.select("leader").distinct(), "leader").join(loose.withColumn("loose", F.lit(True)), ["leader", "node"], "left").withColumn(
+        "loose", F.coalesce("loose", F.lit(False)))
+    count = lambda which: F.ceil(F.sum(F.when(which, F.col("n"))) / GROUP_SHINGLES).cast("int")
+    counts = still.groupBy("leader").agg(count(F.col("loose")).alias("loose_parts"), count(~F.col("loose")).alias("other_parts"))
+    still = still.join(counts, "leader").withColumn("part", part(F.when(F.col("loose"), F.col("loose_parts")).otherwise(F.col("other_parts"))))
+    numbers = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    cell = lambda x, y: F.struct(x.alias("x"), y.alias("y"))
+    loose_cells = F.concat(
+        F.transform(F.filter(numbers("loose_parts"), lambda p: p != F.col("part")), lambda p: cell(F.least(p, F.col("part")), F.greatest(p, F.col("part")))),
+        F.transform(numbers("other_parts"), lambda p: cell(F.col("part"), -1 - p)))
+    other_cells = F.transform(numbers("loose_parts"), lambda p: cell(p, -1 - F.col("part")))
+    cells = still.select("node", "leader", F.explode(F.when(F.col("loose"), loose_cells).otherwise(other_cells)).alias("cell")).select("node", "leader", "cell.*")
+    return links.union(_compare(texts, cells, shingle_words, percent).where("loose_in is null").select("a", "b"))
+
+
+def _compare(texts: DataFrame, cells: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between the texts (``node``) that share a cell (``leader``, ``x``, ``y``).
+
+    Where the leader is in its cell and has further ones, texts outside its component are also
+    returned: as ``a``, with the leader as ``loose_in``.
+    """
     hashed = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-    wanted = texts.sparkSession.sparkContext.broadcast(bit_filter(members.select(hashed("node"))))
+    wanted = texts.sparkSession.sparkContext.broadcast(bit_filter(cells.select(hashed("node"))))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,12 +233,6 @@ def _links(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int)
                      pa.array([r.tobytes() for r in own], pa.binary())], ["node", "shingles", "sketch"])
 
     sets = texts.where("id is not null").withColumn("spot", hashed("id")).mapInArrow(full_sets, "node bigint, shingles binary, sketch binary")
-    # A large group is cut into parts, and every two parts meet in one cell.
-    parts = members.groupBy("leader").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node", F.lit("part")), F.col("parts")).cast("int")
-    other = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1))
-    placed = members.join(parts, "leader").withColumn("part", part).select("leader", "node", "part", F.explode(other).alias("other"))
-    cells = placed.select("node", "leader", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"))
     met = cells.join(sets, "node").repartition("leader", "x", "y").sortWithinPartitions("leader", "x", "y")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +243,11 @@ def _links(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int)
                 ids = np.array([r[0] for r in rows], np.int64)
                 registers = np.frombuffer(b"".join(r[2] for r in rows), np.uint8).reshape(-1, REGISTERS)
                 linked = link_group(ids, [np.frombuffer(r[1], np.uint64) for r in rows], registers, percent)
-                found.append((ids[linked != ids], linked[linked != ids]))
+                found.append((ids[linked != ids], linked[linked != ids], np.full((linked != ids).sum(), NO_LEADER)))
+                leader, _, parts = key
+                if parts > 1 and leader in ids:
+                    loose = ids[linked != linked[ids == leader][0]]
+                    found.append((loose, loose, np.full(len(loose), leader)))
             rows.clear()
 
         for batch in batches:
@@ -226,10 +258,10 @@ def _links(texts: DataFrame, nodes: DataFrame, shingle_words: int, percent: int)
                     key = new
                 rows.append((node, shingles, sketch))
         finish()
-        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), ())))
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        a, b, leaders = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), (), ())))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(leaders, mask=leaders == NO_LEADER)], ["a", "b", "loose_in"])
 
-    return met.mapInArrow(compare, "a bigint, b bigint")
+    return met.mapInArrow(compare, "a bigint, b bigint, loose_in bigint")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventkeel.llm import passage_dedup, repeats, suffix_dedup
+from eventkeel.llm import near_dedup, passage_dedup, repeats, suffix_dedup
 from eventkeel.llm.bpe import encode_texts, round_trip
 from eventkeel.llm.exact_dedup import drop_copies, exact_groups
 from eventkeel.llm.mixing import apply_mix, mix_sources
@@ -67,9 +67,10 @@ def test_exact_groups_match_a_dictionary_of_texts(docs, rows, none):
     assert exact_groups(none).count() == 0
 
 
-def test_near_groups_match_all_pairs(docs, rows, none):
+def groups_of_all_pairs(texts):
+    """Each text's three-word shingles and the smallest id of its group, from a comparison of every two texts."""
     sets = {}
-    for i, text, *_ in rows:
+    for i, text in texts.items():
         words = WORD.findall((text or "").translate(LOWER))
         sets[i] = {tuple(words[j:j + 3]) for j in range(max(len(words) - 2, 1))} if words else set()
     label = {i: i for i in sets}
@@ -78,12 +79,34 @@ def test_near_groups_match_all_pairs(docs, rows, none):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 low, high = sorted((label[a], label[b]))
                 label = {i: low if x == high else x for i, x in label.items()}
+    return sets, label
+
+
+def test_near_groups_match_all_pairs(docs, rows, none):
+    sets, label = groups_of_all_pairs({i: text for i, text, *_ in rows})
     got = {r.id: (r.n_shingles, r.component_id, r.kept) for r in near_groups(docs, 3, 85).collect()}
     assert got == {i: (len(sets[i]), label[i], label[i] == i) for i in sets}
     assert drop_near_copies(docs, 3, 85).count() == len(set(label.values()))
     assert near_groups(none).count() == 0
 
 
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    """Made-up chains: each text differs from the next in a few words and from distant ones in most."""
+    pick, texts = random.Random(8), {}
+    for chain in range(3):
+        words = [f"w{pick.randrange(10**6)}" for _ in range(150)]
+        for step in range(50):
+            spot = pick.randrange(140)
+            words[spot:spot + 1 + step % 4] = [f"w{pick.randrange(10**6)}" for _ in range(1 + step % 4)]
+            texts[step * 3 + chain] = " ".join(words)
+    monkeypatch.setattr(near_dedup, "GROUP_SHINGLES", 700)
+    compare, passes = near_dedup._compare, []
+    monkeypatch.setattr(near_dedup, "_compare", lambda *args: passes.append(1) or compare(*args))
+    _, label = groups_of_all_pairs(texts)
+    got = near_groups(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), 3, 85)
+    assert {r.id: r.component_id for r in got.collect()} == label and len(passes) == 2
+
+
 def test_rows_that_repeat_an_id_or_have_none_are_rows_of_their_own(spark):
     """Made-up rows: a table loaded twice, and rows without an id, some of them copies."""
     pick = random.Random(7)
