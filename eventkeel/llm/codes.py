@@ -57,6 +57,15 @@ def stretch_codes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def gram_codes(items: np.ndarray, length: int) -> np.ndarray:
+    """The code of every stretch of ``length`` items, as :func:`stretch_codes` gives it."""
+    up, down = powers(len(items) + 1)
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(items * up[: len(items)], out=sums[1:])
+    count = max(len(items) - length + 1, 0)
+    return mix((sums[length:] - sums[:count]) * down[:count] + np.uint64(length))
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a batch of texts into slices of about ``limit`` bytes, whole texts each.
 

@@ -9,11 +9,11 @@ under its windows. So
 2. anchors are counted over all texts, then the repeated ones again with what lies next to them;
    those that still repeat are known from filters of fixed size;
 3. for each such anchor, its context's code is counted: a context seen twice repeats as a whole;
-4. the first text with each context sends the context itself, and those with one anchor are
-   compared window by window;
+4. if an anchor has several different contexts, the first text with each one sends the context
+   itself, and those with one anchor are compared window by window;
 5. an anchor with more contexts than one comparison holds sends the codes of its windows
    instead, which are counted over all tasks;
-6. the answers go back to the texts by a join on the context's code.
+6. the answers go back to the texts that have a marked context, by a join on its code.
 
 The filters only save work. They never drop what is needed, and may let more pass.
 """
@@ -29,10 +29,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventkeel.llm.codes import gather, runs, sliding_minima, stretch_codes, text_slices
+from eventkeel.llm.codes import gather, gram_codes, runs, sliding_minima, stretch_codes, text_slices
 from eventkeel.llm.tables import FILTER_BITS, bit_filter, may_hold, shuffle_partitions, stored
 
 COMPARED_ITEMS = 2_000_000
+# Arrays of this many codes fit a core's cache, which makes each pass over them about twice as fast.
+CACHED_ITEMS = 1 << 16
+SORTED_ITEMS = 1 << 18
 COUNT_BIT, TAG_BIT, ALL = 40, 46, -1
 UNPACKED_ROWS = 1_000
 LOTS = 1 << 20
@@ -76,8 +79,7 @@ Originals = Callable[[pa.RecordBatch], pa.RecordBatch]  # leaves out texts that
 def anchors(items: np.ndarray, among: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, ...]:
     """Code and place of each anchor, with its first window and the number of its windows."""
     starts = runs(among, size)
-    grams = np.arange(max(len(items) - gram + 1, 0))
-    codes = stretch_codes(items.astype(np.uint64) + np.uint64(1), grams, grams + gram)
+    codes = gram_codes(items.astype(np.uint64) + np.uint64(1), gram)
     place = sliding_minima(codes, size - gram + 1)[starts]
     new = np.flatnonzero(np.append(True, place[1:] != place[:-1])[: len(place)])
     return codes[place[new]], place[new], starts[new], np.diff(np.append(new, len(place)))
@@ -135,7 +137,7 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
     share = texts.sparkSession.sparkContext.broadcast
 
     def anchor_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, _, data, offsets in text_slices(originals(batch).column(2)):
+        for _, _, data, offsets in text_slices(originals(batch).column(2), CACHED_ITEMS):
             yield anchors(*windows.read(data, offsets), windows.size, windows.gram)[0]
 
     repeats = share(repeated_codes(texts, anchor_codes))
@@ -143,7 +145,7 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
     def repeating(batch: pa.RecordBatch) -> Iterator[tuple]:
         """Items of each slice and its repeated anchors, with the codes of their surroundings."""
         batch = originals(batch)
-        for first, _, data, offsets in text_slices(batch.column(2)):
+        for first, _, data, offsets in text_slices(batch.column(2), CACHED_ITEMS):
             items, among = windows.read(data, offsets)
             found = anchors(items, among, windows.size, windows.gram)
             keep = may_hold(repeats.value, _spot(found[0]))
@@ -165,24 +167,27 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
             ids, tags = (rows.column(c).to_numpy()[first + text] for c in (0, 1))
             yield items, codes, keys.view(np.int64), starts, counts, starts - among[text], ids, tags
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, codes, keys, _, counts, start, ids, tags in contexts(batch):
-                place = tags << TAG_BIT | counts << COUNT_BIT | start
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(place), pa.array(_lot(codes))], ["context", "id", "place", "lot"])
+            for _, codes, keys, _, _, _, ids, _ in contexts(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), pa.array(_spot(codes).astype(np.int32))], ["context", "id", "spot"])
 
-    found = texts.mapInArrow(places, "context bigint, id bigint, place bigint, lot int")
-    known = stored(found.groupBy("context").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.min("lot").alias("lot")), "contexts")
+    known = stored(texts.mapInArrow(found, "context bigint, id bigint, spot int").groupBy("context").agg(
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.min("spot").alias("spot")), "contexts")
+    # Equal windows have equal anchors, so the only context of an anchor has nothing to be compared with.
+    several = share(bit_filter(known.groupBy("spot").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1").select(F.col("spot").cast("bigint"))))
     # Anchors are dealt into lots by their code. A lot with too many contexts for one comparison is crowded.
-    many = known.groupBy("lot").agg(F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") > COMPARED_ITEMS // (2 * windows.size))
+    many = known.groupBy(F.col("spot").bitwiseAND(LOTS - 1).alias("lot")).agg(F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") > COMPARED_ITEMS // (2 * windows.size))
     lots = np.zeros(LOTS, bool)
     lots[many.select("lot").toArrow().column(0).to_numpy()] = True
     crowded = share(lots)
     firsts = share(bit_filter(known.select(F.col("context").bitwiseXOR(F.col("first_id")).bitwiseAND(FILTER_BITS - 1))))
 
     def first_ones(codes: np.ndarray, keys: np.ndarray, ids: np.ndarray, apart: bool) -> np.ndarray:
-        """Contexts of crowded lots, or of all others, in the first text that has them."""
-        return np.flatnonzero(may_hold(firsts.value, (keys ^ ids) & (FILTER_BITS - 1)) & (crowded.value[_lot(codes)] == apart))
+        """Contexts to compare, of crowded lots or of all others, in the first text that has them."""
+        spots = _spot(codes)
+        return np.flatnonzero(may_hold(several.value, spots) & may_hold(firsts.value, (keys ^ ids) & (FILTER_BITS - 1))
+                              & (crowded.value[spots & (LOTS - 1)] == apart))
 
     def references(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,8 +215,7 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
                 block = pa.concat_batches(held)
                 codes = block.column(0).to_numpy()
                 cut = int(np.searchsorted(codes, codes[-1]))
-                if cut:
-                    yield from _compared(block[:cut], windows)
+                yield from _compared(block[:cut], windows)
                 held = [block[cut:]]
         if held:
             yield from _compared(pa.concat_batches(held), windows)
@@ -239,14 +243,20 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
 
         answers = answers.union(_counted(stored(texts.mapInArrow(repeating_windows, "window bigint, context bigint, id bigint, number bigint"), "windows"),
                                          known, windows.repeated))
-    verdicts = known.join(answers, "context", "left").where("n > 1 or bits != 0")
-    bits = F.when(F.expr(windows.repeated), F.lit(ALL)).otherwise(F.coalesce("bits", F.lit(0)))
-    marks = found.join(verdicts, "context").select("id", F.struct("place", bits.alias("bits")).alias("mark")).where("mark.bits != 0")
-    return marks.groupBy("id").agg(F.collect_list("mark").alias("marks"))  # as many as the text has anchors
+    verdicts = stored(known.join(answers, "context", "left").where("n > 1 or bits != 0").select("context", "first_id", "n", "bits"), "verdicts")
+    marked = share(bit_filter(verdicts.select(F.col("context").bitwiseAND(FILTER_BITS - 1))))
 
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, keys, _, counts, start, ids, tags in contexts(batch):
+                keep = may_hold(marked.value, keys & (FILTER_BITS - 1))
+                place = tags << TAG_BIT | counts << COUNT_BIT | start
+                yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (keys, ids, place)], ["context", "id", "place"])
 
-def _lot(codes: np.ndarray) -> np.ndarray:
-    return (codes & np.uint64(LOTS - 1)).astype(np.int32)
+    bits = F.when(F.expr(windows.repeated), F.lit(ALL)).otherwise(F.coalesce("bits", F.lit(0)))
+    marks = texts.mapInArrow(places, "context bigint, id bigint, place bigint").join(verdicts, "context").select(
+        "id", F.struct("place", bits.alias("bits")).alias("mark")).where("mark.bits != 0")
+    return marks.groupBy("id").agg(F.collect_list("mark").alias("marks"))  # as many as the text has anchors
 
 
 def _counted(found: DataFrame, known: DataFrame, repeated: str) -> DataFrame:
@@ -265,14 +275,21 @@ def _counted(found: DataFrame, known: DataFrame, repeated: str) -> DataFrame:
 
 
 def _compared(block: pa.RecordBatch, windows: Windows) -> Iterator[pa.RecordBatch]:
+    """Compare the contexts of a block, about SORTED_ITEMS items at a time, those with one anchor together."""
     if not len(block):
         return
-    keys, data, size = block.column(1).to_numpy(), block.column(3), np.dtype(windows.item).itemsize
+    anchor, keys, first_id = (block.column(c).to_numpy() for c in range(3))
+    data, size = block.column(3), np.dtype(windows.item).itemsize
     ends = np.frombuffer(data.buffers()[1], np.int32)[data.offset: data.offset + len(keys) + 1].astype(np.int64)
     items = np.frombuffer(data.buffers()[2], np.uint8)[ends[0]: ends[-1]].view(windows.item)
     starts = (ends - ends[0]) // size
-    bits = windows.compare(Contexts(items, starts[:-1], np.diff(starts) - windows.size + 1, block.column(2).to_numpy()))
-    yield pa.RecordBatch.from_arrays([pa.array(keys[bits != 0]), pa.array(bits[bits != 0])], ["context", "bits"])
+    new = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    part = starts[new] // SORTED_ITEMS
+    cuts = np.append(new[np.append(True, part[1:] != part[:-1])], len(keys))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        own = starts[a: b + 1]
+        bits = windows.compare(Contexts(items[own[0]: own[-1]], own[:-1] - own[0], np.diff(own) - windows.size + 1, first_id[a:b]))
+        yield pa.RecordBatch.from_arrays([pa.array(keys[a:b][bits != 0]), pa.array(bits[bits != 0])], ["context", "bits"])
 
 
 def window_bits(flags: np.ndarray, counts: np.ndarray) -> np.ndarray:

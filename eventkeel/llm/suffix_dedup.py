@@ -26,7 +26,7 @@ def read_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def sort_directly(words: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
     """Order suffixes by their first ``depth`` bytes, eight at a time; only ties look further."""
-    order = suffixes[np.argsort(words[suffixes], kind="stable")]
+    order = suffixes[np.argsort(words[suffixes])]
     group = np.cumsum(np.append(True, words[order[1:]] != words[order[:-1]])[: len(order)])
     for at in range(8, depth, 8):
         same = group[1:] == group[:-1]
