@@ -14,6 +14,7 @@ from eventkeel.plans.common import fresh_namespace
 from eventkeel.sources.lines import read_line_stream
 from eventkeel.sources.topic import TOPIC_COLUMNS, TOPIC_SCHEMA, read_topic_stream
 from eventkeel.streaming import events as stream_events
+from eventkeel.streaming import previews
 from eventkeel.streaming import words as stream_words
 from eventkeel.streaming.replay import stage_stream_files
 
@@ -63,7 +64,7 @@ def test_replayed_files_arrive_in_time_order(spark):
     assert sum(r["n"] for r in staged) == 1001 and files >= 3
     for a in staged:
         for b in staged:
-            assert a["file_modification_time"] >= b["file_modification_time"] or a["first"] is None or a["first"] <= b["last"]
+            assert a["file_modification_time"] >= b["file_modification_time"] or None in (a["first"], b["last"]) or a["first"] <= b["last"]
 
 
 def test_running_word_totals_carry_over_restarts(spark):
@@ -114,7 +115,12 @@ def test_event_ingest_counts_and_static_group(spark):
     assert keyed.read_keyed(spark, again["events"]).count() == 5
 
 
-def test_previews_keep_ten_rows_of_each_interval_over_all_micro_batches(spark, capsys):
+def test_previews_keep_ten_rows_of_each_interval_over_all_micro_batches(spark, capsys, monkeypatch, tmp_path):
+    def print_to_file(rows, print_rows=previews.print_rows):  # the tasks' standard error is not this process's
+        with open(tmp_path / uuid.uuid4().hex, "w") as file:
+            print_rows(rows, file)
+
+    monkeypatch.setattr(previews, "print_rows", print_to_file)
     namespace, folder = fresh_namespace(spark, "streaming")
     topic = f"{folder}/topic"
     publish(spark, topic, [event("joe", "BUY")] * 7, seconds=0, first_offset=0)
@@ -125,7 +131,9 @@ def test_previews_keep_ten_rows_of_each_interval_over_all_micro_batches(spark, c
     shown = sorted(tuple(r)[1:] for r in stream_events.batch_previews(spark, tables).collect())
     assert shown == [(3, 3), (13, 10)]
     kept = keyed.read_keyed(spark, tables["preview"])
-    assert kept.count() == capsys.readouterr().err.count(" | Events | ") == 16
+    printed = "".join(file.read_text() for file in tmp_path.iterdir())
+    assert kept.count() == printed.count(" | Events | ") == 16
+    assert " | Events | " not in capsys.readouterr().err  # no row passes through the driver
 
 
 def test_late_and_resent_messages_correct_their_hour_after_a_restart(spark):
