@@ -11,10 +11,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A small file (one Parquet row group) or a small stream batch arrives as one or two
     partitions, which would leave the other cores idle while JSON is parsed or text is
     tokenized. Large inputs already have at least as many partitions and pass unchanged,
-    so no shuffle is added where it would not pay. A streaming frame is left as it is;
+    so no shuffle is added where it would not pay. Each partition is dealt out over all
+    cores, so that no task gets more rows when there are more partitions. A streaming frame is left as it is;
     its micro-batches are spread inside ``foreachBatch``.
     """
     if df.isStreaming:
         return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    found = df.rdd.getNumPartitions()
+    return df.repartition(want * max(found, 1)) if found < want else df
