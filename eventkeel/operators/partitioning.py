@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Parquet keeps a long text that many rows repeat once per file, as long as a file's different texts stay well below 1 MiB.
+TEXT_BYTES = 1 << 18
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -20,3 +24,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     found = df.rdd.getNumPartitions()
     return df.repartition(want * max(found, 1)) if found < want else df
+
+
+def spread_text(df: DataFrame, text: str, part_bytes: int = TEXT_BYTES) -> DataFrame:
+    """Deal rows out so that a partition holds about ``part_bytes`` bytes of text, however many rows there are.
+
+    For work that repeats each text in many rows: written as Parquet, a partition's few texts
+    fit the dictionary and are stored once each instead of once per row.
+    """
+    total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-total // part_bytes)))

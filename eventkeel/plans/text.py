@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventkeel.functions.text import words as split_words
 from eventkeel.operators import aggregates, keyed, ordering
-from eventkeel.operators.partitioning import spread
+from eventkeel.operators.partitioning import spread, spread_text
 from eventkeel.plans.common import fresh_namespace, load, preview
 from eventkeel.session import run_folder
 from eventkeel.sources.text import read_lines, write_lines
@@ -42,7 +42,8 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token with Java split rules, with its line and 1-based position."""
-    return aggregates.java_tokens(lines(spark, data_dir), "value", keep=["received_at", "value"]).select(
+    parts = spread_text(load(spark, data_dir, "text_lines"), "value")
+    return aggregates.java_tokens(parts, "value", keep=["received_at", "value"]).select(
         "received_at", "value", F.col("position").cast("int"), "token"
     )
 
