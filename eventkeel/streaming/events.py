@@ -11,7 +11,7 @@ Per micro-batch (decoded once, then persisted):
 * ``rejects`` keyed (topic, partition, offset): undecodable messages with their reason.
 * ``message_previews`` keyed (batch_start; topic, partition, offset): the first messages of each interval.
 
-Messages are decoded only if an output needs their fields.
+Messages are decoded only if an output needs their fields, and only the columns that the outputs read are persisted.
 """
 
 from __future__ import annotations
@@ -41,6 +41,14 @@ EVENT_COLUMNS = ("customer_id", "time", "staff_id", "store_type", "group", "cont
 VERSIONED_OUTPUTS = frozenset({"events", "groups", "rejects"})
 ALL_OUTPUTS = frozenset({"events", "groups", "counts", "sizes", "rejects", "reject_counts", "preview"})
 UNDECODED_OUTPUTS = frozenset({"sizes", "preview"})
+# What the other outputs read of a decoded message, besides its interval and its reject reason.
+COLUMNS_READ = {
+    "events": (*ARRIVAL, *EVENT_COLUMNS),
+    "groups": (*ARRIVAL, "customer_id", "group"),
+    "counts": ("customer_id", "event_type"),
+    "rejects": (*ARRIVAL, "topic", "value"),
+    "reject_counts": (),
+}
 
 
 @dataclass
@@ -80,6 +88,18 @@ def arrival_version() -> list:
     return [micros("timestamp"), F.col("partition"), F.col("offset")]
 
 
+def decode_for(outputs: set[str], arrived: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """Decoded messages with the columns that ``outputs`` read, and whether an event is ``_wanted``.
+
+    An accepted message's text is left out, since its fields hold all that is read of it.
+    """
+    decoded = ev.with_event_defaults(ev.decode_events(arrived), F.current_timestamp(), "partition", "offset")
+    read = dict.fromkeys(column for output in sorted(outputs - UNDECODED_OUTPUTS) for column in COLUMNS_READ[output])
+    rejected_text = F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value")
+    return decoded.select("batch_start", "reject_reason", (F.lit(True) if wanted is None else wanted).alias("_wanted"),
+                          *[rejected_text if column == "value" else column for column in read])
+
+
 def ingest_batch(
     spark: SparkSession,
     tables: IngestTables,
@@ -103,10 +123,9 @@ def ingest_batch(
         keep_preview(spark, tables["preview"], arrived, ARRIVAL, write_id, show_preview)
     if not outputs - UNDECODED_OUTPUTS:
         return
-    decoded = ev.decode_events(spread(arrived))
-    decoded = ev.with_event_defaults(decoded, F.current_timestamp(), "partition", "offset").persist()
+    decoded = decode_for(outputs, spread(arrived), wanted).persist()
     try:
-        accepted = decoded.where(F.col("reject_reason").isNull() & (F.lit(True) if wanted is None else wanted))
+        accepted = decoded.where(F.col("reject_reason").isNull() & F.col("_wanted"))
         if "rejects" in outputs:
             rejects = decoded.where(F.col("reject_reason").isNotNull()).select(
                 "topic", "partition", "offset", "timestamp", "value", F.col("reject_reason").alias("reason")

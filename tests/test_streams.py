@@ -115,6 +115,19 @@ def test_event_ingest_counts_and_static_group(spark):
     assert keyed.read_keyed(spark, again["events"]).count() == 5
 
 
+def test_a_micro_batch_persists_only_what_its_outputs_read(spark, monkeypatch):
+    frame, persisted = type(spark.range(0)), []
+    monkeypatch.setattr(frame, "persist", lambda rows, *level, persist=frame.persist: persisted.append(rows) or persist(rows, *level))
+    namespace, folder = fresh_namespace(spark, "streaming")
+    long = event("joe", "BUY").replace("lots of fancy content", "x" * 10_000)
+    publish(spark, f"{folder}/topic", [long] * 3, seconds=0, first_offset=0)
+    for outputs, most in (({"counts"}, 200), ({"reject_counts"}, 200), ({"events"}, 11_000), (stream_events.ALL_OUTPUTS, 11_000)):
+        tables = stream_events.create_ingest_tables(spark, namespace, frozenset(outputs))
+        stream_events.ingest_batch(spark, tables, spark.read.parquet(f"{folder}/topic"), 1, show_preview=False)
+        size = F.octet_length(F.to_json(F.struct("*")))
+        assert persisted.pop().agg(F.max(size)).first()[0] < most
+
+
 def test_previews_keep_ten_rows_of_each_interval_over_all_micro_batches(spark, capsys, monkeypatch, tmp_path):
     def print_to_file(rows, print_rows=previews.print_rows):  # the tasks' standard error is not this process's
         with open(tmp_path / uuid.uuid4().hex, "w") as file:
