@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventkeel.llm.codes import mix, owners, runs, stretch_codes, text_slices, word_codes, words
 from eventkeel.llm.components import components
-from eventkeel.llm.tables import FILTER_BITS, bit_filter, may_hold, stored, with_row_keys
+from eventkeel.llm.tables import FILTER_BITS, bit_filter, may_hold, shared, stored, with_row_keys
 
 BANDS, BAND_SIZE = 40, 8
 REGISTERS = BANDS * BAND_SIZE
@@ -220,7 +220,7 @@ def _compare(texts: DataFrame, cells: DataFrame, shingle_words: int, percent: in
     returned: as ``a``, with the leader as ``loose_in``.
     """
     hashed = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
-    wanted = texts.sparkSession.sparkContext.broadcast(bit_filter(cells.select(hashed("node"))))
+    wanted = shared(texts, bit_filter(cells.select(hashed("node"))))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

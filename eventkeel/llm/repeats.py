@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventkeel.llm.codes import gather, gram_codes, runs, sliding_minima, stretch_codes, text_slices
-from eventkeel.llm.tables import FILTER_BITS, bit_filter, may_hold, shuffle_partitions, stored
+from eventkeel.llm.tables import FILTER_BITS, bit_filter, may_hold, shared, shuffle_partitions, stored
 
 COMPARED_ITEMS = 2_000_000
 # Arrays of this many codes fit a core's cache, which makes each pass over them about twice as fast.
@@ -134,13 +134,12 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
     A place holds the number of the first window, the number of windows from bit COUNT_BIT on
     and the text's tag from bit TAG_BIT on. The mask ALL marks all these windows.
     """
-    share = texts.sparkSession.sparkContext.broadcast
 
     def anchor_codes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, _, data, offsets in text_slices(originals(batch).column(2), CACHED_ITEMS):
             yield anchors(*windows.read(data, offsets), windows.size, windows.gram)[0]
 
-    repeats = share(repeated_codes(texts, anchor_codes))
+    repeats = shared(texts, repeated_codes(texts, anchor_codes))
 
     def repeating(batch: pa.RecordBatch) -> Iterator[tuple]:
         """Items of each slice and its repeated anchors, with the codes of their surroundings."""
@@ -156,7 +155,7 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
         for *_, wide in repeating(batch):
             yield from wide
 
-    comparable = share(repeated_codes(texts, wider_codes))
+    comparable = shared(texts, repeated_codes(texts, wider_codes))
 
     def contexts(batch: pa.RecordBatch) -> Iterator[tuple]:
         for rows, first, items, among, codes, starts, counts, (left, right) in repeating(batch):
@@ -175,13 +174,13 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
     known = stored(texts.mapInArrow(found, "context bigint, id bigint, spot int").groupBy("context").agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n"), F.min("spot").alias("spot")), "contexts")
     # Equal windows have equal anchors, so the only context of an anchor has nothing to be compared with.
-    several = share(bit_filter(known.groupBy("spot").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1").select(F.col("spot").cast("bigint"))))
+    several = shared(texts, bit_filter(known.groupBy("spot").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1").select(F.col("spot").cast("bigint"))))
     # Anchors are dealt into lots by their code. A lot with too many contexts for one comparison is crowded.
     many = known.groupBy(F.col("spot").bitwiseAND(LOTS - 1).alias("lot")).agg(F.count(F.lit(1)).alias("contexts")).where(F.col("contexts") > COMPARED_ITEMS // (2 * windows.size))
     lots = np.zeros(LOTS, bool)
     lots[many.select("lot").toArrow().column(0).to_numpy()] = True
-    crowded = share(lots)
-    firsts = share(bit_filter(known.select(F.col("context").bitwiseXOR(F.col("first_id")).bitwiseAND(FILTER_BITS - 1))))
+    crowded = shared(texts, lots)
+    firsts = shared(texts, bit_filter(known.select(F.col("context").bitwiseXOR(F.col("first_id")).bitwiseAND(FILTER_BITS - 1))))
 
     def first_ones(codes: np.ndarray, keys: np.ndarray, ids: np.ndarray, apart: bool) -> np.ndarray:
         """Contexts to compare, of crowded lots or of all others, in the first text that has them."""
@@ -233,7 +232,7 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
             yield own, np.repeat(keys[one], counts), np.repeat(ids[one], counts), spots - begins
 
     if lots.any():
-        twice = share(repeated_codes(texts, lambda batch: (own for own, *_ in window_codes(batch))))
+        twice = shared(texts, repeated_codes(texts, lambda batch: (own for own, *_ in window_codes(batch))))
 
         def repeating_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -244,7 +243,7 @@ def marked_windows(texts: DataFrame, windows: Windows, originals: Originals) ->
         answers = answers.union(_counted(stored(texts.mapInArrow(repeating_windows, "window bigint, context bigint, id bigint, number bigint"), "windows"),
                                          known, windows.repeated))
     verdicts = stored(known.join(answers, "context", "left").where("n > 1 or bits != 0").select("context", "first_id", "n", "bits"), "verdicts")
-    marked = share(bit_filter(verdicts.select(F.col("context").bitwiseAND(FILTER_BITS - 1))))
+    marked = shared(texts, bit_filter(verdicts.select(F.col("context").bitwiseAND(FILTER_BITS - 1))))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -329,7 +328,7 @@ def apply_marks(docs: DataFrame, windows: Windows, schema: str, finish: Callable
     named = texts.where("id is not null").select("id", "tag", *digest)
     groups = stored(named.groupBy("d1", "d2").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")), "equal-texts")
     first = lambda id_col: F.pmod(F.xxhash64("d1", id_col), F.lit(FILTER_BITS))
-    firsts = docs.sparkSession.sparkContext.broadcast(bit_filter(groups.select(first("first_id"))))
+    firsts = shared(docs, bit_filter(groups.select(first("first_id"))))
 
     def originals(batch: pa.RecordBatch) -> pa.RecordBatch:
         return batch.filter(pa.array(may_hold(firsts.value, batch.column(3).to_numpy())))

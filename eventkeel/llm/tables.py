@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,8 +57,8 @@ def bit_filter(spots: DataFrame) -> np.ndarray:
     """A bit array with the bits set whose numbers, below FILTER_BITS, stand in the only column.
 
     It says quickly, and sometimes wrongly, that a value may be among many others. Its size is
-    fixed: 16 MB travel to the driver and to each task however many values there are. With more
-    values it lets more rows pass, and only saves less work.
+    fixed: at most 16 MB travel to the driver and to each task however many values there are.
+    With more values it lets more rows pass, and only saves less work.
     """
     spot = F.col(spots.columns[0])
     found = spots.groupBy(F.shiftright(spot, 6).alias("word")).agg(
@@ -66,6 +68,25 @@ def bit_filter(spots: DataFrame) -> np.ndarray:
     return bits
 
 
+class Packed:
+    """Pickles an array as compressed bytes; what is read back is the array itself."""
+
+    def __init__(self, array: np.ndarray) -> None:
+        self.array = array
+
+    def __reduce__(self) -> tuple:
+        return _unpacked, (zstandard.ZstdCompressor().compress(self.array.tobytes()), self.array.dtype.str)
+
+
+def _unpacked(packed: bytes, dtype: str) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), dtype)
+
+
+def shared(rows: DataFrame, bits: np.ndarray) -> Broadcast:
+    """Give every task a bit array. Each executor keeps a copy on its disk, which is small while few bits are set."""
+    return rows.sparkSession.sparkContext.broadcast(Packed(bits))
+
+
 def may_hold(bits: np.ndarray, spots: np.ndarray) -> np.ndarray:
     """Whether each spot's bit is set."""
     spots = spots.astype(np.int64, copy=False)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -19,6 +20,7 @@ from eventkeel.llm.mixing import apply_mix, mix_sources
 from eventkeel.llm.near_dedup import drop_near_copies, near_groups
 from eventkeel.llm.passage_dedup import remove_repeated_passages
 from eventkeel.llm.suffix_dedup import common_prefix_reaches, remove_repeated_strings, suffix_array
+from eventkeel.llm.tables import FILTER_BITS, Packed, bit_filter, may_hold, shared
 from eventkeel.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from eventkeel.llm.url_filter import judge_urls
 from eventkeel.llm.vector_search import nearest_vectors
@@ -156,6 +158,14 @@ def test_repeated_strings_match_a_table_of_first_texts(docs, rows, none):
     assert remove_repeated_strings(none).count() == 0
 
 
+def test_filters_of_few_values_take_little_disk(spark):
+    rows = spark.range(0, FILTER_BITS, FILTER_BITS // 1000)
+    bits = bit_filter(rows)
+    assert len(pickle.dumps(Packed(bits))) < bits.nbytes // 100
+    copy = shared(rows, bits).value
+    assert np.array_equal(copy, bits) and may_hold(copy, np.array([0, 1])).tolist() == [True, False]
+
+
 def test_no_comparison_holds_all_contexts_of_a_common_passage(spark, monkeypatch):
     """Made-up texts: one passage with different words around it in each, more than one comparison holds."""
     pick = random.Random(9)
