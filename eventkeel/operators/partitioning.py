@@ -29,8 +29,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def spread_text(df: DataFrame, text: str, part_bytes: int = TEXT_BYTES) -> DataFrame:
     """Deal rows out so that a partition holds about ``part_bytes`` bytes of text, however many rows there are.
 
-    For work that repeats each text in many rows: written as Parquet, a partition's few texts
-    fit the dictionary and are stored once each instead of once per row.
+    For rows that are persisted once decoded, and for work that repeats each text in many rows:
+    written as Parquet, a partition's few texts fit the dictionary and are stored once each
+    instead of once per row.
     """
     total = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
     return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-total // part_bytes)))

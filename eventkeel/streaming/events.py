@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from eventkeel.functions import events as ev
 from eventkeel.operators import keyed
 from eventkeel.operators.keyed import micros
-from eventkeel.operators.partitioning import spread
+from eventkeel.operators.partitioning import spread, spread_text
 from eventkeel.streaming.intervals import interval_totals, last_totals
 from eventkeel.streaming.previews import keep_preview, preview_sizes
 from eventkeel.streaming.runner import arrival_interval, run_batches
@@ -32,6 +32,8 @@ from eventkeel.streaming.runner import arrival_interval, run_batches
 # Event streams are cut into batches of 10 seconds of arrival time.
 EVENT_INTERVAL_SECONDS = 10
 ARRIVAL = ["timestamp", "partition", "offset"]
+# A task decodes and persists messages of about this many bytes, however large the micro-batch or the files it comes in.
+TASK_BYTES = 8 << 20
 
 EVENT_SCHEMA = (
     "customer_id string, time string, staff_id string, store_type string, group string, content string, "
@@ -123,7 +125,7 @@ def ingest_batch(
         keep_preview(spark, tables["preview"], arrived, ARRIVAL, write_id, show_preview)
     if not outputs - UNDECODED_OUTPUTS:
         return
-    decoded = decode_for(outputs, spread(arrived), wanted).persist()
+    decoded = decode_for(outputs, spread_text(arrived, "value", TASK_BYTES), wanted).persist()
     try:
         accepted = decoded.where(F.col("reject_reason").isNull() & F.col("_wanted"))
         if "rejects" in outputs:

@@ -128,6 +128,19 @@ def test_a_micro_batch_persists_only_what_its_outputs_read(spark, monkeypatch):
         assert persisted.pop().agg(F.max(size)).first()[0] < most
 
 
+def test_a_larger_micro_batch_gives_more_tasks_not_larger_ones(spark, monkeypatch):
+    frame, persisted = type(spark.range(0)), []
+    monkeypatch.setattr(frame, "persist", lambda rows, *level, persist=frame.persist: persisted.append(rows) or persist(rows, *level))
+    monkeypatch.setattr(stream_events, "TASK_BYTES", 20 * len(event("joe", "BUY")))
+    namespace, folder = fresh_namespace(spark, "streaming")
+    publish(spark, f"{folder}/topic", [event("joe", "BUY")] * 400, seconds=0, first_offset=0)
+    tables = stream_events.create_ingest_tables(spark, namespace, frozenset({"events"}))
+    uneven = spark.read.parquet(f"{folder}/topic").repartition(16, F.lit(1))  # as from a file that cannot be split
+    stream_events.ingest_batch(spark, tables, uneven, 1)
+    tasks = persisted.pop().groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 400 and max(r["count"] for r in tasks) <= 30
+
+
 def test_previews_keep_ten_rows_of_each_interval_over_all_micro_batches(spark, capsys, monkeypatch, tmp_path):
     def print_to_file(rows, print_rows=previews.print_rows):  # the tasks' standard error is not this process's
         with open(tmp_path / uuid.uuid4().hex, "w") as file:
