@@ -10,7 +10,7 @@ The training rows are a sample of bounded size; everything else covers all rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,7 +82,8 @@ def label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.n
         base, rates, spread = chance.mean(), [], np.zeros((votes.shape[1],) * 2)
         for weight in (chance, 1 - chance):
             rate = (weight @ votes + 0.05) / (weight.sum() + 1)
-            rest = (votes - rate) * np.sqrt(weight)[:, None]
+            rest = votes - rate
+            rest *= np.sqrt(weight)[:, None]
             spread += rest.T @ rest
             rates.append(rate)
         scale = np.sqrt(np.diag(spread)) + 1e-9
@@ -128,39 +129,45 @@ def linear_classifier(present: np.ndarray, chance: np.ndarray, steps: int = 800,
     return weights[:-1], float(weights[-1])
 
 
-def _places(codes: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Places in sorted ``codes`` of those that ``own`` holds."""
-    if not len(codes):
-        return np.zeros(0, np.int64)
-    place = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
-    return place[codes[place] == own]
-
-
-def fit_model(terms: list[np.ndarray], labels: np.ndarray) -> ToxicityModel:
-    """Learn from the distinct term codes and the labels of some texts; without both labels all scores are 0."""
-    toxic, clean = int((labels == 1).sum()), int((labels == 0).sum())
-    if not toxic or not clean:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    # Only terms of at least two toxic texts can be chosen, so the others are never counted.
-    codes, marked = np.unique(np.concatenate([t for t, label in zip(terms, labels) if label == 1]), return_counts=True)
-    codes, marked, others = codes[marked >= 2], marked[marked >= 2], np.zeros((marked >= 2).sum(), np.int64)
-    for own, label in zip(terms, labels):
-        if label == 0:
-            others[_places(codes, own)] += 1
-    excess = np.log((marked + 0.5) / (toxic + 1)) - np.log((others + 0.5) / (clean + 1))
-    merit = np.where(excess > 1, marked * excess, 0)
-    best = np.argsort(-merit, kind="stable")[:MOST_TERMS]
-    best = best[merit[best] > 0]
-    column = np.full(len(codes), -1)
-    column[best] = np.arange(len(best))
-    present = np.zeros((len(terms), len(best)), bool)
-    for line, own in zip(present, terms):
-        found = column[_places(codes, own)]
-        line[found[found >= 0]] = True
+def term_presence(codes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's work on texts with their terms: which of ``codes`` each text holds, one bit each, beside its label."""
+    order = np.argsort(codes)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column(1)
+            own = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            rows = owners(np.asarray(lists.offsets))
+            present = np.zeros((len(lists), len(codes)), bool)
+            if len(codes):
+                column = order[np.minimum(np.searchsorted(codes, own, sorter=order), len(codes) - 1)]
+                hit = codes[column] == own
+                present[rows[hit], column[hit]] = True
+            bits = pa.array([line.tobytes() for line in np.packbits(present, axis=1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), bits], ["toxic", "present"])
+
+    return mark
+
+
+def telling_terms(found: DataFrame, toxic: int, clean: int) -> np.ndarray:
+    """Codes of up to MOST_TERMS terms that are more common in toxic texts, the most telling first.
+
+    ``found`` holds each text's label and distinct terms. Terms of a single toxic text don't count.
+    """
+    counts = found.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.sum("toxic").alias("marked"), F.sum(1 - F.col("toxic")).alias("others")).where("marked >= 2")
+    excess = F.log((F.col("marked") + 0.5) / (toxic + 1)) - F.log((F.col("others") + 0.5) / (clean + 1))
+    unsigned = F.col("term").bitwiseXOR(F.lit(-1 << 63))
+    best = counts.withColumn("excess", excess).where("excess > 1").orderBy((F.col("marked") * F.col("excess")).desc(), unsigned)
+    return best.select("term").limit(MOST_TERMS).toArrow().column(0).to_numpy().view(np.uint64)
+
+
+def fit_model(codes: np.ndarray, present: np.ndarray, labels: np.ndarray) -> ToxicityModel:
+    """Learn from the labels of some texts and from which terms each holds (rows: texts, columns: ``codes``)."""
     chance = label_model(present[:, :MOST_VOTERS], labels)
     weights, bias = linear_classifier(present, chance)
-    order = np.argsort(codes[best])
-    return ToxicityModel(codes[best][order], weights[order], bias)
+    order = np.argsort(codes)
+    return ToxicityModel(codes[order], weights[order], bias)
 
 
 def scores(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
@@ -183,18 +190,25 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, use: Column | None = None
     """Fit the model on up to TRAINING_ROWS labelled rows, picked by a hash of their ids.
 
     ``use`` says which rows of ``labels`` may be learned from. Rows with a null id, a null label
-    or no text row don't count; a null text counts as empty.
+    or no text row don't count; a null text counts as empty. Without both labels all scores are 0.
+    The texts' terms stay with the tasks; only which of the chosen ones each text holds is sent to the driver.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"),
                            (F.lit(True) if use is None else use).alias("use"))
     marked = marked.where("use and id is not null and toxic in (0, 1)").select("id", "toxic")
     some = marked.orderBy(F.xxhash64("id"), "id", "toxic").limit(TRAINING_ROWS)  # small enough to send to every task
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(some), "id")
-    found = rows.select("toxic", "text").mapInArrow(collect_terms, "toxic int, terms array<bigint>").toArrow()
-    lists = found.column("terms").combine_chunks()
-    ends = np.asarray(lists.offsets)
-    flat = lists.values.to_numpy().view(np.uint64)
-    return fit_model([flat[a:b] for a, b in zip(ends[:-1], ends[1:])], found.column("toxic").to_numpy())
+    found = rows.select("toxic", "text").mapInArrow(collect_terms, "toxic int, terms array<bigint>").persist()
+    try:
+        toxic, clean = found.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+        if not toxic or not clean:
+            return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -30.0)
+        codes = telling_terms(found, toxic, clean)
+        marked = found.mapInArrow(term_presence(codes), "toxic int, present binary").toArrow()
+    finally:
+        found.unpersist()
+    bits = np.frombuffer(b"".join(marked.column("present").to_pylist()), np.uint8).reshape(marked.num_rows, -(-len(codes) // 8))
+    return fit_model(codes, np.unpackbits(bits, axis=1, count=len(codes)).view(bool), marked.column("toxic").to_numpy())
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:

@@ -348,6 +348,17 @@ def test_toxicity_is_learned_from_labels(spark, docs, none):
     assert score_toxicity(none, model).count() == 0 and drop_toxic(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_toxicity_training_sends_only_chosen_terms_to_the_driver(spark, monkeypatch):
+    """The insult is a made-up word that stands for real ones; every text also has many words of its own."""
+    texts = [(i, " ".join(f"w{i}x{j}" for j in range(500)) + (" grumbol" if i % 4 == 0 else "")) for i in range(200)]
+    table = spark.createDataFrame(texts, "doc_id bigint, text string")
+    sent, collect = [], type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda rows: sent.append(collect(rows)) or sent[-1])
+    model = train_toxicity(table, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int"))
+    assert sent and sum(found.nbytes for found in sent) < 20_000  # the texts' terms take more than 800,000 bytes
+    assert {(r.doc_id % 4 == 0, r.toxicity >= 0.5) for r in score_toxicity(table, model).collect()} == {(True, True), (False, False)}
+
+
 def test_each_page_goes_by_its_own_url(spark):
     from eventkeel.llm.url_filter import drop_blocked
 
